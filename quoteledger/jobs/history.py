@@ -194,3 +194,10 @@ WITH o AS (SELECT CAST(eff_start_date AS DATE) AS day, 1 AS o, 0 AS c, id FROM p
 SELECT day, CAST(sum(o) AS BIGINT) AS opened, CAST(sum(c) AS BIGINT) AS closed, count(DISTINCT id) AS assets_opened
 FROM (SELECT * FROM o UNION ALL SELECT * FROM e) GROUP BY day
 """
+
+
+def history_export_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history as JSON lines with every column present, written to a folder."""
+    from quoteledger.sources.export import export_json_lines
+
+    return export_json_lines(read_history(spark, data_dir), f"{run_dir(spark, 'history_export_json')}/json")

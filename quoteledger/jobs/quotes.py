@@ -152,7 +152,7 @@ SELECT snapshot_id, any_value(snapshot_ts) AS snapshot_ts, count(*) AS rows,
        min(landed_at) AS first_landed, max(landed_at) AS last_landed,
        CAST(trunc(date_diff('microsecond', any_value(snapshot_ts), max(landed_at)) / 1000000) AS BIGINT) AS delay_seconds
 FROM quotes GROUP BY snapshot_id
-HAVING date_diff('microsecond', any_value(snapshot_ts), max(landed_at)) > 3600 * 1000000
+HAVING date_diff('microsecond', any_value(snapshot_ts), max(landed_at)) > CAST(3600000000 AS BIGINT)
 """
 
 TOP_BY_MARKET_CAP_SQL = """

@@ -26,7 +26,12 @@ def drop_stage(spark: SparkSession, folder: str) -> None:
 
 
 def merge_staged(
-    spark: SparkSession, store: HistoryStore, batch: DataFrame, merge_time: _dt.datetime, job: str
+    spark: SparkSession,
+    store: HistoryStore,
+    batch: DataFrame,
+    merge_time: _dt.datetime,
+    job: str,
+    note: str = "",
 ) -> DataFrame:
     """Merge ``batch`` into the store's newest history and publish the result.
 
@@ -39,7 +44,7 @@ def merge_staged(
         history = store.ensure()
         new_history, inserted = merge(history, staged, merge_time)
         check_lengths(inserted)
-        version = store.publish(new_history)
+        version = store.publish(new_history, note)
     finally:
         drop_stage(spark, folder)
     return store.read(version)

@@ -63,8 +63,24 @@ class _FS:
             return []
         return [s.getPath().getName() for s in self._fs.listStatus(self._path) if s.isDirectory()]
 
-    def touch(self, p) -> None:
-        self._fs.create(p, True).close()
+    def touch(self, p, text: str = "") -> None:
+        out = self._fs.create(p, True)
+        if text:
+            out.write(bytearray(text.encode("utf-8")))
+        out.close()
+
+    def read_text(self, p) -> str:
+        stream = self._fs.open(p)
+        try:
+            reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            lines = []
+            line = reader.readLine()
+            while line is not None:
+                lines.append(line)
+                line = reader.readLine()
+            return "\n".join(lines)
+        finally:
+            stream.close()
 
     def delete_self(self) -> None:
         self._fs.delete(self._path, True)
@@ -117,9 +133,17 @@ class HistoryStore:
         df.write.mode("errorifexists").parquet(self.path(version))
         return version
 
-    def mark_published(self, version: int) -> None:
+    def mark_published(self, version: int, note: str = "") -> None:
+        """Publish a written version; ``note`` records what the version applied."""
         fs = self._fs(self.path(version))
-        fs.touch(fs.child(PUBLISHED))
+        fs.touch(fs.child(PUBLISHED), note)
+
+    def note(self, version: int | None) -> str | None:
+        """The note a published version was marked with (None without a version)."""
+        if version is None:
+            return None
+        fs = self._fs(self.path(version))
+        return fs.read_text(fs.child(PUBLISHED))
 
     def discard(self, version: int) -> None:
         """Remove an unpublished version this process wrote."""
@@ -128,8 +152,8 @@ class HistoryStore:
             raise ValueError("a published version is never removed")
         fs.delete_self()
 
-    def publish(self, df: DataFrame) -> int:
+    def publish(self, df: DataFrame, note: str = "") -> int:
         """Write ``df`` as the next version and publish it."""
         version = self.write(df)
-        self.mark_published(version)
+        self.mark_published(version, note)
         return version
