@@ -201,3 +201,144 @@ def history_export_json(spark: SparkSession, data_dir: str) -> DataFrame:
     from quoteledger.sources.export import export_json_lines
 
     return export_json_lines(read_history(spark, data_dir), f"{run_dir(spark, 'history_export_json')}/json")
+
+_VERSION_WINDOW = "PARTITION BY id ORDER BY eff_start_date, eff_end_date, current_price ASC NULLS FIRST, trend"
+
+_CHANGED = "(h.current_price <> s.current_price OR h.trend <> s.trend)"
+
+
+def _cut(col: str, limit: int) -> str:
+    return f"CASE WHEN length({col}) > {limit} THEN substr({col}, 1, greatest({limit}, length(rtrim({col})))) ELSE {col} END"
+
+
+_CONFORMED = f"""
+  {_cut('id', 50)} AS id, {_cut('symbol', 20)} AS symbol, {_cut('name', 100)} AS name, current_price,
+  CAST(round_even(market_cap, 0) AS BIGINT) AS market_cap,
+  CAST(replace(rtrim(last_updated, 'Z'), 'T', ' ') AS TIMESTAMP) AS last_updated,
+  price_change_percentage_24h, is_high_value, {_cut('trend', 20)} AS trend,
+  CAST(replace(rtrim(load_timestamp, 'Z'), 'T', ' ') AS TIMESTAMP) AS load_timestamp"""
+
+CONFORM_TO_TARGET_SQL = f"""
+SELECT *, coalesce(length(id) <= 50, true) AND coalesce(length(symbol) <= 20, true)
+          AND coalesce(length(name) <= 100, true) AND coalesce(length(trend) <= 20, true) AS length_ok
+FROM (SELECT {_CONFORMED} FROM stg_prices)
+"""
+
+_SURVIVORS = f"""SELECT h.* FROM price_history h WHERE h.is_current
+  AND NOT EXISTS (SELECT 1 FROM stg_prices s WHERE s.id = h.id AND {_CHANGED})"""
+
+SCD2_INSERT_SQL = f"""
+SELECT {_CONFORMED}, TIMESTAMP '2025-04-01 00:05:00' AS eff_start_date,
+       TIMESTAMP '9999-12-31 23:59:59' AS eff_end_date, true AS is_current
+FROM stg_prices s
+WHERE s.id IS NULL OR NOT EXISTS (SELECT 1 FROM ({_SURVIVORS}) v WHERE v.id = s.id)
+"""
+
+MERGE_STAGED_BATCH_SQL = f"""
+SELECT * FROM price_history WHERE NOT is_current
+UNION ALL
+({SCD2_EXPIRE_SQL})
+UNION ALL
+({_SURVIVORS})
+UNION ALL
+({SCD2_INSERT_SQL})
+"""
+
+BATCH_CHANGE_CLASSIFICATION_SQL = f"""
+WITH o AS (SELECT id, count(*) AS open_rows FROM price_history WHERE is_current AND id IS NOT NULL GROUP BY id),
+st AS (SELECT id, count(*) AS staged_rows FROM stg_prices WHERE id IS NOT NULL GROUP BY id),
+ex AS (SELECT DISTINCT h.id FROM price_history h JOIN stg_prices s ON h.id = s.id WHERE h.is_current AND {_CHANGED})
+SELECT coalesce(st.id, o.id) AS id,
+       CASE WHEN o.id IS NULL THEN 'new' WHEN st.id IS NULL THEN 'absent'
+            WHEN ex.id IS NOT NULL THEN 'changed' ELSE 'unchanged' END AS status,
+       coalesce(staged_rows, 0) AS staged_rows, coalesce(open_rows, 0) AS open_rows
+FROM st FULL JOIN o ON st.id = o.id LEFT JOIN ex ON ex.id = coalesce(st.id, o.id)
+"""
+
+PRICE_CHANGE_BETWEEN_VERSIONS_SQL = f"""
+SELECT id, eff_start_date, previous_price, current_price,
+       CASE WHEN previous_price <> 0 THEN (current_price - previous_price) / previous_price * 100 END AS pct_change
+FROM (SELECT *, lag(current_price) OVER w AS previous_price, row_number() OVER w AS n
+      FROM price_history WHERE id IS NOT NULL WINDOW w AS ({_VERSION_WINDOW}))
+WHERE n > 1
+"""
+
+DAILY_HISTORY_PANEL_SQL = """
+SELECT CAST(d AS DATE) AS day, h.id, h.current_price, h.trend, h.is_high_value
+FROM price_history h
+JOIN range(TIMESTAMP '2025-01-01', TIMESTAMP '2025-04-01', INTERVAL 1 DAY) t(d)
+  ON h.eff_start_date <= d + INTERVAL '23:59:59' AND d + INTERVAL '23:59:59' < h.eff_end_date
+WHERE h.id IS NOT NULL
+"""
+
+HIGH_VALUE_PERIODS_SQL = f"""
+WITH o AS (SELECT *, row_number() OVER w AS n,
+                  CASE WHEN lag(is_high_value) OVER w = is_high_value THEN 0 ELSE 1 END AS brk
+           FROM price_history WHERE id IS NOT NULL WINDOW w AS ({_VERSION_WINDOW})),
+r AS (SELECT *, sum(brk) OVER (PARTITION BY id ORDER BY n ROWS UNBOUNDED PRECEDING) AS run FROM o)
+SELECT id, arg_min(eff_start_date, n) AS period_start, arg_max(eff_end_date, n) AS period_end, count(*) AS versions
+FROM r WHERE is_high_value GROUP BY id, run
+"""
+
+HISTORY_COMPACTION_SQL = f"""
+WITH o AS (SELECT *, row_number() OVER w AS n, lag(trend) OVER w AS pt, lag(current_price) OVER w AS pp
+           FROM price_history WHERE id IS NOT NULL WINDOW w AS ({_VERSION_WINDOW})),
+r AS (SELECT *, sum(CASE WHEN n > 1 AND pt IS NOT DISTINCT FROM trend AND pp IS NOT DISTINCT FROM current_price
+                         THEN 0 ELSE 1 END) OVER (PARTITION BY id ORDER BY n ROWS UNBOUNDED PRECEDING) AS run
+      FROM o),
+g AS (SELECT id, run, min(n) AS fn, max(n) AS ln FROM r GROUP BY id, run)
+SELECT f.id, f.symbol, f.name, f.current_price, f.market_cap, f.last_updated, f.price_change_percentage_24h,
+       f.is_high_value, f.trend, f.load_timestamp, f.eff_start_date, l.eff_end_date, l.is_current
+FROM g JOIN r f ON f.id = g.id AND f.n = g.fn JOIN r l ON l.id = g.id AND l.n = g.ln
+UNION ALL
+SELECT * FROM price_history WHERE id IS NULL
+"""
+
+HISTORY_CURRENT_BY_ASSET_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, count(*) OVER (PARTITION BY id) AS open_rows,
+         row_number() OVER (PARTITION BY id ORDER BY eff_start_date DESC, load_timestamp DESC,
+                                                     current_price DESC NULLS FIRST) AS rn
+  FROM price_history WHERE is_current AND id IS NOT NULL)
+WHERE rn = 1
+"""
+
+QUOTES_AS_OF_HISTORY_SQL = """
+SELECT q.snapshot_id, q.position, q.id, q.current_price, h.eff_start_date,
+       h.current_price AS stored_price, h.trend AS stored_trend
+FROM (SELECT DISTINCT * FROM quotes WHERE id IS NOT NULL) q
+LEFT JOIN price_history h
+  ON h.id = q.id AND h.eff_start_date <= q.snapshot_ts AND q.snapshot_ts < h.eff_end_date
+"""
+
+HISTORY_INTEGRITY_CHECK_SQL = """
+WITH s AS (SELECT *, lead(eff_start_date) OVER (PARTITION BY id ORDER BY eff_start_date, eff_end_date) AS ns
+           FROM price_history WHERE id IS NOT NULL),
+g AS (SELECT id, count(*) AS versions, count(*) FILTER (WHERE is_current) AS open_rows,
+             bool_or(is_current AND eff_end_date <> TIMESTAMP '9999-12-31 23:59:59') AS ons,
+             bool_or(NOT is_current AND eff_end_date = TIMESTAMP '9999-12-31 23:59:59') AS cas,
+             bool_or(eff_end_date < eff_start_date) AS ebs,
+             bool_or(ns IS NOT NULL AND eff_end_date <> ns) AS nc
+      FROM s GROUP BY id),
+p AS (SELECT id, list_filter([CASE WHEN open_rows > 1 THEN 'several_open' END,
+                              CASE WHEN open_rows = 0 THEN 'no_open' END,
+                              CASE WHEN ons THEN 'open_not_sentinel' END,
+                              CASE WHEN cas THEN 'closed_at_sentinel' END,
+                              CASE WHEN ebs THEN 'end_before_start' END,
+                              CASE WHEN nc THEN 'not_contiguous' END], lambda x: x IS NOT NULL) AS problems,
+             versions, open_rows FROM g)
+SELECT * FROM p WHERE len(problems) > 0
+"""
+
+HISTORY_CHANGES_BETWEEN_SQL = """
+WITH o AS (SELECT * FROM price_history WHERE id IS NOT NULL
+             AND eff_start_date >= TIMESTAMP '2025-03-01' AND eff_start_date < TIMESTAMP '2025-03-08'),
+p AS (SELECT * FROM (
+        SELECT id, eff_end_date, current_price, trend,
+               row_number() OVER (PARTITION BY id, eff_end_date
+                                  ORDER BY eff_start_date DESC, current_price DESC NULLS FIRST, trend DESC) AS rn
+        FROM price_history WHERE id IS NOT NULL AND NOT is_current) WHERE rn = 1)
+SELECT o.id, o.eff_start_date, o.current_price, o.trend, p.current_price AS previous_price,
+       p.trend AS previous_trend, p.id IS NULL AS first_version
+FROM o LEFT JOIN p ON p.id = o.id AND p.eff_end_date = o.eff_start_date
+"""

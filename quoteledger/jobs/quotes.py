@@ -168,3 +168,115 @@ SELECT symbol, list_sort(list(id)) AS ids, count(*) AS id_count FROM (
   SELECT DISTINCT upper(trim(symbol)) AS symbol, id FROM quotes WHERE id IS NOT NULL AND symbol IS NOT NULL)
 GROUP BY symbol HAVING count(*) >= 2
 """
+
+ENRICHED_QUOTE_COLUMNS = f"""
+  id, upper(symbol) AS symbol, name,
+  CASE WHEN isnan(current_price) THEN NULL ELSE current_price END AS current_price,
+  CASE WHEN isnan(market_cap) THEN NULL ELSE market_cap END AS market_cap,
+  strftime(CAST(substr(last_updated, 1, 19) AS TIMESTAMP), '%Y-%m-%dT%H:%M:%SZ') AS last_updated,
+  CASE WHEN isnan(price_change_percentage_24h) THEN NULL ELSE price_change_percentage_24h END
+    AS price_change_percentage_24h,
+  coalesce(market_cap > 100000000000 AND NOT isnan(market_cap), false) AS is_high_value,
+  {TREND_CASE} AS trend"""
+
+ENRICH_QUOTES_SQL = f"""
+SELECT snapshot_id, snapshot_ts, {ENRICHED_QUOTE_COLUMNS}, TIMESTAMP '2025-04-01 00:00:00' AS load_timestamp
+FROM quotes
+"""
+
+DAILY_CLOSE_QUOTES_SQL = f"""
+SELECT day, snapshot_id, snapshot_ts, {ENRICHED_QUOTE_COLUMNS}, CAST(day + INTERVAL 1 DAY AS TIMESTAMP) AS load_timestamp
+FROM (SELECT *, CAST(snapshot_ts AS DATE) AS day,
+             row_number() OVER (PARTITION BY id, CAST(snapshot_ts AS DATE)
+                                ORDER BY snapshot_ts DESC, snapshot_id DESC, position ASC,
+                                         current_price DESC NULLS LAST) AS rn
+      FROM (SELECT DISTINCT * FROM quotes) WHERE id IS NOT NULL)
+WHERE rn = 1
+"""
+
+TOP10_TURNOVER_SQL = f"""
+WITH top AS ({TOP_BY_MARKET_CAP_SQL}),
+sets AS (SELECT t.snapshot_id, any_value(q.ts) AS ts,
+                coalesce(list_sort(list(DISTINCT t.id) FILTER (WHERE t.id IS NOT NULL)), []::VARCHAR[]) AS ids
+         FROM top t JOIN (SELECT snapshot_id, min(snapshot_ts) AS ts FROM quotes GROUP BY snapshot_id) q
+           USING (snapshot_id)
+         GROUP BY t.snapshot_id),
+l AS (SELECT *, lag(ids) OVER (ORDER BY ts, snapshot_id) AS prev FROM sets)
+SELECT snapshot_id, ts AS snapshot_ts,
+       list_sort(list_filter(ids, lambda x: NOT list_contains(prev, x))) AS entered,
+       list_sort(list_filter(prev, lambda x: NOT list_contains(ids, x))) AS "left"
+FROM l WHERE prev IS NOT NULL
+"""
+
+TREND_STREAKS_SQL = f"""
+WITH e AS (SELECT *, {TREND_CASE} AS trend FROM (SELECT DISTINCT * FROM quotes) WHERE id IS NOT NULL),
+o AS (SELECT *, CASE WHEN lag(trend) OVER w = trend THEN 0 ELSE 1 END AS brk, row_number() OVER w AS n
+      FROM e WINDOW w AS (PARTITION BY id ORDER BY snapshot_ts, snapshot_id, position, current_price ASC NULLS FIRST)),
+r AS (SELECT *, sum(brk) OVER (PARTITION BY id ORDER BY n ROWS UNBOUNDED PRECEDING) AS run FROM o)
+SELECT id, any_value(trend) AS trend, min(snapshot_ts) AS streak_start, max(snapshot_ts) AS streak_end,
+       count(*) AS quotes
+FROM r GROUP BY id, run
+"""
+
+HIGH_VALUE_CROSSINGS_SQL = """
+WITH e AS (SELECT *, coalesce(market_cap > 100000000000 AND NOT isnan(market_cap), false) AS hv
+           FROM (SELECT DISTINCT * FROM quotes) WHERE id IS NOT NULL),
+o AS (SELECT *, lag(hv) OVER (PARTITION BY id ORDER BY snapshot_ts, snapshot_id, position,
+                                           current_price ASC NULLS FIRST) AS p FROM e)
+SELECT snapshot_id, snapshot_ts, position, id, hv AS is_high_value FROM o WHERE p <> hv
+"""
+
+STALE_RECORD_REPORT_SQL = """
+WITH e AS (SELECT *, CAST(substr(last_updated, 1, 19) AS TIMESTAMP) AS lu
+           FROM (SELECT DISTINCT * FROM quotes) WHERE id IS NOT NULL AND last_updated IS NOT NULL),
+s AS (SELECT id, snapshot_ts, snapshot_id, max(lu) AS m FROM e GROUP BY ALL),
+p AS (SELECT id, snapshot_id, max(m) OVER (PARTITION BY id ORDER BY snapshot_ts, snapshot_id
+                                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pm FROM s)
+SELECT e.snapshot_id, e.position, e.id, e.lu AS last_updated, p.pm AS previous_max,
+       CAST(date_diff('second', e.lu, p.pm) AS BIGINT) AS lag_seconds
+FROM e JOIN p ON e.id = p.id AND e.snapshot_id = p.snapshot_id WHERE e.lu < p.pm
+"""
+
+ID_ATTRIBUTE_DRIFT_SQL = """
+SELECT * FROM (
+  SELECT id,
+         coalesce(list_sort(list(DISTINCT symbol) FILTER (WHERE symbol IS NOT NULL)), []::VARCHAR[]) AS symbols,
+         coalesce(list_sort(list(DISTINCT name) FILTER (WHERE name IS NOT NULL)), []::VARCHAR[]) AS names
+  FROM quotes WHERE id IS NOT NULL GROUP BY id)
+WHERE len(symbols) > 1 OR len(names) > 1
+"""
+
+QUOTE_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) AS rows, count(*) FILTER (WHERE \"{c}\" IS NULL) AS nulls, "
+    + (f"count(*) FILTER (WHERE isnan(\"{c}\"))" if t == "double" else "CAST(NULL AS BIGINT)")
+    + " AS nans FROM quotes"
+    for c, t in [
+        ("snapshot_id", "bigint"), ("snapshot_ts", "timestamp"), ("landed_at", "timestamp"), ("position", "int"),
+        ("id", "string"), ("symbol", "string"), ("name", "string"), ("current_price", "double"),
+        ("market_cap", "double"), ("market_cap_rank", "int"), ("total_volume", "double"),
+        ("circulating_supply", "double"), ("last_updated", "string"), ("price_change_percentage_24h", "double"),
+    ]
+)
+
+STREAM_CURRENT_VIEW_SQL = f"""
+SELECT snapshot_id, snapshot_ts, {ENRICHED_QUOTE_COLUMNS}, arrival AS load_timestamp
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY arrival DESC, snapshot_id DESC, position ASC,
+                                                   current_price DESC NULLS LAST) AS rn
+      FROM (SELECT *, max(landed_at) OVER (PARTITION BY snapshot_id) AS arrival FROM (SELECT DISTINCT * FROM quotes))
+      WHERE id IS NOT NULL)
+WHERE rn = 1
+"""
+
+STREAM_HOURLY_TREND_COUNTS_SQL = f"""
+SELECT time_bucket(INTERVAL 1 HOUR, snapshot_ts) AS window_start,
+       time_bucket(INTERVAL 1 HOUR, snapshot_ts) + INTERVAL 1 HOUR AS window_end,
+       {TREND_CASE} AS trend, count(*) AS quotes, count(DISTINCT id) AS assets
+FROM (SELECT DISTINCT * FROM quotes) GROUP BY ALL
+"""
+
+STREAM_LATE_ARRIVALS_SQL = """
+SELECT snapshot_id, position, id, snapshot_ts, landed_at,
+       CAST(trunc(date_diff('microsecond', snapshot_ts, landed_at) / 1000000) AS BIGINT) AS delay_seconds
+FROM (SELECT DISTINCT * FROM quotes)
+WHERE date_diff('microsecond', snapshot_ts, landed_at) > CAST(3600000000 AS BIGINT)
+"""

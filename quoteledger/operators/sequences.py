@@ -77,7 +77,7 @@ def top10_turnover(quotes: DataFrame, n: int = 10) -> DataFrame:
     """
     top = top_by_market_cap(quotes, n, keep_rows=True)
     sets = top.groupBy("snapshot_id").agg(
-        F.first("snapshot_ts").alias("snapshot_ts"),
+        F.min("snapshot_ts").alias("snapshot_ts"),
         F.array_sort(F.collect_set("id")).alias("ids"),
     ).withColumn("_day", F.to_date("snapshot_ts"))
     snaps = sets
