@@ -22,12 +22,24 @@ def records_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accept or reject every landed page; rejected pages go to a quarantine table."""
-    pages = read_feed_bodies(spark, data_dir)
-    v = L.validate_pages(pages)
-    quarantine = v.filter(~F.col("accepted")).select(*L.PAGE_KEY, "http_status", "reason", "body")
-    quarantine.write.mode("append").parquet(f"{run_dir(spark, 'page_validation')}/quarantine")
-    return L.page_validation(pages)
+    """Accept or reject every landed page, in one pass that also fills the quarantine.
+
+    Results of all pages are written once, partitioned by ``accepted``; the
+    ``accepted=false`` partition is the quarantine table and keeps the body
+    and status of each rejected page with its reason.
+    """
+    v = L.validate_pages(read_feed_bodies(spark, data_dir))
+    checks = v.select(
+        *L.PAGE_KEY,
+        "reason",
+        F.col("records").cast("int").alias("records"),
+        "http_status",
+        F.when(~F.col("accepted"), F.col("body")).alias("body"),
+        "accepted",
+    )
+    folder = f"{run_dir(spark, 'page_validation')}/checks"
+    checks.write.partitionBy("accepted").parquet(folder)
+    return spark.read.parquet(folder).select(*L.PAGE_KEY, "accepted", "reason", "records")
 
 
 def record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +68,8 @@ def snapshot_page_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_records_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transform stage over every accepted page, stamped with the page's fetch time."""
-    v = L.validate_pages(read_feed_bodies(spark, data_dir)).filter(F.col("accepted"))
-    rows = L.page_records(v)
+    v = L.validate_pages(read_feed_bodies(spark, data_dir))
+    rows = L.page_records(v, only=F.col("accepted"))
     return enrich(rows, F.col("fetched_at"), keep=(*L.PAGE_KEY, "position"))
 
 

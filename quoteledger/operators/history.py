@@ -1,37 +1,38 @@
 """Reports over a stored version history (the 13-column type-2 table).
 
-Sequence questions ("the version before this one") use one window partitioned
-by id and ordered by the version order below; set questions are group-bys.
+Sequence questions ("the version before this one") are ordered scans per id
+in version order, chunked by the day a version opened; set questions are
+group-bys.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteledger.functions.enrich import clock_literal
+from quoteledger.operators.scan import day_chunk, scan
 from quoteledger.operators.scd2 import open_versions, split_open
 from quoteledger.schemas import HISTORY_COLUMNS, OPEN_END_TEXT
 
 
-def version_order() -> list[Column]:
-    """Order of an id's versions: start, end, price (NULL first), trend."""
-    return [
-        F.col("eff_start_date").asc(),
-        F.col("eff_end_date").asc(),
-        F.col("current_price").asc_nulls_first(),
-        F.col("trend").asc(),
-    ]
+def _keyed(history: DataFrame) -> DataFrame:
+    return history.filter(F.col("id").isNotNull())
 
 
-def _by_id() -> Window:
-    return Window.partitionBy("id").orderBy(*version_order())
+# Column names of the version order, for chunked scans (price NULL first).
+VERSION_ORDER = ["eff_start_date", "eff_end_date", "current_price", "trend"]
 
 
-def _keyed(history: DataFrame) -> DataFrame:
-    return history.filter(F.col("id").isNotNull())
+def _scan_versions(history: DataFrame, **specs) -> DataFrame:
+    """Keyed versions scanned per id in version order, chunked by the day a version opened.
+
+    An asset with very many versions is spread over one task per day.
+    """
+    h = _keyed(history).withColumn("_chunk", day_chunk("eff_start_date"))
+    return scan(h, "id", VERSION_ORDER, chunk="_chunk", **specs)
 
 
 def current_view(history: DataFrame) -> DataFrame:
@@ -58,27 +59,20 @@ def version_counts(history: DataFrame) -> DataFrame:
 
 
 def trend_transitions(history: DataFrame) -> DataFrame:
-    h = _keyed(history).withColumn("from_trend", F.lag("trend").over(_by_id()))
-    first = F.lag(F.lit(1)).over(_by_id()).isNull()
-    h = h.withColumn("_first", first)
+    h = _scan_versions(history, last_before={"_prev": F.struct("trend")})
     return (
-        h.filter(~F.col("_first"))
-        .groupBy("from_trend", F.col("trend").alias("to_trend"))
+        h.filter(F.col("_prev").isNotNull())
+        .groupBy(F.col("_prev.trend").alias("from_trend"), F.col("trend").alias("to_trend"))
         .agg(F.count(F.lit(1)).alias("transitions"))
     )
 
 
 def price_change_between_versions(history: DataFrame) -> DataFrame:
-    w = _by_id()
-    h = _keyed(history).withColumns(
-        {"previous_price": F.lag("current_price").over(w), "_n": F.row_number().over(w)}
-    )
-    pct = F.when(
-        F.col("previous_price") != 0,
-        (F.col("current_price") - F.col("previous_price")) / F.col("previous_price") * 100,
-    )
-    return h.filter(F.col("_n") > 1).select(
-        "id", "eff_start_date", "previous_price", "current_price", pct.alias("pct_change")
+    h = _scan_versions(history, last_before={"_prev": F.struct("current_price")})
+    prev = F.col("_prev.current_price")
+    pct = F.when(prev != 0, (F.col("current_price") - prev) / prev * 100)
+    return h.filter(F.col("_prev").isNotNull()).select(
+        "id", "eff_start_date", prev.alias("previous_price"), "current_price", pct.alias("pct_change")
     )
 
 
@@ -112,38 +106,40 @@ def daily_history_panel(history: DataFrame, first_day: _dt.date, last_day: _dt.d
     )
 
 
-def _runs(history: DataFrame, same: Column) -> DataFrame:
-    """Number consecutive versions of an id into runs where ``same`` holds with the previous."""
-    w = _by_id()
-    h = _keyed(history).withColumn("_n", F.row_number().over(w))
-    h = h.withColumn("_brk", (F.col("_n") == 1) | ~F.coalesce(same, F.lit(False)))
-    return h.withColumn("_run", F.sum(F.col("_brk").cast("long")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-
-
 def high_value_periods(history: DataFrame) -> DataFrame:
-    w = _by_id()
-    same = F.lag("is_high_value").over(w) == F.col("is_high_value")
-    h = _runs(history, same).filter(F.col("is_high_value"))
-    return h.groupBy("id", "_run").agg(
-        F.min_by("eff_start_date", "_n").alias("period_start"),
-        F.max_by("eff_end_date", "_n").alias("period_end"),
+    """Maximal runs of consecutive high-value versions (gaps and islands on running counts)."""
+    hv = F.col("is_high_value")
+    h = _scan_versions(
+        history,
+        sum_before={
+            "_n_all": F.lit(1).cast("long"),
+            "_n_hv": hv.cast("long"),
+            "_n_lo": (~hv).cast("long"),
+        },
+    )
+    h = h.filter(hv).withColumn("_grp", F.col("_n_all") - F.col("_n_hv"))
+    pos = F.struct(*VERSION_ORDER)
+    return h.groupBy("id", "_grp").agg(
+        F.min_by("eff_start_date", pos).alias("period_start"),
+        F.max_by("eff_end_date", pos).alias("period_end"),
         F.count(F.lit(1)).alias("versions"),
-    ).drop("_run")
+    ).drop("_grp")
 
 
 def history_compaction(history: DataFrame) -> DataFrame:
     """Merge consecutive versions with equal trend and price (NULL equals NULL)."""
-    w = _by_id()
-    same = F.lag("trend").over(w).eqNullSafe(F.col("trend")) & F.lag("current_price").over(w).eqNullSafe(
+    h = _scan_versions(history, last_before={"_prev": F.struct("trend", "current_price")})
+    same = F.col("_prev.trend").eqNullSafe(F.col("trend")) & F.col("_prev.current_price").eqNullSafe(
         F.col("current_price")
-    ) & (F.col("_n") > 1)
-    h = _keyed(history).withColumn("_n", F.row_number().over(w))
-    h = h.withColumn("_brk", ~same)
-    h = h.withColumn("_run", F.sum(F.col("_brk").cast("long")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    )
+    pos = F.struct(*VERSION_ORDER)
+    h = h.withColumn("_start", F.when(F.col("_prev").isNull() | ~same, pos))
+    h = scan(h, "id", VERSION_ORDER, last_before={"_open": F.col("_start")}, chunk="_chunk")
+    h = h.withColumn("_run", F.coalesce("_start", "_open"))
     first_cols = [c for c in HISTORY_COLUMNS if c not in ("eff_end_date", "is_current")]
     g = h.groupBy("id", "_run").agg(
-        F.min_by(F.struct(*first_cols), "_n").alias("f"),
-        F.max_by(F.struct("eff_end_date", "is_current"), "_n").alias("l"),
+        F.min_by(F.struct(*first_cols), pos).alias("f"),
+        F.max_by(F.struct("eff_end_date", "is_current"), pos).alias("l"),
     )
     runs = g.select(*[F.col(f"f.{c}").alias(c) for c in first_cols], "l.eff_end_date", "l.is_current")
     null_ids = history.filter(F.col("id").isNull())
@@ -189,8 +185,13 @@ def history_version_counts_daily(history: DataFrame) -> DataFrame:
 def history_integrity_check(history: DataFrame) -> DataFrame:
     """Ids whose versions have several or no open rows, bad end dates, gaps or overlaps."""
     sentinel = F.lit(OPEN_END_TEXT).cast("timestamp_ntz")
-    w = Window.partitionBy("id").orderBy("eff_start_date", "eff_end_date")
-    h = _keyed(history).withColumn("_next_start", F.lead("eff_start_date").over(w))
+    h = scan(
+        _keyed(history).withColumn("_chunk", day_chunk("eff_start_date")),
+        "id",
+        ["eff_start_date", "eff_end_date"],
+        first_after={"_next": F.struct(F.col("eff_start_date").alias("s"))},
+        chunk="_chunk",
+    ).withColumn("_next_start", F.col("_next.s"))
     g = h.groupBy("id").agg(
         F.count(F.lit(1)).alias("versions"),
         F.count_if(F.col("is_current")).alias("open_rows"),

@@ -1,4 +1,8 @@
-"""Per-asset sequence reports over quotes: streaks, flips, stale updates, top-ten turnover."""
+"""Per-asset sequence reports over quotes: streaks, flips, stale updates, top-ten turnover.
+
+Per-asset orders are scanned in day chunks (:mod:`quoteledger.operators.scan`),
+so an asset quoted in every poll is spread over one task per day.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +11,11 @@ from pyspark.sql import functions as F
 
 from quoteledger.functions.enrich import high_value_flag, trend_label, whole_seconds
 from quoteledger.operators.quotes import distinct_quotes, seconds_between, top_by_market_cap
+from quoteledger.operators.scan import day_chunk, scan
+from quoteledger.schemas import TREND_LABELS
+
+
+QUOTE_ORDER = ["snapshot_ts", "snapshot_id", "position", "current_price"]
 
 
 def quote_order() -> list[Column]:
@@ -20,29 +29,38 @@ def quote_order() -> list[Column]:
 
 
 def _keyed_quotes(quotes: DataFrame) -> DataFrame:
-    return distinct_quotes(quotes).filter(F.col("id").isNotNull())
+    """Distinct quotes of non-null ids, chunked by poll day for the per-asset scans."""
+    return distinct_quotes(quotes).filter(F.col("id").isNotNull()).withColumn("_chunk", day_chunk("snapshot_ts"))
 
 
 def trend_streaks(quotes: DataFrame) -> DataFrame:
-    """Maximal runs of consecutive quotes of an asset with the same trend label."""
-    w = Window.partitionBy("id").orderBy(*quote_order())
+    """Maximal runs of consecutive quotes of an asset with the same trend label.
+
+    Gaps and islands: inside a run, the count of earlier quotes and the count
+    of earlier quotes with the run's label grow together, so their difference
+    names the run.  Both counts are chunked running sums, and runs are then
+    an ordinary (partially aggregated) group-by.
+    """
     q = _keyed_quotes(quotes).withColumn("trend", trend_label("price_change_percentage_24h"))
-    q = q.withColumn("_brk", F.coalesce(F.lag("trend").over(w) != F.col("trend"), F.lit(True)))
-    q = q.withColumn("_run", F.sum(F.col("_brk").cast("long")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return q.groupBy("id", "_run").agg(
-        F.first("trend").alias("trend"),
+    sums = {"_n_all": F.lit(1).cast("long")}
+    sums.update({f"_n_{i}": (F.col("trend") == label).cast("long") for i, label in enumerate(TREND_LABELS)})
+    q = scan(q, "id", QUOTE_ORDER, sum_before=sums, chunk="_chunk")
+    same_label = F.lit(None).cast("long")
+    for i, label in enumerate(TREND_LABELS):
+        same_label = F.when(F.col("trend") == label, F.col(f"_n_{i}")).otherwise(same_label)
+    q = q.withColumn("_grp", F.col("_n_all") - same_label)
+    return q.groupBy("id", "trend", "_grp").agg(
         F.min("snapshot_ts").alias("streak_start"),
         F.max("snapshot_ts").alias("streak_end"),
         F.count(F.lit(1)).alias("quotes"),
-    ).drop("_run")
+    ).drop("_grp")
 
 
 def high_value_crossings(quotes: DataFrame) -> DataFrame:
     """Quotes whose high-value flag differs from the asset's previous quote."""
-    w = Window.partitionBy("id").orderBy(*quote_order())
     q = _keyed_quotes(quotes).withColumn("is_high_value", high_value_flag("market_cap"))
-    q = q.withColumn("_prev", F.lag("is_high_value").over(w))
-    return q.filter(F.col("_prev") != F.col("is_high_value")).select(
+    q = scan(q, "id", QUOTE_ORDER, last_before={"_prev": F.struct("is_high_value")}, chunk="_chunk")
+    return q.filter(F.col("_prev.is_high_value") != F.col("is_high_value")).select(
         "snapshot_id", "snapshot_ts", "position", "id", "is_high_value"
     )
 
@@ -52,11 +70,10 @@ def stale_record_report(quotes: DataFrame) -> DataFrame:
     q = _keyed_quotes(quotes).filter(F.col("last_updated").isNotNull()).withColumn(
         "last_updated", whole_seconds("last_updated")
     )
-    per_snap = q.groupBy("id", "snapshot_ts", "snapshot_id").agg(F.max("last_updated").alias("_m"))
-    w = Window.partitionBy("id").orderBy("snapshot_ts", "snapshot_id").rowsBetween(Window.unboundedPreceding, -1)
-    prev = per_snap.select(
-        F.col("id").alias("_id"), F.col("snapshot_id").alias("_sid"), F.max("_m").over(w).alias("previous_max")
-    )
+    per_snap = q.groupBy("id", "_chunk", "snapshot_ts", "snapshot_id").agg(F.max("last_updated").alias("_m"))
+    prev = scan(
+        per_snap, "id", ["snapshot_ts", "snapshot_id"], max_before={"previous_max": F.col("_m")}, chunk="_chunk"
+    ).select(F.col("id").alias("_id"), F.col("snapshot_id").alias("_sid"), "previous_max")
     j = q.join(prev, (F.col("id") == F.col("_id")) & (F.col("snapshot_id") == F.col("_sid")))
     return j.filter(F.col("last_updated") < F.col("previous_max")).select(
         "snapshot_id",

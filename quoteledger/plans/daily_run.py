@@ -67,7 +67,7 @@ def run_daily(
     if not info["accepted"]:
         _audit(spark, audit_dir, key, extracted, False, info["reason"])
         return history
-    rows = L.page_records(checked.filter(F.col("accepted")))
+    rows = L.page_records(checked, only=F.col("accepted"))
     batch = enrich(rows, F.col("fetched_at"))
     try:
         result = merge_staged(spark, store, batch, merge_time, job, note=note)

@@ -29,17 +29,24 @@ BATCH_COLUMNS = ("name", "market_cap", "last_updated", "price_change_percentage_
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
-    """One row per landed page fetch.
+    """One row per landed page fetch (identical copies once).
 
     Rows equal in (snapshot_id, page, fetched_at) are copies of one fetch,
-    so the de-duplication compares those keys only, never the bodies.
+    so a plain distinct is exact; it runs as a hash aggregate that merges
+    copies inside each task before the shuffle.
     """
-    return pages.dropDuplicates(list(PAGE_KEY))
+    return pages.distinct()
 
 
 def decode(pages: DataFrame) -> DataFrame:
-    """Add ``elements``: the body as an array of variants, NULL unless a JSON array."""
-    return pages.withColumn("elements", F.from_json("body", "array<variant>"))
+    """Add ``elements`` (the body as an array of variants, NULL unless a JSON array)
+    and ``objects`` (each element as a key-to-value map, NULL for a non-object).
+
+    Every element is converted to a map once; all checks and field reads use
+    the maps.
+    """
+    d = pages.withColumn("elements", F.from_json("body", "array<variant>"))
+    return d.withColumn("objects", F.transform("elements", as_object))
 
 
 def as_object(el: Column) -> Column:
@@ -99,19 +106,23 @@ def _timestamp_ok(m: Column) -> Column:
     return t.isNull() | t.try_cast("timestamp_ntz").isNotNull()
 
 
-def rejection_reason(status: Column, elements: Column) -> Column:
-    """The first failing check of a page, or NULL when the daily run accepts it."""
+def rejection_reason(status: Column, objects: Column) -> Column:
+    """The first failing check of a page, or NULL when the daily run accepts it.
 
+    ``objects`` is the decoded page as maps (see :func:`decode`): NULL when
+    the body is not a JSON array, a NULL entry for an element that is not an
+    object.
+    """
     def objs(f):
-        return F.exists(elements, lambda el: f(as_object(el)))
+        return F.exists(objects, lambda m: f(m))
 
     def every(f):
-        return F.forall(elements, lambda el: f(as_object(el)))
+        return F.forall(objects, lambda m: f(m))
 
     checks = [
         ("http_status", status != 200),
-        ("not_array", elements.isNull()),
-        ("empty", F.size(elements) == 0),
+        ("not_array", objects.isNull()),
+        ("empty", F.size(objects) == 0),
         ("missing_required_keys", ~every(has_required)),
         ("missing_column", ~reduce(lambda a, b: a & b, [objs(lambda m, k=k: has_key(m, k)) for k in BATCH_COLUMNS])),
         (
@@ -129,7 +140,7 @@ def rejection_reason(status: Column, elements: Column) -> Column:
 def validate_pages(pages: DataFrame) -> DataFrame:
     """Decoded distinct pages with ``reason``, ``accepted`` and ``records`` (element count)."""
     d = decode(distinct_pages(pages))
-    reason = rejection_reason(F.col("http_status"), F.col("elements"))
+    reason = rejection_reason(F.col("http_status"), F.col("objects"))
     return d.withColumns(
         {"reason": reason, "records": F.size("elements")}
     ).withColumns(
@@ -145,11 +156,20 @@ def page_validation(pages: DataFrame) -> DataFrame:
     return v.select(*PAGE_KEY, "accepted", "reason", F.col("records").cast("int"))
 
 
-def explode_elements(decoded: DataFrame, keep=()) -> DataFrame:
-    """One row per array element with its 1-based ``position`` and ``el`` (variant)."""
-    return decoded.select(
-        *PAGE_KEY, *keep, F.posexplode("elements").alias("_pos", "el")
-    ).withColumn("position", (F.col("_pos") + 1).cast("int")).drop("_pos")
+def explode_elements(decoded: DataFrame, keep=(), only: Column | None = None) -> DataFrame:
+    """One row per array element: 1-based ``position``, ``el`` (variant) and ``m`` (its map).
+
+    ``only`` restricts the rows to pages where it holds.  It is applied inside
+    the explode rather than as a filter, so the optimizer cannot push it below
+    the decode and parse each body twice.
+    """
+    pairs = F.arrays_zip(F.col("elements").alias("el"), F.col("objects").alias("m"))
+    if only is not None:
+        pairs = F.when(only, pairs)
+    e = decoded.select(*PAGE_KEY, *keep, F.posexplode(pairs).alias("_pos", "_p"))
+    return e.select(
+        *PAGE_KEY, *keep, (F.col("_pos") + 1).cast("int").alias("position"), F.col("_p.el").alias("el"), F.col("_p.m").alias("m")
+    )
 
 
 def _non_finite(v: Column) -> Column:
@@ -172,9 +192,8 @@ def _key_json(k: Column) -> Column:
     return wrapped.substr(F.lit(6), F.length(wrapped) - 6)
 
 
-def record_json(el: Column) -> Column:
+def record_json(el: Column, m: Column) -> Column:
     """The element as JSON text with the same values (key order and spacing may differ)."""
-    m = as_object(el)
     entries = F.transform(
         F.map_entries(m), lambda e: F.concat(_key_json(e["key"]), F.lit(":"), value_json(e["value"]))
     )
@@ -185,12 +204,11 @@ def record_json(el: Column) -> Column:
 def snapshot_ingest(pages: DataFrame) -> DataFrame:
     """One row per element of every distinct page whose body is a JSON array."""
     e = explode_elements(decode(distinct_pages(pages)))
-    return e.select(*PAGE_KEY, "position", record_json(F.col("el")).alias("record"))
+    return e.select(*PAGE_KEY, "position", record_json(F.col("el"), F.col("m")).alias("record"))
 
 
-def typed_fields(el: Column) -> list[Column]:
-    """The seven feed fields typed from an element (NULL on absence, null or wrong type)."""
-    m = as_object(el)
+def typed_fields(m: Column) -> list[Column]:
+    """The seven feed fields typed from an element's map (NULL on absence, null or wrong type)."""
     out = []
     for k in FEED_FIELDS:
         c = text_field(m, k) if k in FEED_TEXT_FIELDS else number_field(m, k)
@@ -198,9 +216,8 @@ def typed_fields(el: Column) -> list[Column]:
     return out
 
 
-def extras(el: Column) -> Column:
+def extras(m: Column) -> Column:
     """Every other top-level key mapped to its value's JSON text (JSON null as NULL)."""
-    m = as_object(el)
     known = F.array(*[F.lit(k) for k in FEED_FIELDS])
     rest = F.map_filter(m, lambda k, v: ~F.array_contains(known, k))
     return F.transform_values(rest, lambda k, v: F.when(~F.is_variant_null(v), value_json(v)))
@@ -208,22 +225,22 @@ def extras(el: Column) -> Column:
 
 def records_to_table(pages: DataFrame) -> DataFrame:
     e = explode_elements(decode(distinct_pages(pages)))
-    el = F.col("el")
+    m = F.col("m")
     return e.select(
         *PAGE_KEY,
         "position",
-        *typed_fields(el),
-        F.coalesce(has_required(as_object(el)), F.lit(False)).alias("has_required"),
-        extras(el).alias("extras"),
+        *typed_fields(m),
+        F.coalesce(has_required(m), F.lit(False)).alias("has_required"),
+        extras(m).alias("extras"),
     )
 
 
 def record_quarantine(pages: DataFrame) -> DataFrame:
     """Elements of status-200 pages that break the required-key rule, with what they lack."""
     e = explode_elements(decode(distinct_pages(pages).filter(F.col("http_status") == 200)))
-    m = as_object(F.col("el"))
+    m = F.col("m")
     return e.filter(~F.coalesce(has_required(m), F.lit(False))).select(
-        *PAGE_KEY, "position", missing_keys(m).alias("missing"), record_json(F.col("el")).alias("record")
+        *PAGE_KEY, "position", missing_keys(m).alias("missing"), record_json(F.col("el"), m).alias("record")
     )
 
 
@@ -260,7 +277,7 @@ def feed_page_dedupe(pages: DataFrame) -> DataFrame:
 def feed_key_catalog(pages: DataFrame) -> DataFrame:
     """Top-level keys of the landed records: how many records and pages carry each."""
     e = explode_elements(decode(distinct_pages(pages)))
-    kv = e.select(*PAGE_KEY, F.explode(as_object(F.col("el"))).alias("key_name", "v"))
+    kv = e.select(*PAGE_KEY, F.explode("m").alias("key_name", "v"))
     known = F.col("key_name").isin(*FEED_FIELDS)
     return kv.groupBy("key_name").agg(
         F.count(F.lit(1)).alias("records"),
@@ -280,7 +297,7 @@ def snapshot_page_completeness(pages: DataFrame) -> DataFrame:
         F.max("fetched_at").alias("last_fetched"),
     )
     latest = decode(latest_fetches(fetches)).withColumn(
-        "_ok", rejection_reason(F.col("http_status"), F.col("elements")).isNull()
+        "_ok", rejection_reason(F.col("http_status"), F.col("objects")).isNull()
     )
     acc = latest.groupBy(F.col("snapshot_id").alias("_sid")).agg(
         F.count_if("_ok").alias("pages_accepted"),
@@ -299,7 +316,7 @@ def snapshot_page_completeness(pages: DataFrame) -> DataFrame:
     )
 
 
-def page_records(decoded: DataFrame, keep=()) -> DataFrame:
-    """Elements of decoded pages as rows of the seven typed feed fields."""
-    e = explode_elements(decoded, keep)
-    return e.select(*PAGE_KEY, *keep, "position", *typed_fields(F.col("el")))
+def page_records(decoded: DataFrame, keep=(), only: Column | None = None) -> DataFrame:
+    """Elements of decoded pages (where ``only`` holds) as rows of the seven typed feed fields."""
+    e = explode_elements(decoded, keep, only)
+    return e.select(*PAGE_KEY, *keep, "position", *typed_fields(F.col("m")))

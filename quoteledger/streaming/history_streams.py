@@ -67,7 +67,7 @@ def merge_pages_micro_batch(
     checked = L.validate_pages(batch).checkpoint(eager=True)
     rejected = checked.filter(~F.col("accepted")).select(*L.PAGE_KEY, "http_status", "reason", "body")
     accepted = checked.filter(F.col("accepted"))
-    rows = L.page_records(accepted)
+    rows = L.page_records(checked, only=F.col("accepted"))
     staged = enrich(rows, F.col("fetched_at"), keep=L.PAGE_KEY)
     order = ["fetched_at", "snapshot_id", "page"]
     history, too_long = apply_rejecting(store.ensure(), staged, "fetched_at", order)

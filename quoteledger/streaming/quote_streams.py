@@ -160,7 +160,7 @@ def page_quarantine(pages_stream: DataFrame, delay: str = "1 hour") -> DataFrame
     marked = pages_stream.withColumn("_fetched", F.col("fetched_at").cast("timestamp"))
     pages = marked.withWatermark("_fetched", delay).dropDuplicates([*L.PAGE_KEY, "_fetched"]).drop("_fetched")
     d = L.decode(pages)
-    reason = L.rejection_reason(F.col("http_status"), F.col("elements"))
+    reason = L.rejection_reason(F.col("http_status"), F.col("objects"))
     return d.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(
         *L.PAGE_KEY, "http_status", "reason", "body"
     )
