@@ -52,7 +52,7 @@ def feed_stream_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_current_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's latest enriched quote by arrival, upserted per micro-batch."""
     root = run_dir(spark, "stream_current_view")
-    store = HistoryStore(spark, f"{root}/table")
+    store = HistoryStore(spark, f"{root}/table", split_current=False)
     QS.start_current_view(spark, _quotes_stream(spark, data_dir), store, f"{root}/checkpoint").awaitTermination()
     return QS.current_view_table(spark, store)
 
@@ -60,9 +60,9 @@ def stream_current_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_trend_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quotes and distinct assets per poll hour and trend, maintained from the stream."""
     root = run_dir(spark, "stream_hourly_trend_counts")
-    store = HistoryStore(spark, f"{root}/table")
+    store = HistoryStore(spark, f"{root}/table", split_current=False)
     QS.start_hourly_trend_counts(spark, _quotes_stream(spark, data_dir), store, f"{root}/checkpoint").awaitTermination()
-    return spark.read.parquet(store.path(store.latest_version()))
+    return store.read()
 
 
 def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

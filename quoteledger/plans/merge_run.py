@@ -41,8 +41,9 @@ def merge_staged(
     folder = f"{run_dir(spark, job)}/stage"
     staged = stage(spark, batch.select(*STAGED_COLUMNS), folder)
     try:
-        history = store.ensure()
-        new_history, inserted = merge(history, staged, merge_time)
+        store.ensure()
+        # Only open versions take part in a merge; closed ones stay where they are.
+        new_history, inserted = merge(store.read_open(), staged, merge_time)
         check_lengths(inserted)
         version = store.publish(new_history, note)
     finally:

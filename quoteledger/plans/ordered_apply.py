@@ -7,8 +7,9 @@ final, and the rest are replayed on top of them.
 
 Whether a batch is rejected depends only on the assets that own a too-long
 row (and on too-long rows with a NULL id, which always insert).  So the
-front-to-back resolution runs on just those assets' rows, which is small;
-the full set of batches is then replayed once without the rejected ones.
+front-to-back resolution runs on just those assets' rows, which is small
+(each round is one lazy replay and one checkpointed prefix); the full set of
+batches is then replayed once without the rejected ones.
 """
 
 from __future__ import annotations
@@ -41,19 +42,19 @@ def _resolve_rejections(history: DataFrame, batches: DataFrame, merge_col: str,
     for key in always:
         pending = pending.filter(order != lit_key(key))
     pending = _materialize(pending)
+    current = _materialize(current)
     rejected = list(always)
     while True:
-        out = _materialize(replay(pending, merge_col, order_cols, seed=current))
+        out = replay(pending, merge_col, order_cols, seed=current, chunk_seconds=None)
         first_bad = out.filter(~F.col("length_ok")).agg(F.min("_batch").alias("b")).collect()[0]["b"]
         if first_bad is None:
             return rejected
         key = first_bad.asDict()
         rejected.append(key)
         bad = lit_key(key)
-        current = _materialize(replay(pending.filter(order < bad), merge_col, order_cols, seed=current)).select(
-            *HISTORY_COLUMNS
-        )
-        pending = _materialize(pending.filter(order > bad))
+        prefix = replay(pending.filter(order < bad), merge_col, order_cols, seed=current, chunk_seconds=None)
+        current = _materialize(prefix.select(*HISTORY_COLUMNS))
+        pending = pending.filter(order > bad)
 
 
 def apply_rejecting(

@@ -2,7 +2,7 @@
 
 Parquet cannot be updated in place, and overwriting a path that the same plan
 reads deletes the input first.  The history is therefore kept as numbered
-version folders; a merge writes the whole next version and then drops a
+version folders; a merge writes the next version and then drops a
 ``_PUBLISHED`` marker into it.  Readers take the newest published version, so
 a failed or interrupted run leaves the previous version readable, and
 expiries and inserts become visible together.
@@ -14,8 +14,10 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from quoteledger.schemas import HISTORY
+from quoteledger.schemas import HISTORY, HISTORY_COLUMNS
 
 PUBLISHED = "_PUBLISHED"
 
@@ -87,11 +89,22 @@ class _FS:
 
 
 class HistoryStore:
-    """A history table kept as published version folders ``v=000001``, ``v=000002``..."""
+    """A table kept as published version folders ``v=000001``, ``v=000002``...
 
-    def __init__(self, spark: SparkSession, root: str):
+    For a history (``split_current=True``) each version holds two parts:
+    ``is_current=false``, the rows that version closed (appended, never
+    rewritten), and ``is_current=true``, every open row after the version.
+    The whole history at version N is the closed parts of versions 1..N plus
+    the open part of N, and a merge needs only the open part: a run reads and
+    writes open rows and new closed rows, not the whole history.
+
+    Other tables (``split_current=False``) are stored whole per version.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, split_current: bool = True):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.split_current = split_current
 
     def _fs(self, path: str | None = None) -> _FS:
         return _FS(self.spark, path or self.root)
@@ -112,12 +125,37 @@ class HistoryStore:
         v = self.versions()
         return v[-1] if v else None
 
+    def _part(self, version: int, current: bool) -> str:
+        return f"{self.path(version)}/data/is_current={'true' if current else 'false'}"
+
+    def _existing(self, paths: list[str]) -> list[str]:
+        return [p for p in paths if self._fs(p).exists()]
+
+    def _read_parts(self, paths: list[str], current: bool) -> DataFrame:
+        schema = T.StructType([f for f in HISTORY.fields if f.name != "is_current"])
+        paths = self._existing(paths)
+        if not paths:
+            return self.spark.createDataFrame([], HISTORY)
+        return self.spark.read.schema(schema).parquet(*paths).withColumn("is_current", F.lit(current)).select(
+            *HISTORY_COLUMNS
+        )
+
     def read(self, version: int | None = None) -> DataFrame:
-        """The given or newest published version; an empty history if there is none."""
+        """The whole table at the given or newest published version (empty if none)."""
         version = self.latest_version() if version is None else version
         if version is None:
             return self.spark.createDataFrame([], HISTORY)
-        return self.spark.read.schema(HISTORY).parquet(self.path(version))
+        if not self.split_current:
+            return self.spark.read.parquet(f"{self.path(version)}/data")
+        closed = [self._part(v, False) for v in self.versions() if v <= version]
+        return self._read_parts(closed, False).unionByName(self.read_open(version))
+
+    def read_open(self, version: int | None = None) -> DataFrame:
+        """Only the open rows (``is_current`` true) at the given or newest version."""
+        version = self.latest_version() if version is None else version
+        if version is None:
+            return self.spark.createDataFrame([], HISTORY)
+        return self._read_parts([self._part(version, True)], True)
 
     def ensure(self) -> DataFrame:
         """Create the empty history (version 1) unless one exists; return the newest."""
@@ -126,13 +164,27 @@ class HistoryStore:
         return self.read()
 
     def write(self, df: DataFrame) -> int:
-        """Write the next version's files without publishing it; returns its number."""
+        """Write the next version's files without publishing it; returns its number.
+
+        For a history, ``df`` holds the version's new closed rows and all its
+        open rows; one write splits them by ``is_current``.
+        """
         fs = self._fs()
         taken = [int(n[2:]) for n in fs.list_dirs() if n.startswith("v=")]
         version = max(taken, default=0) + 1
-        df.write.mode("errorifexists").parquet(self.path(version))
+        target = f"{self.path(version)}/data"
+        if self.split_current:
+            df.withColumn("is_current", F.coalesce(F.col("is_current"), F.lit(False))).write.partitionBy(
+                "is_current"
+            ).mode("errorifexists").parquet(target)
+        else:
+            df.write.mode("errorifexists").parquet(target)
         return version
 
+    def written(self, version: int) -> DataFrame:
+        """The rows a (possibly unpublished) version wrote, as written."""
+        return self.spark.read.parquet(f"{self.path(version)}/data")
+
     def mark_published(self, version: int, note: str = "") -> None:
         """Publish a written version; ``note`` records what the version applied."""
         fs = self._fs(self.path(version))

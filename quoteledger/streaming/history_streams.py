@@ -42,7 +42,8 @@ def merge_quotes_micro_batch(spark: SparkSession, store: HistoryStore, batch: Da
     if _already_applied(store, epoch):
         return
     staged = quote_snapshot_batches(batch)
-    history = replay(staged, "arrival", ["arrival", "snapshot_id"], seed=store.ensure())
+    store.ensure()
+    history = replay(staged, "arrival", ["arrival", "snapshot_id"], seed=store.read_open())
     publish_history(spark, history, "quotes_stream", store=store, note=f"epoch={epoch}")
 
 
@@ -70,7 +71,8 @@ def merge_pages_micro_batch(
     rows = L.page_records(checked, only=F.col("accepted"))
     staged = enrich(rows, F.col("fetched_at"), keep=L.PAGE_KEY)
     order = ["fetched_at", "snapshot_id", "page"]
-    history, too_long = apply_rejecting(store.ensure(), staged, "fetched_at", order)
+    store.ensure()
+    history, too_long = apply_rejecting(store.read_open(), staged, "fetched_at", order)
     if too_long:
         keys = spark.createDataFrame([(k["snapshot_id"], k["page"], k["fetched_at"]) for k in too_long], "snapshot_id long, page int, fetched_at timestamp_ntz")
         extra = accepted.join(keys, list(L.PAGE_KEY), "left_semi").select(

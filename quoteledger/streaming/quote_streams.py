@@ -71,13 +71,13 @@ def upsert_current_view(spark: SparkSession, store: HistoryStore, batch: DataFra
     cols = ["id", *[c for c in CURRENT_VIEW_COLUMNS if c != "id"], "_position", "_price"]
     fresh = fresh.select(*cols)
     if latest is not None:
-        fresh = fresh.unionByName(spark.read.parquet(store.path(latest)).select(*cols))
+        fresh = fresh.unionByName(store.read(latest).select(*cols))
     version = store.write(_ranked_latest(fresh).select(*cols))
     store.mark_published(version, f"epoch={epoch}")
 
 
 def current_view_table(spark: SparkSession, store: HistoryStore) -> DataFrame:
-    return spark.read.parquet(store.path(store.latest_version())).select(*CURRENT_VIEW_COLUMNS)
+    return store.read().select(*CURRENT_VIEW_COLUMNS)
 
 
 def start_current_view(spark: SparkSession, quotes_stream: DataFrame, store: HistoryStore, checkpoint: str):

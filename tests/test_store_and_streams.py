@@ -117,3 +117,20 @@ def test_daily_run_twice_on_same_page_adds_nothing(spark, tiny):
     first = _bag(run_daily(spark, store, pages, dt.datetime(2025, 4, 1), f"{root}/audit"))
     second = _bag(run_daily(spark, store, pages, dt.datetime(2025, 4, 2), f"{root}/audit"))
     assert first == second and sum(first.values()) == 1
+
+
+def test_merge_writes_only_open_rows_and_new_closed_rows(spark, tiny):
+    from quoteledger.plans.merge_run import merge_staged
+    from quoteledger.sources.tables import read_staged
+
+    root = run_dir(spark, "test_open_rows")
+    store = HistoryStore(spark, f"{root}/history")
+    base = read_history(spark, tiny)
+    v1 = store.publish(base, "seed")
+    merged = merge_staged(spark, store, read_staged(spark, tiny), dt.datetime(2025, 4, 1, 0, 5), "test_open_rows")
+    v2 = store.latest_version()
+    written = store.written(v2)
+    closed_before = base.filter(~F.col("is_current")).count()
+    assert written.filter(~F.col("is_current")).count() == merged.filter(~F.col("is_current")).count() - closed_before
+    assert written.filter(F.col("is_current")).count() == merged.filter(F.col("is_current")).count()
+    assert _bag(store.read(v1)) == _bag(base)
