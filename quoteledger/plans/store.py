@@ -183,7 +183,10 @@ class HistoryStore:
 
     def written(self, version: int) -> DataFrame:
         """The rows a (possibly unpublished) version wrote, as written."""
-        return self.spark.read.parquet(f"{self.path(version)}/data")
+        df = self.spark.read.parquet(f"{self.path(version)}/data")
+        if self.split_current:
+            df = df.withColumn("is_current", F.col("is_current").cast("boolean"))
+        return df
 
     def mark_published(self, version: int, note: str = "") -> None:
         """Publish a written version; ``note`` records what the version applied."""
