@@ -73,7 +73,7 @@ def feed_records_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich(rows, F.col("fetched_at"), keep=(*L.PAGE_KEY, "position"))
 
 
-# Reference SQL (DuckDB) for jobs whose result SQL states exactly.
+# Expected-result SQL (DuckDB) for the jobs whose result SQL states exactly; the tests compare them.
 FEED_PAGE_DEDUPE_SQL = """
 SELECT snapshot_id, snapshot_ts, page, per_page, fetched_at, http_status, source_file, body FROM (
   SELECT *, row_number() OVER (PARTITION BY snapshot_id, page ORDER BY fetched_at DESC) AS rn FROM feed_bodies)

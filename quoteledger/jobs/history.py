@@ -137,7 +137,7 @@ def quotes_as_of_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.quotes_as_of_history(read_quotes(spark, data_dir), read_history(spark, data_dir))
 
 
-# Reference SQL (DuckDB) for jobs whose result SQL states exactly.
+# Expected-result SQL (DuckDB) for the jobs whose result SQL states exactly; the tests compare them.
 CURRENT_VIEW_SQL = "SELECT * FROM price_history WHERE is_current"
 
 HISTORY_AS_OF_SQL = """

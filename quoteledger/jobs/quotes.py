@@ -103,7 +103,7 @@ def approx_frequent_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.approx_frequent_assets(read_quotes(spark, data_dir))
 
 
-# Reference SQL (DuckDB) for the jobs above whose result SQL states exactly.
+# Expected-result SQL (DuckDB) for the jobs above whose result SQL states exactly; the tests compare them.
 TREND_CASE = """CASE WHEN isnan(price_change_percentage_24h) OR price_change_percentage_24h IS NULL THEN 'Neutral'
   WHEN price_change_percentage_24h > 5 THEN 'Strong Bullish' WHEN price_change_percentage_24h > 0 THEN 'Bullish'
   WHEN price_change_percentage_24h < -5 THEN 'Strong Bearish' WHEN price_change_percentage_24h < 0 THEN 'Bearish'

@@ -6,7 +6,9 @@ page, the fetch time, the HTTP status and the body as received.  Failures
 become rows (status and error text), never a failed task, so one bad page
 cannot drop the others.
 
-The fetch function is pluggable: ``fetcher`` names an importable callable
+``url`` is the endpoint as a template with ``{page}`` and ``{per_page}``
+(markets ordered by cap, descending).  The fetch function is pluggable:
+``fetcher`` names an importable callable
 ``module:function`` taking ``(url, timeout_seconds)`` and returning
 ``(status, body)``; the default uses the standard library's HTTP client.
 """
@@ -21,11 +23,6 @@ import urllib.request
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-MARKETS_URL = (
-    "https://api.coingecko.com/api/v3/coins/markets"
-    "?vs_currency=usd&order=market_cap_desc&per_page={per_page}&page={page}&sparkline=false"
-)
-
 SCHEMA = (
     "snapshot_id bigint, snapshot_ts timestamp_ntz, page int, per_page int, fetched_at timestamp_ntz, "
     "http_status int, source_file string, body string"
@@ -59,7 +56,9 @@ class MarketsReader(DataSourceReader):
         self.per_page = int(options.get("per_page", "10"))
         self.snapshot_id = int(options.get("snapshot_id", "0"))
         self.snapshot_ts = _dt.datetime.fromisoformat(options["snapshot_ts"]) if "snapshot_ts" in options else None
-        self.url = options.get("url", MARKETS_URL)
+        if "url" not in options:
+            raise ValueError("option 'url' is required: a template with {page} and {per_page}")
+        self.url = options["url"]
         self.timeout = float(options.get("timeout", "30"))
         self.retries = int(options.get("retries", "2"))
         self.fetcher = options.get("fetcher", f"{__name__}:http_fetch")

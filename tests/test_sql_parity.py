@@ -1,4 +1,4 @@
-"""Each job with reference SQL gives the same multiset of rows as DuckDB on the same tables."""
+"""Each job with expected-result SQL gives the same multiset of rows as DuckDB on the same tables."""
 
 import pytest
 
@@ -61,7 +61,7 @@ def duck(tiny):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, tiny, duck, name):
+def test_job_matches_expected_sql(spark, tiny, duck, name):
     job, sql = CASES[name]
     df = job(spark, tiny)
     got = compare.rows_of_spark(df)
