@@ -137,6 +137,11 @@ def quotes_as_of_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.quotes_as_of_history(read_quotes(spark, data_dir), read_history(spark, data_dir))
 
 
+def stale_open_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open versions of assets missing from the feed for over a day before its newest poll."""
+    return H.stale_open_versions(read_history(spark, data_dir), read_quotes(spark, data_dir))
+
+
 # Expected-result SQL (DuckDB) for the jobs whose result SQL states exactly; the tests compare them.
 CURRENT_VIEW_SQL = "SELECT * FROM price_history WHERE is_current"
 
@@ -342,3 +347,13 @@ SELECT o.id, o.eff_start_date, o.current_price, o.trend, p.current_price AS prev
        p.trend AS previous_trend, p.id IS NULL AS first_version
 FROM o LEFT JOIN p ON p.id = o.id AND p.eff_end_date = o.eff_start_date
 """
+
+STALE_OPEN_VERSIONS_SQL = """
+WITH seen AS (SELECT id, max(snapshot_ts) AS last_quoted FROM quotes WHERE id IS NOT NULL GROUP BY id),
+newest AS (SELECT max(snapshot_ts) AS t FROM quotes),
+o AS (SELECT h.id, h.eff_start_date, h.current_price, h.trend, s.last_quoted,
+             date_diff('microsecond', s.last_quoted, (SELECT t FROM newest)) / 3600000000.0 AS hours_since_quoted
+      FROM price_history h LEFT JOIN seen s ON h.id = s.id
+      WHERE h.is_current AND h.id IS NOT NULL)
+SELECT * FROM o WHERE last_quoted IS NULL OR hours_since_quoted > 24
+"""

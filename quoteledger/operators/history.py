@@ -319,3 +319,22 @@ def quotes_as_of_history(quotes: DataFrame, history: DataFrame) -> DataFrame:
     return q.join(h, cond, "left").select(
         "snapshot_id", "position", "id", "current_price", "eff_start_date", "stored_price", "stored_trend"
     )
+
+
+def stale_open_versions(history: DataFrame, quotes: DataFrame, max_silence_hours: int = 24) -> DataFrame:
+    """Open versions of assets the feed has not quoted within ``max_silence_hours`` of its newest poll.
+
+    Merges never delete, so an asset that leaves the feed keeps its open
+    version indefinitely; this lists those versions with when the asset was
+    last quoted (NULL if never).  Last quote per asset is a partially
+    aggregated group-by; the newest poll is a scalar subquery.
+    """
+    seen = quotes.filter(F.col("id").isNotNull()).groupBy(F.col("id").alias("_qid")).agg(
+        F.max("snapshot_ts").alias("last_quoted")
+    )
+    newest = quotes.agg(F.max("snapshot_ts")).scalar()
+    h = _keyed(open_versions(history)).join(seen, F.col("id") == F.col("_qid"), "left")
+    silence = F.timestamp_diff("MICROSECOND", F.col("last_quoted"), newest) / 3_600_000_000.0
+    return h.filter(F.col("last_quoted").isNull() | (silence > max_silence_hours)).select(
+        "id", "eff_start_date", "current_price", "trend", "last_quoted", silence.alias("hours_since_quoted")
+    )

@@ -48,6 +48,7 @@ CASES = {
     "quotes_as_of_history": (HJ.quotes_as_of_history, HJ.QUOTES_AS_OF_HISTORY_SQL),
     "history_integrity_check": (HJ.history_integrity_check, HJ.HISTORY_INTEGRITY_CHECK_SQL),
     "history_changes_between": (HJ.history_changes_between, HJ.HISTORY_CHANGES_BETWEEN_SQL),
+    "stale_open_versions": (HJ.stale_open_versions, HJ.STALE_OPEN_VERSIONS_SQL),
     "feed_page_dedupe": (FJ.feed_page_dedupe, FJ.FEED_PAGE_DEDUPE_SQL),
     "stream_current_view": (SJ.stream_current_view, QJ.STREAM_CURRENT_VIEW_SQL),
     "stream_hourly_trend_counts": (SJ.stream_hourly_trend_counts, QJ.STREAM_HOURLY_TREND_COUNTS_SQL),
