@@ -147,9 +147,40 @@ class HistoryStore:
             return self.spark.createDataFrame([], HISTORY)
         if not self.split_current:
             return self.spark.read.parquet(f"{self.path(version)}/data")
-        closed = [self._part(v, False) for v in self.versions() if v <= version]
+        base = max((b for b in self.bases() if b <= version), default=None)
+        closed = [self._base(base)] if base is not None else []
+        closed += [self._part(v, False) for v in self.versions() if v <= version and (base is None or v > base)]
         return self._read_parts(closed, False).unionByName(self.read_open(version))
 
+    def _base(self, version: int) -> str:
+        return f"{self.root}/base={version:06d}"
+
+    def bases(self) -> list[int]:
+        """Versions up to which the closed rows were compacted, oldest first."""
+        fs = self._fs()
+        return sorted(
+            int(n[5:])
+            for n in fs.list_dirs()
+            if n.startswith("base=") and fs.exists(fs.child(f"{n}/{PUBLISHED}"))
+        )
+
+    def compact(self, version: int | None = None) -> int:
+        """Write the closed rows of versions up to ``version`` once, as a base readers start from.
+
+        Readers then union the base with later closed parts only, so the
+        number of folders a read lists stops growing with the number of runs.
+        The older parts stay in place (they may be read by a concurrent reader).
+        """
+        version = self.latest_version() if version is None else version
+        if version is None:
+            raise ValueError("nothing to compact")
+        closed = self.read(version).filter(~F.col("is_current")).drop("is_current")
+        target = self._base(version)
+        closed.write.mode("errorifexists").parquet(target)
+        fs = self._fs(target)
+        fs.touch(fs.child(PUBLISHED), f"compacted up to v={version}")
+        return version
+
     def read_open(self, version: int | None = None) -> DataFrame:
         """Only the open rows (``is_current`` true) at the given or newest version."""
         version = self.latest_version() if version is None else version

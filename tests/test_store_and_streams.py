@@ -134,3 +134,20 @@ def test_merge_writes_only_open_rows_and_new_closed_rows(spark, tiny):
     assert written.filter(~F.col("is_current")).count() == merged.filter(~F.col("is_current")).count() - closed_before
     assert written.filter(F.col("is_current")).count() == merged.filter(F.col("is_current")).count()
     assert _bag(store.read(v1)) == _bag(base)
+
+
+def test_compaction_keeps_the_history(spark, tiny):
+    from quoteledger.plans.merge_run import merge_staged
+    from quoteledger.sources.tables import read_staged
+
+    root = run_dir(spark, "test_compact")
+    store = HistoryStore(spark, f"{root}/history")
+    store.publish(read_history(spark, tiny), "seed")
+    merge_staged(spark, store, read_staged(spark, tiny), dt.datetime(2025, 4, 1, 0, 5), "test_compact")
+    before = _bag(store.read())
+    store.compact()
+    assert store.bases() == [store.latest_version()]
+    assert _bag(store.read()) == before
+    merged = merge_staged(spark, store, read_staged(spark, tiny), dt.datetime(2025, 4, 2, 0, 5), "test_compact")
+    assert sum(_bag(merged).values()) >= sum(before.values())
+    assert _bag(store.read()) == _bag(merged)
