@@ -43,6 +43,7 @@ def page_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of status-200 pages that break the required-key rule, with the keys they lack."""
     return L.record_quarantine(read_feed_bodies(spark, data_dir))
 
 
@@ -55,14 +56,17 @@ def batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_page_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest fetch of every page of every poll."""
     return L.feed_page_dedupe(read_feed_bodies(spark, data_dir))
 
 
 def feed_key_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-level keys of the landed records: records, JSON nulls and pages per key."""
     return L.feed_key_catalog(read_feed_bodies(spark, data_dir))
 
 
 def snapshot_page_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per poll: pages landed, retries, accepted pages and the records they hold."""
     return L.snapshot_page_completeness(read_feed_bodies(spark, data_dir))
 
 

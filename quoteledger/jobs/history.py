@@ -57,83 +57,103 @@ def merge_staged_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def change_detect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each staged row against each open version of its asset, with the three-valued change flag."""
     return scd2.change_detect(read_history(spark, data_dir), read_staged(spark, data_dir))
 
 
 def scd2_expire(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open versions the staged batch closes, as they look after the merge."""
     return scd2.expire(read_history(spark, data_dir), read_staged(spark, data_dir), STAGED_MERGE_TIME)
 
 
 def scd2_insert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New open versions the staged batch adds, typed for the history."""
     rows = scd2.insert(read_history(spark, data_dir), read_staged(spark, data_dir), STAGED_MERGE_TIME)
     return rows.select(*HISTORY_COLUMNS)
 
 
 def conform_to_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged rows typed for the history table, with a length-limit check per row."""
     return conform(read_staged(spark, data_dir).select(*STAGED_COLUMNS))
 
 
 def batch_change_classification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each staged or open asset as new, changed, unchanged or absent for the staged batch."""
     return H.batch_change_classification(read_history(spark, data_dir), read_staged(spark, data_dir))
 
 
 def stuck_null_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open versions with a NULL price facing a priced staged row the merge will not record."""
     return H.stuck_null_prices(read_history(spark, data_dir), read_staged(spark, data_dir))
 
 
 def current_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The open versions: what every asset looks like now."""
     return H.current_view(read_history(spark, data_dir))
 
 
 def history_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions valid at a point in time (start inclusive, end exclusive)."""
     return H.history_as_of(read_history(spark, data_dir), AS_OF_TIME)
 
 
 def history_changes_between(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions opened in a week, each with the version it replaced."""
     return H.history_changes_between(read_history(spark, data_dir), CHANGES_FROM, CHANGES_TO)
 
 
 def version_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per asset: versions, open versions, first and latest opening time."""
     return H.version_counts(read_history(spark, data_dir))
 
 
 def trend_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the stored trend moved from one label to another between consecutive versions."""
     return H.trend_transitions(read_history(spark, data_dir))
 
 
 def price_change_between_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Relative price move of each version from the one before it."""
     return H.price_change_between_versions(read_history(spark, data_dir))
 
 
 def version_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shortest, mean and longest lifetime of each asset's closed versions, in hours."""
     return H.version_durations(read_history(spark, data_dir))
 
 
 def daily_history_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per asset and day with the version valid at the end of that day."""
     return H.daily_history_panel(read_history(spark, data_dir), PANEL_FIRST_DAY, PANEL_LAST_DAY)
 
 
 def high_value_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of consecutive high-value versions per asset."""
     return H.high_value_periods(read_history(spark, data_dir))
 
 
 def history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history with consecutive versions of equal price and trend merged."""
     return H.history_compaction(read_history(spark, data_dir))
 
 
 def history_current_by_asset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current row per asset (its newest open version) and its count of open versions."""
     return H.history_current_by_asset(read_history(spark, data_dir))
 
 
 def history_version_counts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions opened and closed per day, and distinct assets opened."""
     return H.history_version_counts_daily(read_history(spark, data_dir))
 
 
 def history_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assets whose versions have several or no open rows, bad end dates, gaps or overlaps."""
     return H.history_integrity_check(read_history(spark, data_dir))
 
 
 def quotes_as_of_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each quote with the stored version of its asset valid at the poll time."""
     return H.quotes_as_of_history(read_quotes(spark, data_dir), read_history(spark, data_dir))
 
 

@@ -40,66 +40,82 @@ def top10_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trend_distribution_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quotes and distinct assets per poll day and trend band (repeats once)."""
     return Q.trend_distribution_daily(read_quotes(spark, data_dir))
 
 
 def high_value_counts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per poll day, distinct assets quoted above the high-value cap, and all distinct assets."""
     return Q.high_value_counts_daily(read_quotes(spark, data_dir))
 
 
 def trend_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive quotes of an asset with one trend label, with their first and last poll."""
     return S.trend_streaks(read_quotes(spark, data_dir))
 
 
 def latest_quote_per_asset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each asset's newest quote by poll time, unchanged."""
     return Q.latest_quote_per_asset(read_quotes(spark, data_dir))
 
 
 def daily_ohlc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open, high, low and close price per asset and poll day."""
     return Q.daily_ohlc(read_quotes(spark, data_dir))
 
 
 def asset_first_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last poll of each asset, with its poll and row counts."""
     return Q.asset_first_last_seen(read_quotes(spark, data_dir))
 
 
 def high_value_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quotes where an asset's high-value flag flips from its previous quote."""
     return S.high_value_crossings(read_quotes(spark, data_dir))
 
 
 def stale_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quotes whose feed update time is older than one already seen for the asset in an earlier poll."""
     return S.stale_record_report(read_quotes(spark, data_dir))
 
 
 def quotes_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quotes table with identical repeated rows removed."""
     return Q.quotes_dedupe(read_quotes(spark, data_dir))
 
 
 def late_snapshot_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Polls whose rows finished landing more than an hour after the poll."""
     return Q.late_snapshot_report(read_quotes(spark, data_dir))
 
 
 def quote_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, NULLs and NaNs per column of the quotes table."""
     return Q.quote_null_profile(read_quotes(spark, data_dir))
 
 
 def symbol_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticker symbols (trimmed, case-folded) used by more than one asset."""
     return Q.symbol_collisions(read_quotes(spark, data_dir))
 
 
 def id_attribute_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assets quoted under more than one symbol or name, which the history does not version."""
     return Q.id_attribute_drift(read_quotes(spark, data_dir))
 
 
 def approx_distinct_assets_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct assets per poll day, estimated with HyperLogLog++ (1 % relative error)."""
     return Q.approx_distinct_assets_daily(read_quotes(spark, data_dir))
 
 
 def approx_price_quantiles_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th price percentiles per day and trend band."""
     return Q.approx_price_quantiles_daily(read_quotes(spark, data_dir))
 
 
 def approx_frequent_assets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assets holding at least one percent of all quote rows, with their row counts."""
     return Q.approx_frequent_assets(read_quotes(spark, data_dir))
 
 
