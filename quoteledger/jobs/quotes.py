@@ -164,11 +164,11 @@ FROM quotes WHERE id IS NOT NULL GROUP BY id
 QUOTES_DEDUPE_SQL = "SELECT DISTINCT * FROM quotes"
 
 LATE_SNAPSHOT_REPORT_SQL = """
-SELECT snapshot_id, any_value(snapshot_ts) AS snapshot_ts, count(*) AS rows,
+SELECT snapshot_id, min(snapshot_ts) AS snapshot_ts, count(*) AS rows,
        min(landed_at) AS first_landed, max(landed_at) AS last_landed,
-       CAST(trunc(date_diff('microsecond', any_value(snapshot_ts), max(landed_at)) / 1000000) AS BIGINT) AS delay_seconds
+       CAST(trunc(date_diff('microsecond', min(snapshot_ts), max(landed_at)) / 1000000) AS BIGINT) AS delay_seconds
 FROM quotes GROUP BY snapshot_id
-HAVING date_diff('microsecond', any_value(snapshot_ts), max(landed_at)) > CAST(3600000000 AS BIGINT)
+HAVING date_diff('microsecond', min(snapshot_ts), max(landed_at)) > CAST(3600000000 AS BIGINT)
 """
 
 TOP_BY_MARKET_CAP_SQL = """
