@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quoteledger.functions.enrich import enrich, high_value_flag, nan_to_null, trend_label, whole_seconds
-from quoteledger.schemas import HIGH_VALUE_CAP, QUOTES
+from quoteledger.functions.enrich import enrich, high_value_flag, nan_to_null, trend_label
+from quoteledger.schemas import QUOTES
 
 QUOTE_COLUMNS = tuple(f.name for f in QUOTES.fields)
 

@@ -6,7 +6,7 @@ so an asset quoted in every poll is spread over one task per day.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteledger.functions.enrich import high_value_flag, trend_label, whole_seconds
@@ -15,19 +15,10 @@ from quoteledger.operators.scan import day_chunk, scan
 from quoteledger.schemas import TREND_LABELS
 
 
+# Order of an asset's quotes: poll time, poll id, position, price (NULL first).
 QUOTE_ORDER = ["snapshot_ts", "snapshot_id", "position", "current_price"]
 
 
-def quote_order() -> list[Column]:
-    """Order of an asset's quotes: poll time, poll id, position, price (NULL first)."""
-    return [
-        F.col("snapshot_ts").asc(),
-        F.col("snapshot_id").asc(),
-        F.col("position").asc(),
-        F.col("current_price").asc_nulls_first(),
-    ]
-
-
 def _keyed_quotes(quotes: DataFrame) -> DataFrame:
     """Distinct quotes of non-null ids, chunked by poll day for the per-asset scans."""
     return distinct_quotes(quotes).filter(F.col("id").isNotNull()).withColumn("_chunk", day_chunk("snapshot_ts"))

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteledger.schemas import FEED_FIELDS, FEED_NUMBER_FIELDS, FEED_TEXT_FIELDS, REQUIRED_KEYS
+from quoteledger.schemas import FEED_FIELDS, FEED_TEXT_FIELDS, REQUIRED_KEYS
 
 PAGE_KEY = ("snapshot_id", "page", "fetched_at")
 

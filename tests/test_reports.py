@@ -4,7 +4,6 @@ import bisect
 import collections
 import datetime as dt
 import json
-import math
 import random
 
 from pyspark.sql import functions as F

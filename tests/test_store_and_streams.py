@@ -12,7 +12,7 @@ from quoteledger.operators.scd2 import LengthLimitError
 from quoteledger.plans.daily_run import run_daily
 from quoteledger.plans.publish import publish_history
 from quoteledger.plans.store import HistoryStore, run_dir
-from quoteledger.schemas import FEED_BODIES, HISTORY, HISTORY_COLUMNS, OPEN_END
+from quoteledger.schemas import FEED_BODIES, HISTORY, HISTORY_COLUMNS
 from quoteledger.sources.tables import read_history, read_quotes
 from quoteledger.streaming import history_streams as HS
 
