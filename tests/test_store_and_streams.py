@@ -151,3 +151,20 @@ def test_compaction_keeps_the_history(spark, tiny):
     merged = merge_staged(spark, store, read_staged(spark, tiny), dt.datetime(2025, 4, 2, 0, 5), "test_compact")
     assert sum(_bag(merged).values()) >= sum(before.values())
     assert _bag(store.read()) == _bag(merged)
+
+
+def test_daily_run_rejects_page_whose_insert_is_too_long(spark, tiny):
+    """The page is invented for the test: a new asset with a 21-character symbol."""
+    import json
+
+    root = run_dir(spark, "test_daily_long")
+    store = HistoryStore(spark, f"{root}/history")
+    base = read_history(spark, tiny)
+    store.publish(base, "seed")
+    body = json.dumps([{"id": "brand-new", "symbol": "z" * 21, "name": "Z", "current_price": 1, "market_cap": 1,
+                        "last_updated": "2025-01-01T00:00:00Z", "price_change_percentage_24h": 1}])
+    pages = spark.createDataFrame([_page(body, 1, 1)], FEED_BODIES)
+    out = run_daily(spark, store, pages, dt.datetime(2025, 4, 1, 0, 5), f"{root}/audit")
+    assert _bag(out) == _bag(base)
+    audit = spark.read.parquet(f"{root}/audit").collect()
+    assert [(a.accepted, a.reason, a.extracted) for a in audit] == [(False, "length_limit", 1)]
