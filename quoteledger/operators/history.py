@@ -278,47 +278,146 @@ def batch_change_classification(history: DataFrame, staged: DataFrame) -> DataFr
 def quotes_as_of_history(quotes: DataFrame, history: DataFrame) -> DataFrame:
     """Each distinct quote with every stored version of its asset valid at the poll time.
 
-    A range join, bucketed by calendar day: a version is expanded to the days
-    it covers within the quotes' span, and quotes join it on (id, day) with
-    the interval test as a residual.  Candidate pairs per bucket are bounded
-    by one day's quotes and versions, never by an asset's whole history.
-    A quote with no valid version keeps one row with NULL history columns.
+    An as-of join in two parts.  For a quote, the version of its asset that
+    opened last at or before the poll (in version order) is found by one
+    ordered scan over the asset's version starts and quotes together, chunked
+    by day, so no pairs are formed.  Any other valid version must overlap its
+    successor (a "long" version, which only dirty histories have, such as a
+    second open row); those few join the quotes on (id, day) with the
+    interval test.  A quote with no valid version keeps one row with NULL
+    history columns.
     """
     from quoteledger.operators.quotes import distinct_quotes
 
-    q = (
-        distinct_quotes(quotes)
-        .filter(F.col("id").isNotNull())
-        .select("snapshot_id", "position", "id", "current_price", "snapshot_ts", F.to_date("snapshot_ts").alias("day"))
+    # Identical versions tie in the version order; a row id taken on
+    # checkpointed rows (stable on every read) makes the order total, so the
+    # forward and backward scans agree on who follows whom.
+    v = _keyed(history).filter(F.col("eff_start_date") < F.col("eff_end_date")).checkpoint(eager=True)
+    v = v.withColumns({"_idx": F.monotonically_increasing_id(), "_chunk": day_chunk("eff_start_date")})
+    v = scan(
+        v,
+        "id",
+        [*VERSION_ORDER, "_idx"],
+        first_after={"_succ": F.struct(F.col("eff_start_date").alias("s"))},
+        chunk="_chunk",
+    )
+    v = v.withColumn("_long", F.col("_succ").isNotNull() & (F.col("eff_end_date") > F.col("_succ.s"))).select(
+        "id", "eff_start_date", "eff_end_date", "current_price", "trend", "_idx", "_long"
+    ).checkpoint(eager=True)
+
+    q = distinct_quotes(quotes).filter(F.col("id").isNotNull()).select(
+        "snapshot_id", "position", "id", "current_price", "snapshot_ts"
+    )
+    version = F.struct(
+        F.col("eff_start_date").alias("start"),
+        F.col("eff_end_date").alias("end"),
+        F.col("current_price").alias("price"),
+        F.col("trend").alias("trend"),
+        F.col("_idx").alias("idx"),
+    )
+    none = F.lit(None)
+    v_events = v.select(
+        "id",
+        F.col("eff_start_date").alias("_t"),
+        F.lit(0).alias("_k"),
+        F.col("eff_end_date").alias("_o1"),
+        F.col("current_price").alias("_o2"),
+        F.col("trend").alias("_o3"),
+        F.col("_idx").alias("_o4"),
+        version.alias("_v"),
+        none.cast("bigint").alias("snapshot_id"),
+        none.cast("int").alias("position"),
+        none.cast("double").alias("q_price"),
+    )
+    q_events = q.select(
+        "id",
+        F.col("snapshot_ts").alias("_t"),
+        F.lit(1).alias("_k"),
+        none.cast("timestamp_ntz").alias("_o1"),
+        none.cast("double").alias("_o2"),
+        none.cast("string").alias("_o3"),
+        none.cast("bigint").alias("_o4"),
+        none.cast(v_events.schema["_v"].dataType).alias("_v"),
+        "snapshot_id",
+        "position",
+        F.col("current_price").alias("q_price"),
+    )
+    events = v_events.unionByName(q_events).withColumn("_chunk", day_chunk("_t"))
+    events = scan(
+        events, "id", ["_t", "_k", "_o1", "_o2", "_o3", "_o4"], last_before={"_p": F.col("_v")}, chunk="_chunk"
+    )
+    qp = (
+        events.filter(F.col("_k") == 1)
+        .select(
+            "snapshot_id",
+            "position",
+            "id",
+            F.col("q_price").alias("current_price"),
+            F.col("_t").alias("snapshot_ts"),
+            F.col("_p").alias("_p"),
+            (F.col("_p").isNotNull() & (F.col("_p.end") > F.col("_t"))).alias("_hit"),
+        )
+        .checkpoint(eager=True)
+    )
+    out_cols = ["snapshot_id", "position", "id", "current_price", "eff_start_date", "stored_price", "stored_trend"]
+    primary = qp.filter(F.col("_hit")).select(
+        "snapshot_id",
+        "position",
+        "id",
+        "current_price",
+        F.col("_p.start").alias("eff_start_date"),
+        F.col("_p.price").alias("stored_price"),
+        F.col("_p.trend").alias("stored_trend"),
     )
-    lo = q.agg(F.min("day")).scalar()
-    hi = q.agg(F.max("day")).scalar()
+    lo = q.agg(F.min(F.to_date("snapshot_ts"))).scalar()
+    hi = q.agg(F.max(F.to_date("snapshot_ts"))).scalar()
     first = F.greatest(F.to_date("eff_start_date"), lo)
     last = F.least(F.to_date(F.col("eff_end_date") - F.expr("INTERVAL '0.000001' SECOND")), hi)
-    h = (
-        _keyed(history)
-        .filter(F.col("eff_start_date") < F.col("eff_end_date"))
+    long_days = (
+        v.filter(F.col("_long"))
         .select(
-            F.col("id").alias("hid"),
-            "eff_start_date",
-            "eff_end_date",
-            F.col("current_price").alias("stored_price"),
-            F.col("trend").alias("stored_trend"),
+            F.col("id").alias("lid"),
+            F.col("eff_start_date").alias("ls"),
+            F.col("eff_end_date").alias("le"),
+            F.col("current_price").alias("lp"),
+            F.col("trend").alias("lt"),
+            F.col("_idx").alias("lidx"),
             first.alias("_first"),
             last.alias("_last"),
         )
         .filter(F.col("_first") <= F.col("_last"))
-        .withColumn("hday", F.explode(F.sequence("_first", "_last")))
+        .withColumn("lday", F.explode(F.sequence("_first", "_last")))
     )
     cond = (
-        (F.col("id") == F.col("hid"))
-        & (F.col("day") == F.col("hday"))
-        & (F.col("eff_start_date") <= F.col("snapshot_ts"))
-        & (F.col("snapshot_ts") < F.col("eff_end_date"))
+        (F.col("id") == F.col("lid"))
+        & (F.to_date("snapshot_ts") == F.col("lday"))
+        & (F.col("ls") <= F.col("snapshot_ts"))
+        & (F.col("snapshot_ts") < F.col("le"))
+        & ~F.coalesce(F.col("_p.idx") == F.col("lidx"), F.lit(False))
     )
-    return q.join(h, cond, "left").select(
-        "snapshot_id", "position", "id", "current_price", "eff_start_date", "stored_price", "stored_trend"
+    extra = qp.join(long_days, cond).select(
+        "snapshot_id",
+        "position",
+        "id",
+        "current_price",
+        F.col("ls").alias("eff_start_date"),
+        F.col("lp").alias("stored_price"),
+        F.col("lt").alias("stored_trend"),
+    )
+    unmatched = (
+        qp.filter(~F.col("_hit"))
+        .join(long_days, cond, "left_anti")
+        .select(
+            "snapshot_id",
+            "position",
+            "id",
+            "current_price",
+            F.lit(None).cast("timestamp_ntz").alias("eff_start_date"),
+            F.lit(None).cast("double").alias("stored_price"),
+            F.lit(None).cast("string").alias("stored_trend"),
+        )
     )
+    return primary.unionByName(extra).unionByName(unmatched).select(*out_cols)
 
 
 def stale_open_versions(history: DataFrame, quotes: DataFrame, max_silence_hours: int = 24) -> DataFrame:
