@@ -69,3 +69,30 @@ def test_job_matches_expected_sql(spark, tiny, duck, name):
     want = compare.rows_of_duckdb(duck, sql, df.columns)
     only_spark, only_sql = compare.diff(got, want)
     assert not only_spark and not only_sql, (list(only_spark)[:3], list(only_sql)[:3])
+
+
+# On the tables with nulls, repeated rows and repeated keys, every query whose
+# result is fully determined there (no ties left open by its definition).
+TIE_FREE = sorted(
+    set(CASES) - {"latest_quote_per_asset", "daily_close_quotes", "trend_streaks", "high_value_crossings"}
+)
+
+
+@pytest.fixture(scope="module")
+def odd_dir(data_root):
+    return f"{data_root}/odd"
+
+
+@pytest.fixture(scope="module")
+def duck_odd(odd_dir):
+    return compare.duckdb_with_tables(odd_dir)
+
+
+@pytest.mark.parametrize("name", TIE_FREE)
+def test_job_matches_expected_sql_on_odd_rows(spark, odd_dir, duck_odd, name):
+    job, sql = CASES[name]
+    df = job(spark, odd_dir)
+    got = compare.rows_of_spark(df)
+    want = compare.rows_of_duckdb(duck_odd, sql, df.columns)
+    only_spark, only_sql = compare.diff(got, want)
+    assert not only_spark and not only_sql, (list(only_spark)[:3], list(only_sql)[:3])
