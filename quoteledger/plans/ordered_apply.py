@@ -30,6 +30,8 @@ def _resolve_rejections(history: DataFrame, batches: DataFrame, merge_col: str,
     """Batch keys rejected by the front-to-back rule, computed on the rows that can break a limit."""
     checked = conform(batches.select(*order_cols, *[c for c in STAGED_COLUMNS if c not in order_cols]))
     too_long = checked.filter(~F.col("length_ok"))
+    if too_long.isEmpty():
+        return []
     always = [r.asDict() for r in too_long.filter(F.col("id").isNull()).select(*order_cols).distinct().collect()]
     owners = too_long.filter(F.col("id").isNotNull()).select(F.col("id").alias("_zid")).distinct()
     pending = batches.join(owners, F.col("id") == F.col("_zid"), "left_semi")
