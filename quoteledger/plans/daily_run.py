@@ -75,4 +75,5 @@ def run_daily(
         _audit(spark, audit_dir, key, extracted, False, "length_limit")
         return history
     _audit(spark, audit_dir, key, extracted, True, None)
+    store.compact_every()
     return result

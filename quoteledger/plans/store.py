@@ -238,6 +238,15 @@ class HistoryStore:
             raise ValueError("a published version is never removed")
         fs.delete_self()
 
+    def compact_every(self, every: int = 64) -> int | None:
+        """Compact when ``every`` versions were published since the last base; returns the new base."""
+        latest = self.latest_version()
+        if latest is None or not self.split_current:
+            return None
+        if latest - max(self.bases(), default=0) >= every:
+            return self.compact(latest)
+        return None
+
     def publish(self, df: DataFrame, note: str = "") -> int:
         """Write ``df`` as the next version and publish it."""
         version = self.write(df)

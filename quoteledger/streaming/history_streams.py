@@ -6,6 +6,9 @@ published as one new version whose note is the micro-batch's epoch.  A
 retried epoch finds its note already published and is skipped, so a restart
 from the checkpoint neither skips nor repeats input.
 
+Every 64 published versions the closed parts are compacted into one base,
+so reading the history does not slow down as epochs accumulate.
+
 A quotes snapshot is one batch whose merge time is its arrival (its
 greatest ``landed_at``).  The landing writes a snapshot's rows together, so
 a micro-batch holds whole snapshots.
@@ -45,6 +48,7 @@ def merge_quotes_micro_batch(spark: SparkSession, store: HistoryStore, batch: Da
     store.ensure()
     history = replay(staged, "arrival", ["arrival", "snapshot_id"], seed=store.read_open())
     publish_history(spark, history, "quotes_stream", store=store, note=f"epoch={epoch}")
+    store.compact_every()
 
 
 def start_quotes_history(
@@ -83,6 +87,7 @@ def merge_pages_micro_batch(
     publish_history(
         spark, history.withColumn("length_ok", F.lit(True)), "feed_stream", store=store, note=f"epoch={epoch}"
     )
+    store.compact_every()
 
 
 def start_feed_history(

@@ -168,3 +168,16 @@ def test_daily_run_rejects_page_whose_insert_is_too_long(spark, tiny):
     assert _bag(out) == _bag(base)
     audit = spark.read.parquet(f"{root}/audit").collect()
     assert [(a.accepted, a.reason, a.extracted) for a in audit] == [(False, "length_limit", 1)]
+
+
+def test_compact_every_folds_after_enough_versions(spark, tiny):
+    root = run_dir(spark, "test_compact_every")
+    store = HistoryStore(spark, f"{root}/history")
+    base = read_history(spark, tiny)
+    for _ in range(3):
+        store.publish(base.filter(F.col("is_current")), "open only")
+    store.publish(base, "all")
+    assert store.compact_every(every=10) is None
+    assert store.compact_every(every=4) == 4
+    assert store.bases() == [4]
+    assert _bag(store.read()) == _bag(base.filter(F.col("is_current")).unionByName(base.filter(~F.col("is_current"))))
