@@ -99,6 +99,10 @@ class HistoryStore:
     writes open rows and new closed rows, not the whole history.
 
     Other tables (``split_current=False``) are stored whole per version.
+
+    One writer at a time: the next version number comes from listing the
+    folder.  A writer that dies mid-write leaves an unpublished folder that
+    readers ignore and the next write skips past.
     """
 
     def __init__(self, spark: SparkSession, root: str, split_current: bool = True):
