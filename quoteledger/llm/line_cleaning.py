@@ -2,28 +2,42 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteledger.llm.common import let, space_words
 
-SYMBOLS = "#*$%&|<>"
+SYMBOLS = r"[#*$%&|<>]"
 #: A line of prose ends with one of these, closing quotes and brackets included.
 ENDINGS = r"[.!?:;,…。！？»”’\"')\]]\s*$"
 #: Separators of menus and breadcrumb trails.
 SEPARATORS = r"\s[|»›·•>/]\s"
-#: Notices that sites put on every page.
-NOTICES = (
-    r"(?i)\b(accept (all )?cookies|we use cookies|cookie policy|privacy policy|terms of (use|service)|all rights reserved"
-    r"|enable javascript|sign up for our newsletter|skip to (main )?content|lorem ipsum)\b"
-)
+#: Notices that sites put on every page, in lower case.
+NOTICES = [
+    "accept all cookies",
+    "accept cookies",
+    "we use cookies",
+    "cookie policy",
+    "privacy policy",
+    "terms of service",
+    "terms of use",
+    "all rights reserved",
+    "enable javascript",
+    "sign up for our newsletter",
+    "skip to content",
+    "skip to main content",
+    "lorem ipsum",
+]
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MAX_LOST = 0.5  # share of characters that line rules may remove
 
 
 def symbol_count(text: Column) -> Column:
-    return F.length(text) - F.length(F.translate(text, SYMBOLS, ""))
+    return F.length(text) - F.length(F.regexp_replace(text, SYMBOLS, ""))
 
 
 def line_fails(line: Column) -> Column:
@@ -31,15 +45,15 @@ def line_fails(line: Column) -> Column:
     menu = F.size(F.split(line, SEPARATORS)) > 4
     symbols = symbol_count(line) * 10 > F.length(line)
     unclosed = (F.length(line) > 200) & ~line.rlike(ENDINGS)
-    return menu | symbols | unclosed | line.rlike(NOTICES)
+    notice = let(F.lower(line), lambda low: reduce(or_, [low.contains(n) for n in NOTICES]))
+    return menu | symbols | unclosed | notice
 
 
 def repeated_words(words: Column) -> Column:
     """Words that stand in a three-word window found twice or more among ``words``, the first one included."""
 
-    def starts(w: Column) -> Column:
-        hashes = lambda h: F.transform(F.slice(h, 1, F.greatest(F.size(h) - 2, F.lit(0))), lambda x, i: F.struct(F.xxhash64(x, F.get(h, i + 1), F.get(h, i + 2)).alias("window"), i.alias("at")))
-        return let(F.transform(w, lambda x: F.xxhash64(x)), hashes)
+    def windows(w: Column) -> Column:
+        return F.transform(F.slice(w, 1, F.greatest(F.size(w) - 2, F.lit(0))), lambda x, i: F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2)))
 
     def twice(s: Column) -> Column:
         same = lambda x, other: F.coalesce(x["window"] == other["window"], F.lit(False))
@@ -49,7 +63,12 @@ def repeated_words(words: Column) -> Column:
         steps = F.transform(at, lambda x, i: F.when(i == 0, F.lit(3)).otherwise(F.least(F.lit(3), x - F.get(at, i - 1))))
         return F.aggregate(steps, F.lit(0).cast("long"), lambda total, n: total + n)
 
-    return let(F.sort_array(let(F.sort_array(starts(words)), twice)), covered)
+    def count(hashes: Column) -> Column:
+        numbered = F.transform(hashes, lambda h, i: F.struct(h.alias("window"), i.alias("at")))
+        counted = let(let(F.sort_array(numbered), twice), lambda at: let(F.sort_array(at), covered))
+        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0).cast("long")).otherwise(counted)
+
+    return let(windows(words), count)
 
 
 def line_quality(docs: DataFrame) -> DataFrame:
@@ -62,18 +81,18 @@ def line_quality(docs: DataFrame) -> DataFrame:
     and fails.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
+    word_counts = lambda w: F.struct(F.size(w).cast("long").alias("n"), F.length(F.array_join(w, "")).cast("long").alias("chars"), repeated_words(w).alias("repeated"))
+    filled = lambda lines: F.filter(lines, lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
+    line_counts = lambda lines: F.struct(
+        let(filled(lines), lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("again"), F.array_join(F.filter(lines, lambda x: ~line_fails(x)), "\n").alias("clean")
+    )
     counted = docs.select(
-        "doc_id",
-        text.alias("text"),
-        let(space_words(F.col("text")), lambda w: F.struct(F.size(w).cast("long").alias("n"), repeated_words(w).alias("repeated"))).alias("words"),
-        F.length(F.translate(text, " \t\n\x0b\f\r", "")).cast("long").alias("word_chars"),
-        symbol_count(text).cast("long").alias("n_symbols"),
-        let(F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")), lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-        F.array_join(F.filter(F.split(text, "\n"), lambda x: ~line_fails(x)), "\n").alias("clean_text"),
+        "doc_id", F.length(text).alias("length"), symbol_count(text).cast("long").alias("n_symbols"), let(space_words(F.col("text")), word_counts).alias("words"), let(F.split(text, "\n"), line_counts).alias("lines")
     )
     n, repeated = F.col("words")["n"], F.col("words")["repeated"]
     failed = (n < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * n)
+    kept = ~failed & (F.length("lines.clean") >= (1 - MAX_LOST) * F.col("length"))
     return counted.select(
-        "doc_id", n.alias("n_words"), "word_chars", "n_symbols", "n_dup_lines", repeated.alias("n_repeat_words"), failed.alias("base_failed"),
-        (~failed & (F.length("clean_text") >= (1 - MAX_LOST) * F.length("text"))).alias("kept"), "clean_text",
+        "doc_id", n.alias("n_words"), F.col("words.chars").alias("word_chars"), "n_symbols", F.col("lines.again").alias("n_dup_lines"), repeated.alias("n_repeat_words"),
+        failed.alias("base_failed"), kept.alias("kept"), F.col("lines.clean").alias("clean_text"),
     )
