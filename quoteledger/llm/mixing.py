@@ -66,7 +66,8 @@ def mix_plan(docs: DataFrame, weights: DataFrame, share: float, repeats: float)
         level = stored(passed.groupBy("key").agg(F.min_by(F.struct((F.col("rest") - F.col("filled") + F.col("size")).alias("rest"), F.col("bucket").alias("prefix"), "size"), "bucket").alias("at")).select("key", "at.*"), "mix-level")
     nearer = F.when(2 * F.col("rest") >= F.col("size"), 1).otherwise(0)
     cuts = level.select("key", (F.col("prefix") + nearer).alias("cut"))
-    return plan.join(cuts, "key", "left").select("key", "source_size", "target", "copies", F.coalesce("cut", F.lit(0).cast("long")).alias("cut"))
+    whole = plan.join(cuts, "key", "left").select("key", "source_size", "target", "copies", F.coalesce("cut", F.lit(0).cast("long")).alias("cut"))
+    return stored(whole, "mix-plan")  # its size is then known, so Spark need not shuffle documents to join it
 
 
 def times_taken(doc_id: Column, copies: Column, cut: Column) -> Column:
