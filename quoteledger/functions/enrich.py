@@ -34,18 +34,25 @@ def nan_to_null(c) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+def _extended(c: Column) -> Column:
+    """ISO-8601 basic form (``20250102T030405Z``) in extended form; other text unchanged."""
+    basic = F.regexp_replace(c, r"^(\d{4})(\d{2})(\d{2})T(\d{2})(\d{2})(\d{2})?", "$1-$2-$3T$4:$5:$6")
+    dated = F.regexp_replace(F.regexp_replace(basic, r":(?=$|[Z+-])", ""), r"^(\d{4})(\d{2})(\d{2})$", "$1-$2-$3")
+    return F.when(c.rlike(r"^\d{8}(T|$)"), dated).otherwise(c)
+
+
 def parse_feed_time(c) -> Column:
     """ISO-8601 text as a wall-clock timestamp: any offset is dropped unconverted.
 
     ``2026-05-15T01:02:03.999+02:00`` reads as ``2026-05-15 01:02:03.999``.
     Unparseable text raises under ANSI mode.
     """
-    return _col(c).cast("timestamp_ntz")
+    return _extended(_col(c)).cast("timestamp_ntz")
 
 
 def try_parse_feed_time(c) -> Column:
     """As :func:`parse_feed_time`, but NULL for text that is not a timestamp."""
-    return _col(c).try_cast("timestamp_ntz")
+    return _extended(_col(c)).try_cast("timestamp_ntz")
 
 
 def normalize_timestamp(c) -> Column:

@@ -39,7 +39,7 @@ def page_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     folder = f"{run_dir(spark, 'page_validation')}/checks"
     checks.write.partitionBy("accepted").parquet(folder)
-    return spark.read.parquet(folder).select(*L.PAGE_KEY, "accepted", "reason", "records")
+    return spark.read.schema(checks.schema).parquet(folder).select(*L.PAGE_KEY, "accepted", "reason", "records")
 
 
 def record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

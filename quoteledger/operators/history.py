@@ -96,7 +96,7 @@ def daily_history_panel(history: DataFrame, first_day: _dt.date, last_day: _dt.d
     Each version is expanded to just the days it covers (no join), so the
     output grows with coverage, not with versions x days.
     """
-    start_day = F.to_date("eff_start_date")
+    start_day = F.to_date(F.col("eff_start_date") + F.expr("INTERVAL '0.999999' SECOND"))  # after 23:59:59: the next day
     end_day = F.to_date(F.col("eff_end_date") - F.expr("INTERVAL '23:59:59.000001' HOUR TO SECOND"))
     lo = F.greatest(start_day, F.lit(first_day))
     hi = F.least(end_day, F.lit(last_day))
@@ -134,7 +134,9 @@ def history_compaction(history: DataFrame) -> DataFrame:
     )
     pos = F.struct(*VERSION_ORDER)
     h = h.withColumn("_start", F.when(F.col("_prev").isNull() | ~same, pos))
-    h = scan(h, "id", VERSION_ORDER, last_before={"_open": F.col("_start")}, chunk="_chunk")
+    # Of versions that tie on the whole order the one that starts a run goes first, however the rows arrive.
+    h = h.withColumn("_inside", F.col("_start").isNull())
+    h = scan(h, "id", [*VERSION_ORDER, "_inside"], last_before={"_open": F.col("_start")}, chunk="_chunk")
     h = h.withColumn("_run", F.coalesce("_start", "_open"))
     first_cols = [c for c in HISTORY_COLUMNS if c not in ("eff_end_date", "is_current")]
     g = h.groupBy("id", "_run").agg(

@@ -57,15 +57,19 @@ def high_value_crossings(quotes: DataFrame) -> DataFrame:
 
 
 def stale_record_report(quotes: DataFrame) -> DataFrame:
-    """Quotes whose feed time is older than one seen for the asset in an earlier poll."""
+    """Quotes whose feed time is older than one seen for the asset in an earlier poll.
+
+    A poll whose rows carry several times counts at the earliest, as one poll.
+    """
     q = _keyed_quotes(quotes).filter(F.col("last_updated").isNotNull()).withColumn(
         "last_updated", whole_seconds("last_updated")
     )
-    per_snap = q.groupBy("id", "_chunk", "snapshot_ts", "snapshot_id").agg(F.max("last_updated").alias("_m"))
+    per_snap = q.groupBy("id", "snapshot_id").agg(F.min("snapshot_ts").alias("snapshot_ts"), F.max("last_updated").alias("_m"))
+    per_snap = per_snap.withColumn("_chunk", day_chunk("snapshot_ts"))
     prev = scan(
         per_snap, "id", ["snapshot_ts", "snapshot_id"], max_before={"previous_max": F.col("_m")}, chunk="_chunk"
-    ).select(F.col("id").alias("_id"), F.col("snapshot_id").alias("_sid"), "previous_max")
-    j = q.join(prev, (F.col("id") == F.col("_id")) & (F.col("snapshot_id") == F.col("_sid")))
+    )
+    j = q.join(prev.select("id", "snapshot_id", "previous_max"), ["id", "snapshot_id"])
     return j.filter(F.col("last_updated") < F.col("previous_max")).select(
         "snapshot_id",
         "position",
@@ -94,7 +98,7 @@ def top10_turnover(quotes: DataFrame, n: int = 10) -> DataFrame:
     day_last = snaps.groupBy("_day").agg(F.max_by("ids", F.struct("snapshot_ts", "snapshot_id")).alias("_last"))
     wdays = Window.orderBy("_day")
     carry = day_last.select(F.col("_day").alias("_d"), F.lag("_last").over(wdays).alias("_carry"))
-    j = snaps.join(F.broadcast(carry), F.col("_day") == F.col("_d"), "left")
+    j = snaps.join(carry, F.col("_day") == F.col("_d"), "left")
     prev = F.when(F.col("_n") == 1, F.col("_carry")).otherwise(F.col("_prev_ids"))
     j = j.withColumn("_p", prev).filter(F.col("_p").isNotNull())
     return j.select(

@@ -60,6 +60,9 @@ class _FS:
     def exists(self, p=None) -> bool:
         return bool(self._fs.exists(p or self._path))
 
+    def is_folder(self) -> bool:
+        return self.exists() and bool(self._fs.getFileStatus(self._path).isDirectory())
+
     def list_dirs(self) -> list[str]:
         if not self.exists():
             return []
@@ -88,6 +91,11 @@ class _FS:
         self._fs.delete(self._path, True)
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in any store that Spark reads."""
+    return _FS(spark, path).is_folder()
+
+
 class HistoryStore:
     """A table kept as published version folders ``v=000001``, ``v=000002``...
 
@@ -105,10 +113,11 @@ class HistoryStore:
     readers ignore and the next write skips past.
     """
 
-    def __init__(self, spark: SparkSession, root: str, split_current: bool = True):
+    def __init__(self, spark: SparkSession, root: str, split_current: bool = True, schema: T.StructType | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.split_current = split_current
+        self.schema = schema  # of a table that is no history
 
     def _fs(self, path: str | None = None) -> _FS:
         return _FS(self.spark, path or self.root)
@@ -148,9 +157,10 @@ class HistoryStore:
         """The whole table at the given or newest published version (empty if none)."""
         version = self.latest_version() if version is None else version
         if version is None:
-            return self.spark.createDataFrame([], HISTORY)
+            return self.spark.createDataFrame([], self.schema or HISTORY)
         if not self.split_current:
-            return self.spark.read.parquet(f"{self.path(version)}/data")
+            reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
+            return reader.parquet(f"{self.path(version)}/data")
         base = max((b for b in self.bases() if b <= version), default=None)
         closed = [self._base(base)] if base is not None else []
         closed += [self._part(v, False) for v in self.versions() if v <= version and (base is None or v > base)]
@@ -165,7 +175,7 @@ class HistoryStore:
         return sorted(
             int(n[5:])
             for n in fs.list_dirs()
-            if n.startswith("base=") and fs.exists(fs.child(f"{n}/{PUBLISHED}"))
+            if n.startswith("base=") and fs.exists(fs.child(f"{n}/{PUBLISHED}")) and fs.exists(fs.child(f"v={n[5:]}/{PUBLISHED}"))
         )
 
     def compact(self, version: int | None = None) -> int:
@@ -216,12 +226,21 @@ class HistoryStore:
             df.write.mode("errorifexists").parquet(target)
         return version
 
-    def written(self, version: int) -> DataFrame:
-        """The rows a (possibly unpublished) version wrote, as written."""
-        df = self.spark.read.parquet(f"{self.path(version)}/data")
-        if self.split_current:
-            df = df.withColumn("is_current", F.col("is_current").cast("boolean"))
-        return df
+    def written(self, version: int, schema: T.StructType) -> DataFrame:
+        """The rows a (possibly unpublished) version wrote; ``schema`` also serves a version without rows."""
+        return self.spark.read.schema(schema).parquet(f"{self.path(version)}/data")
+
+    def restate(self, df: DataFrame, note: str = "") -> int:
+        """Publish ``df`` as the whole history from the next version on, closed rows included.
+
+        Earlier versions stay readable as they were.
+        """
+        version = self.write(df.filter("is_current"))
+        target = self._base(version)
+        df.filter(~F.coalesce("is_current", F.lit(False))).drop("is_current").write.mode("errorifexists").parquet(target)
+        self._fs(target).touch(self._fs(target).child(PUBLISHED), f"restated at v={version}")
+        self.mark_published(version, note)
+        return version
 
     def mark_published(self, version: int, note: str = "") -> None:
         """Publish a written version; ``note`` records what the version applied."""

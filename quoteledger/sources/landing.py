@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quoteledger.functions.enrich import try_parse_feed_time
 from quoteledger.schemas import FEED_FIELDS, FEED_TEXT_FIELDS, REQUIRED_KEYS
 
 PAGE_KEY = ("snapshot_id", "page", "fetched_at")
@@ -22,6 +23,9 @@ PAGE_KEY = ("snapshot_id", "page", "fetched_at")
 # Variant type names that are JSON numbers.
 _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
+_END = "end_of_landed_page"
+# ISO-8601 dates and times, extended (2025-01-02T03:04:05.6+01:00) or basic (20250102T030405Z).
+_ISO_TIME = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}([.,]\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?)?$|^\d{8}(T\d{4}(\d{2}([.,]\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?)?$"
 # Rejection reasons, in the order the checks run.
 REASONS = ("http_status", "not_array", "empty", "missing_required_keys", "missing_column", "bad_type", "bad_timestamp")
 # Keys of which at least one element must carry each.
@@ -45,7 +49,12 @@ def decode(pages: DataFrame) -> DataFrame:
     Every element is converted to a map once; all checks and field reads use
     the maps.
     """
-    d = pages.withColumn("elements", F.from_json("body", "array<variant>"))
+    # A key that is repeated in a record keeps its last value instead of failing the page.
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # The body must be one whole value: with text after the array the wrapper's own last key is not reached.
+    wrapped = F.concat(F.lit('{"page":'), F.col("body"), F.lit(f',"{_END}":1}}'))
+    whole = F.from_json(wrapped, f"page array<variant>, `{_END}` int", {"allowSingleQuotes": "false"})
+    d = pages.withColumn("_whole", whole).withColumn("elements", F.when(F.col(f"_whole.{_END}") == 1, F.col("_whole.page"))).drop("_whole")
     return d.withColumn("objects", F.transform("elements", as_object))
 
 
@@ -103,7 +112,7 @@ def missing_keys(m: Column) -> Column:
 
 def _timestamp_ok(m: Column) -> Column:
     t = text_field(m, "last_updated")
-    return t.isNull() | t.try_cast("timestamp_ntz").isNotNull()
+    return t.isNull() | (t.rlike(_ISO_TIME) & try_parse_feed_time(t).isNotNull())
 
 
 def rejection_reason(status: Column, objects: Column) -> Column:
@@ -183,8 +192,9 @@ def _non_finite(v: Column) -> Column:
 
 
 def value_json(v: Column) -> Column:
-    """JSON text of a value; top-level NaN and infinities as bare tokens, as the feed sends them."""
-    return F.coalesce(_non_finite(v), F.to_json(v))
+    """JSON text of a value; NaN and infinities as bare tokens at any depth, as the feed sends them."""
+    nested = F.regexp_replace(F.to_json(v), r'(?<=[:,\[])"(NaN|-?Infinity)"(?=[,\]}])', "$1")
+    return F.coalesce(_non_finite(v), nested)
 
 
 def _key_json(k: Column) -> Column:

@@ -10,8 +10,10 @@ Every 64 published versions the closed parts are compacted into one base,
 so reading the history does not slow down as epochs accumulate.
 
 A quotes snapshot is one batch whose merge time is its arrival (its
-greatest ``landed_at``).  The landing writes a snapshot's rows together, so
-a micro-batch holds whole snapshots.
+greatest ``landed_at``).  Nothing tells when a snapshot is complete, so all rows
+are kept: when more rows of a merged snapshot land, or a snapshot that arrived
+before one already merged, the versions of the assets concerned are worked out
+anew and the history is restated.
 """
 
 from __future__ import annotations
@@ -23,9 +25,12 @@ from quoteledger.functions.enrich import enrich
 from quoteledger.operators.quotes import distinct_quotes
 from quoteledger.operators.replay import replay
 from quoteledger.plans.ordered_apply import apply_rejecting
-from quoteledger.plans.publish import publish_history
+from quoteledger.plans.publish import publish_history, require_lengths
 from quoteledger.plans.store import HistoryStore
+from quoteledger.schemas import HISTORY_COLUMNS
 from quoteledger.sources import landing as L
+from quoteledger.streaming.quote_streams import seen_by_poll, whole_snapshots
+from quoteledger.streaming.seen import SeenRows
 
 
 def _already_applied(store: HistoryStore, epoch: int) -> bool:
@@ -41,22 +46,45 @@ def quote_snapshot_batches(quotes: DataFrame) -> DataFrame:
     return enrich(q, F.col("arrival"), keep=("snapshot_id", "arrival"))
 
 
-def merge_quotes_micro_batch(spark: SparkSession, store: HistoryStore, batch: DataFrame, epoch: int) -> None:
+def _corrected(seen: SeenRows, touched: DataFrame, history: DataFrame, epoch: int) -> DataFrame:
+    """The whole history with the assets of ``touched`` rows replayed from all rows seen."""
+    rows = seen.rows(epoch)
+    ids = touched.select(F.col("id").alias("_id")).distinct()
+    arrivals = rows.groupBy("snapshot_id").agg(F.max("landed_at").alias("arrival"))
+    own = rows.join(ids, F.col("id").eqNullSafe(F.col("_id")), "left_semi").join(arrivals, "snapshot_id")
+    again = replay(enrich(own, F.col("arrival"), keep=("snapshot_id", "arrival")), "arrival", ["arrival", "snapshot_id"])
+    others = history.join(ids, F.col("id").eqNullSafe(F.col("_id")), "left_anti").withColumn("length_ok", F.lit(True))
+    return again.select(*HISTORY_COLUMNS, "length_ok").unionByName(others.select(*HISTORY_COLUMNS, "length_ok"))
+
+
+def merge_quotes_micro_batch(spark: SparkSession, store: HistoryStore, seen: SeenRows, batch: DataFrame, epoch: int) -> None:
     if _already_applied(store, epoch):
         return
-    staged = quote_snapshot_batches(batch)
+    fresh, parts = seen.add(batch, epoch)
+    touched = whole_snapshots(seen, fresh, parts, epoch).checkpoint(eager=True)
+    last = F.max(F.struct("landed_at", "snapshot_id"))
+    merged = seen.rows(epoch - 1).agg(last.alias("last")).first()["last"]
+    first = touched.agg(F.min(F.struct("arrival", "snapshot_id")).alias("first")).first()["first"]
+    known = touched.join(seen.rows(epoch - 1, parts).select("snapshot_id").distinct(), "snapshot_id", "left_semi")
     store.ensure()
-    history = replay(staged, "arrival", ["arrival", "snapshot_id"], seed=store.read_open())
-    publish_history(spark, history, "quotes_stream", store=store, note=f"epoch={epoch}")
+    note = f"epoch={epoch}"
+    if merged and first and (tuple(first) < tuple(merged) or not known.isEmpty()):
+        corrected = _corrected(seen, touched, store.read(), epoch).checkpoint(eager=True)
+        require_lengths(corrected)
+        store.restate(corrected.select(*HISTORY_COLUMNS), note)
+    else:
+        staged = enrich(touched, F.col("arrival"), keep=("snapshot_id", "arrival"))
+        publish_history(spark, replay(staged, "arrival", ["arrival", "snapshot_id"], seed=store.read_open()), "quotes_stream", store=store, note=note)
     store.compact_every()
 
 
 def start_quotes_history(
-    spark: SparkSession, quotes_stream: DataFrame, store: HistoryStore, checkpoint: str, available_now: bool = True
+    spark: SparkSession, quotes_stream: DataFrame, store: HistoryStore, seen_dir: str, checkpoint: str, available_now: bool = True
 ):
-    """Start the stream that merges every arriving snapshot into ``store``."""
+    """Start the stream that merges every arriving snapshot into ``store``; rows are kept in ``seen_dir``."""
+    seen = seen_by_poll(spark, seen_dir)
     writer = quotes_stream.writeStream.foreachBatch(
-        lambda df, epoch: merge_quotes_micro_batch(spark, store, df, epoch)
+        lambda df, epoch: merge_quotes_micro_batch(spark, store, seen, df, epoch)
     ).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -4,24 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quoteledger.schemas import FEED_BODIES, QUOTES
+from quoteledger.plans.store import folder_exists
 
 
-def stream_table(spark: SparkSession, folder: str, schema, file_glob: str | None = None, max_files: int | None = None) -> DataFrame:
-    """A file-stream over ``folder`` (parquet), optionally only files matching ``file_glob``."""
+def stream_table(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
+    """A file stream over a table (parquet): a folder of part files, or a lone file.
+
+    Spark streams folders only, so a lone file is read through the folder that holds it.
+    """
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
-
-
-def stream_quotes(spark: SparkSession, folder: str, file_glob: str | None = None, max_files: int | None = None) -> DataFrame:
-    return stream_table(spark, folder, QUOTES, file_glob, max_files)
-
-
-def stream_feed_bodies(
-    spark: SparkSession, folder: str, file_glob: str | None = None, max_files: int | None = None
-) -> DataFrame:
-    return stream_table(spark, folder, FEED_BODIES, file_glob, max_files)
+    if folder_exists(spark, path):
+        return reader.parquet(path)
+    folder, _, name = path.rstrip("/").rpartition("/")
+    return reader.option("pathGlobFilter", name).parquet(folder)

@@ -1,98 +1,72 @@
-"""Enrichment rules: trend bands, NaN handling, high-value flag, timestamp text."""
+"""Enrichment and typing rules, each on records made up for its case."""
 
 import datetime as dt
-import json
-import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from quoteledger.functions.conform import conform
-from quoteledger.functions.enrich import enrich
+from quoteledger.functions.enrich import enrich, high_value_flag, normalize_timestamp, trend_label
 from quoteledger.schemas import STAGED_COLUMNS
 
-RAW = "id string, symbol string, name string, current_price double, market_cap double, last_updated string, price_change_percentage_24h double"
-CLOCK = dt.datetime(2026, 5, 15, 3, 0, 0)
+NAN = float("nan")
 
 
-def _market(**over):
-    row = dict(
-        id="bitcoin",
-        symbol="btc",
-        name="Bitcoin",
-        current_price=100000.0,
-        market_cap=150000000000.0,
-        last_updated="2026-05-15T01:02:03.000Z",
-        price_change_percentage_24h=6.0,
-    )
-    row.update(over)
-    return row
-
-
-def _enrich(spark, rows):
-    df = spark.createDataFrame([tuple(r.values()) for r in rows], RAW)
-    return [r.asDict() for r in enrich(df, CLOCK).collect()]
-
-
-def test_default_record(spark):
-    (out,) = _enrich(spark, [_market()])
-    assert out["symbol"] == "BTC"
-    assert out["last_updated"] == "2026-05-15T01:02:03Z"
-    assert out["is_high_value"] is True
-    assert out["trend"] == "Strong Bullish"
-    assert out["load_timestamp"] == CLOCK
-    json.dumps({k: str(v) for k, v in out.items()})
-
+def column_of(spark, kind, rule, *values):
+    """What ``rule`` makes of each value, in order."""
+    df = spark.createDataFrame(list(enumerate(values)), f"n int, v {kind}")
+    return [r[1] for r in df.select("n", rule("v")).orderBy("n").collect()]
 
-def test_trend_bands(spark):
-    changes = [6.0, 1.0, 0.0, -1.0, -6.0, 5.0, -5.0, float("nan"), None]
-    rows = [_market(id=f"coin-{i}", price_change_percentage_24h=c) for i, c in enumerate(changes)]
-    got = {r["id"]: r["trend"] for r in _enrich(spark, rows)}
-    want = ["Strong Bullish", "Bullish", "Neutral", "Bearish", "Strong Bearish", "Bullish", "Bearish", "Neutral", "Neutral"]
-    assert [got[f"coin-{i}"] for i in range(len(changes))] == want
 
+@pytest.mark.parametrize(
+    ("label", "changes"),
+    [
+        ("Strong Bullish", (5.0000001, 310.0, float("inf"))),
+        ("Bullish", (5.0, 0.01)),
+        ("Neutral", (0.0, -0.0, None, NAN)),
+        ("Bearish", (-0.01, -5.0)),
+        ("Strong Bearish", (-5.0000001, -99.9)),
+    ],
+)
+def test_each_band_takes_its_own_limits(spark, label, changes):
+    assert {*column_of(spark, "double", trend_label, *changes)} == {label}
 
-def test_nan_becomes_null(spark):
-    (out,) = _enrich(spark, [_market(price_change_percentage_24h=float("nan"), current_price=float("nan"))])
-    assert out["price_change_percentage_24h"] is None
-    assert out["current_price"] is None
 
+def test_only_caps_above_a_hundred_billion_are_high(spark):
+    assert column_of(spark, "double", high_value_flag, 99_999_999_999.5, 100_000_000_000.0, 100_000_000_000.5, NAN, None) == [False, False, True, False, False]
 
-def test_high_value_is_strict_and_missing_is_false(spark):
-    caps = [1e11, 1e11 + 1, None, float("nan")]
-    rows = [_market(id=f"c{i}", market_cap=c) for i, c in enumerate(caps)]
-    got = {r["id"]: r["is_high_value"] for r in _enrich(spark, rows)}
-    assert [got[f"c{i}"] for i in range(4)] == [False, True, False, False]
 
+def test_feed_times_lose_fraction_and_offset(spark):
+    times = ["2031-12-31T23:59:59.999999-05:00", "2031-02-03T04:05:06Z", "20310203T040506+0200", None]
+    assert column_of(spark, "string", normalize_timestamp, *times) == ["2031-12-31T23:59:59Z", "2031-02-03T04:05:06Z", "2031-02-03T04:05:06Z", None]
 
-def test_timestamp_offset_dropped_without_conversion(spark):
-    (out,) = _enrich(spark, [_market(last_updated="2026-05-15T01:02:03.999+02:00")])
-    assert out["last_updated"] == "2026-05-15T01:02:03Z"
-    (out,) = _enrich(spark, [_market(last_updated=None)])
-    assert out["last_updated"] is None
 
-
-def test_conform_rounds_half_even_and_cuts_spaces(spark):
-    rows = [
-        ("a", "s", "n", 1.0, 2.5, "2026-05-15T01:02:03.5Z", 0.0, False, "Neutral", "2026-05-15T00:00:00Z"),
-        ("b", "x" * 20 + "   ", "n", 1.0, 3.5, "2026-05-15T01:02:03Z", 0.0, False, "Neutral", "2026-05-15T00:00:00Z"),
-        ("c", "y" * 21, "n", 1.0, None, None, 0.0, False, "Neutral", "2026-05-15T00:00:00Z"),
-    ]
-    schema = "id string, symbol string, name string, current_price double, market_cap double, last_updated string, price_change_percentage_24h double, is_high_value boolean, trend string, load_timestamp string"
-    out = {r["id"]: r for r in conform(spark.createDataFrame(rows, schema).select(*STAGED_COLUMNS)).collect()}
-    assert out["a"]["market_cap"] == 2 and out["b"]["market_cap"] == 4
-    assert out["a"]["last_updated"] == dt.datetime(2026, 5, 15, 1, 2, 3, 500000)
-    assert out["b"]["symbol"] == "x" * 20 and out["b"]["length_ok"] is True
-    assert out["c"]["length_ok"] is False
-    assert out["c"]["market_cap"] is None
-
-
-def test_enrich_keeps_row_count(spark, tiny):
-    from quoteledger.sources.tables import read_quotes
-
-    q = read_quotes(spark, tiny)
-    assert enrich(q, CLOCK).count() == q.count()
-    assert enrich(q, CLOCK).filter(F.col("trend").isNull()).count() == 0
-    assert not any(
-        isinstance(r.current_price, float) and math.isnan(r.current_price)
-        for r in enrich(q, CLOCK).select("current_price").collect()
+def test_a_record_keeps_its_identity_and_gains_the_clock(spark):
+    quotes = spark.createDataFrame(
+        [("tin-coin", "tiñ", " Tin ", NAN, 7.0, None, NAN, 12), (None, None, None, None, None, None, None, 13)],
+        "id string, symbol string, name string, current_price double, market_cap double, last_updated string, price_change_percentage_24h double, snapshot_id long",
+    )
+    clock = dt.datetime(2031, 5, 6, 7, 8, 9)
+    first, second = enrich(quotes, clock, keep=["snapshot_id"]).orderBy("snapshot_id").collect()
+    assert tuple(first) == (12, "tin-coin", "TIÑ", " Tin ", None, 7.0, None, None, False, "Neutral", clock)
+    assert tuple(second) == (13, *[None] * 7, False, "Neutral", clock)
+
+
+def test_typing_for_the_history(spark):
+    """Caps round half to even; spaces beyond a length limit are cut, other characters break it."""
+    text = {"trend": "Neutral", "load_timestamp": "2031-01-01T00:00:00Z", "last_updated": "2031-01-01T10:20:30.25Z"}
+    staged = spark.range(3).select(
+        *[
+            {
+                "id": F.col("id").cast("string"),
+                "market_cap": F.col("id") + 0.5,
+                "symbol": F.element_at(F.array(F.lit("T" * 20 + "  "), F.lit("T" * 21), F.lit("T")), (F.col("id") + 1).cast("int")),
+                "is_high_value": F.lit(False),
+                "name": F.lit("n"),
+            }.get(c, F.lit(text.get(c)) if c in text else F.lit(1.0)).alias(c)
+            for c in STAGED_COLUMNS
+        ]
     )
+    rows = conform(staged).orderBy("id").collect()
+    assert [(r["market_cap"], r["symbol"].strip(), r["length_ok"]) for r in rows] == [(0, "T" * 20, True), (2, rows[1]["symbol"], False), (2, "T", True)]
+    assert rows[0]["last_updated"] == dt.datetime(2031, 1, 1, 10, 20, 30, 250000)

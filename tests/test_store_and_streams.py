@@ -15,6 +15,7 @@ from quoteledger.plans.store import HistoryStore, run_dir
 from quoteledger.schemas import FEED_BODIES, HISTORY, HISTORY_COLUMNS
 from quoteledger.sources.tables import read_history, read_quotes
 from quoteledger.streaming import history_streams as HS
+from quoteledger.streaming.quote_streams import seen_by_poll
 
 import sequential_model as model
 
@@ -45,11 +46,11 @@ def test_quotes_stream_equals_replay_by_arrival(spark, tiny):
 def test_quotes_stream_restart_neither_skips_nor_repeats(spark, tiny):
     root = run_dir(spark, "test_restart")
     store = HistoryStore(spark, f"{root}/history")
-    stream = SJ._quotes_stream(spark, tiny)
-    HS.start_quotes_history(spark, stream, store, f"{root}/ck").awaitTermination()
+    start = lambda: HS.start_quotes_history(spark, SJ._quotes_stream(spark, tiny), store, f"{root}/seen", f"{root}/ck")
+    start().awaitTermination()
     first = _bag(store.read())
-    HS.merge_quotes_micro_batch(spark, store, read_quotes(spark, tiny), 0)
-    HS.start_quotes_history(spark, SJ._quotes_stream(spark, tiny), store, f"{root}/ck").awaitTermination()
+    HS.merge_quotes_micro_batch(spark, store, seen_by_poll(spark, f"{root}/seen"), read_quotes(spark, tiny), 0)
+    start().awaitTermination()
     assert _bag(store.read()) == first
 
 
@@ -129,7 +130,7 @@ def test_merge_writes_only_open_rows_and_new_closed_rows(spark, tiny):
     v1 = store.publish(base, "seed")
     merged = merge_staged(spark, store, read_staged(spark, tiny), dt.datetime(2025, 4, 1, 0, 5), "test_open_rows")
     v2 = store.latest_version()
-    written = store.written(v2)
+    written = store.written(v2, HISTORY)
     closed_before = base.filter(~F.col("is_current")).count()
     assert written.filter(~F.col("is_current")).count() == merged.filter(~F.col("is_current")).count() - closed_before
     assert written.filter(F.col("is_current")).count() == merged.filter(F.col("is_current")).count()
