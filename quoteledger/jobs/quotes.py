@@ -34,6 +34,21 @@ def top_by_market_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.top_by_market_cap(read_quotes(spark, data_dir))
 
 
+def market_listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every snapshot's assets by market cap, in pages of ten."""
+    return Q.market_listing_pages(read_quotes(spark, data_dir))
+
+
+def market_dominance_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total market cap per day and the shares of the leading and the high-value assets."""
+    return Q.market_dominance_daily(read_quotes(spark, data_dir))
+
+
+def trend_signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How prices moved on the day after each trend label."""
+    return Q.trend_signal_backtest(read_quotes(spark, data_dir))
+
+
 def top10_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids entering and leaving the top ten from one snapshot to the next."""
     return S.top10_turnover(read_quotes(spark, data_dir))
@@ -227,7 +242,9 @@ FROM l WHERE prev IS NOT NULL
 TREND_STREAKS_SQL = f"""
 WITH e AS (SELECT *, {TREND_CASE} AS trend FROM (SELECT DISTINCT * FROM quotes) WHERE id IS NOT NULL),
 o AS (SELECT *, CASE WHEN lag(trend) OVER w = trend THEN 0 ELSE 1 END AS brk, row_number() OVER w AS n
-      FROM e WINDOW w AS (PARTITION BY id ORDER BY snapshot_ts, snapshot_id, position, current_price ASC NULLS FIRST)),
+      FROM e WINDOW w AS (PARTITION BY id ORDER BY snapshot_ts, snapshot_id, position, CASE WHEN NOT isnan(current_price) THEN current_price END ASC NULLS FIRST,
+                 landed_at NULLS FIRST, symbol NULLS FIRST, name NULLS FIRST, market_cap NULLS FIRST, market_cap_rank NULLS FIRST,
+                 total_volume NULLS FIRST, circulating_supply NULLS FIRST, last_updated NULLS FIRST, price_change_percentage_24h NULLS FIRST)),
 r AS (SELECT *, sum(brk) OVER (PARTITION BY id ORDER BY n ROWS UNBOUNDED PRECEDING) AS run FROM o)
 SELECT id, any_value(trend) AS trend, min(snapshot_ts) AS streak_start, max(snapshot_ts) AS streak_end,
        count(*) AS quotes
@@ -237,15 +254,16 @@ FROM r GROUP BY id, run
 HIGH_VALUE_CROSSINGS_SQL = """
 WITH e AS (SELECT *, coalesce(market_cap > 100000000000 AND NOT isnan(market_cap), false) AS hv
            FROM (SELECT DISTINCT * FROM quotes) WHERE id IS NOT NULL),
-o AS (SELECT *, lag(hv) OVER (PARTITION BY id ORDER BY snapshot_ts, snapshot_id, position,
-                                           current_price ASC NULLS FIRST) AS p FROM e)
+o AS (SELECT *, lag(hv) OVER (PARTITION BY id ORDER BY snapshot_ts, snapshot_id, position, CASE WHEN NOT isnan(current_price) THEN current_price END ASC NULLS FIRST,
+                 landed_at NULLS FIRST, symbol NULLS FIRST, name NULLS FIRST, market_cap NULLS FIRST, market_cap_rank NULLS FIRST,
+                 total_volume NULLS FIRST, circulating_supply NULLS FIRST, last_updated NULLS FIRST, price_change_percentage_24h NULLS FIRST) AS p FROM e)
 SELECT snapshot_id, snapshot_ts, position, id, hv AS is_high_value FROM o WHERE p <> hv
 """
 
 STALE_RECORD_REPORT_SQL = """
 WITH e AS (SELECT *, CAST(substr(last_updated, 1, 19) AS TIMESTAMP) AS lu
            FROM (SELECT DISTINCT * FROM quotes) WHERE id IS NOT NULL AND last_updated IS NOT NULL),
-s AS (SELECT id, snapshot_ts, snapshot_id, max(lu) AS m FROM e GROUP BY ALL),
+s AS (SELECT id, min(snapshot_ts) AS snapshot_ts, snapshot_id, max(lu) AS m FROM e GROUP BY id, snapshot_id),
 p AS (SELECT id, snapshot_id, max(m) OVER (PARTITION BY id ORDER BY snapshot_ts, snapshot_id
                                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pm FROM s)
 SELECT e.snapshot_id, e.position, e.id, e.lu AS last_updated, p.pm AS previous_max,

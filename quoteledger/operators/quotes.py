@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteledger.functions.enrich import enrich, high_value_flag, nan_to_null, trend_label
-from quoteledger.schemas import QUOTES
+from quoteledger.schemas import FEED_FIELDS, QUOTES
 
 QUOTE_COLUMNS = tuple(f.name for f in QUOTES.fields)
 
@@ -72,6 +72,57 @@ def top_by_market_cap(quotes: DataFrame, n: int = 10, keep_rows: bool = False) -
     return ranked.select("snapshot_id", F.col("rank").cast("int"), "id", "market_cap")
 
 
+def market_listing_pages(quotes: DataFrame, per_page: int = 10, page: int | None = None) -> DataFrame:
+    """Every snapshot listed by market cap and cut into pages, as the feed's endpoint would; one ``page`` or all.
+
+    NULL and NaN caps come last, then ids ascend (NULL last), then positions, then all columns.
+    """
+    order = [nan_to_null("market_cap").desc_nulls_last(), F.col("id").asc_nulls_last(), F.col("position"), *[F.col(c).asc_nulls_last() for c in QUOTE_COLUMNS]]
+    number = F.row_number().over(Window.partitionBy("snapshot_id").orderBy(*order)) - 1
+    listed = distinct_quotes(quotes).withColumn("_n", number)
+    if page is not None:
+        listed = listed.filter((F.col("_n") >= (page - 1) * per_page) & (F.col("_n") < page * per_page))
+    return listed.select(
+        "snapshot_id", (F.floor(F.col("_n") / per_page) + 1).cast("int").alias("page"), (F.col("_n") % per_page + 1).cast("int").alias("place"), *FEED_FIELDS
+    )
+
+
+def _positive_finite(c: str) -> Column:
+    return (F.col(c) > 0) & (F.col(c) < float("inf"))  # NaN is above infinity
+
+
+def trend_signal_backtest(quotes: DataFrame) -> DataFrame:
+    """Price moves to the next day's close after each trend label, over assets with a close on both days."""
+    closes = daily_close_quotes(quotes).filter(_positive_finite("current_price")).select("id", "day", "trend", "current_price")
+    after = closes.select("id", F.date_sub("day", 1).alias("day"), F.col("current_price").alias("next_price"))
+    moved = closes.join(after, ["id", "day"]).withColumn("move", (F.col("next_price") - F.col("current_price")) / F.col("current_price") * 100)
+    return moved.groupBy("trend").agg(
+        F.count("*").alias("asset_days"), F.count_if(F.col("move") > 0).alias("rises"), F.count_if(F.col("move") < 0).alias("falls"), F.avg("move").alias("mean_move")
+    )
+
+
+def market_dominance_daily(quotes: DataFrame) -> DataFrame:
+    """Total cap per day, with the shares of the leading asset and of high-value assets.
+
+    An asset counts with its last cap so far, also on days without a quote.  Its daily caps are found first
+    (one row per asset and day), then each is carried to the day before the next.
+    """
+    usable = distinct_quotes(quotes).filter(F.col("id").isNotNull() & (F.col("market_cap") >= 0) & (F.col("market_cap") < float("inf")))
+    rows = usable.select("id", F.to_date("snapshot_ts").alias("day"), "snapshot_ts", "snapshot_id", "position", "market_cap")
+    last = _latest(rows, ["id", "day"], [F.col(c) for c in ("snapshot_ts", "snapshot_id", "position", "market_cap")])
+    end = rows.agg(F.max("day")).scalar()
+    until = F.coalesce(F.date_sub(F.lead("day").over(Window.partitionBy("id").orderBy("day")), 1), end)
+    held = last.select("id", "market_cap", "day", until.alias("until")).select("id", "market_cap", F.explode(F.sequence("day", "until")).alias("day"))
+    total, high = F.sum("market_cap"), F.sum(F.when(high_value_flag("market_cap"), F.col("market_cap")).otherwise(0.0))
+    days = held.groupBy("day").agg(
+        F.count("*").alias("assets"), total.alias("total_market_cap"), high.alias("_high"), F.min(F.struct((-F.col("market_cap")).alias("below"), "id")).alias("_leader")
+    )
+    share = lambda part: F.when(F.col("total_market_cap") > 0, part / F.col("total_market_cap"))
+    return days.select(
+        "day", "assets", "total_market_cap", share(F.col("_high")).alias("high_value_share"), F.col("_leader.id").alias("leader"), share(-F.col("_leader.below")).alias("leader_share")
+    )
+
+
 def trend_distribution_daily(quotes: DataFrame) -> DataFrame:
     q = distinct_quotes(quotes)
     return q.groupBy(F.to_date("snapshot_ts").alias("day"), trend_label("price_change_percentage_24h").alias("trend")).agg(

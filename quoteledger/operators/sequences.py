@@ -9,19 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quoteledger.functions.enrich import high_value_flag, trend_label, whole_seconds
-from quoteledger.operators.quotes import distinct_quotes, seconds_between, top_by_market_cap
+from quoteledger.functions.enrich import high_value_flag, nan_to_null, trend_label, whole_seconds
+from quoteledger.operators.quotes import QUOTE_COLUMNS, distinct_quotes, seconds_between, top_by_market_cap
 from quoteledger.operators.scan import day_chunk, scan
 from quoteledger.schemas import TREND_LABELS
 
 
-# Order of an asset's quotes: poll time, poll id, position, price (NULL first).
-QUOTE_ORDER = ["snapshot_ts", "snapshot_id", "position", "current_price"]
+# Order of an asset's quotes: poll time, poll id, position, price (NULL and NaN first), then all other columns.
+_FIRST = ["snapshot_ts", "snapshot_id", "position"]
+QUOTE_ORDER = [*_FIRST, "_price", *[c for c in QUOTE_COLUMNS if c not in (*_FIRST, "id", "current_price")]]
 
 
 def _keyed_quotes(quotes: DataFrame) -> DataFrame:
     """Distinct quotes of non-null ids, chunked by poll day for the per-asset scans."""
-    return distinct_quotes(quotes).filter(F.col("id").isNotNull()).withColumn("_chunk", day_chunk("snapshot_ts"))
+    keyed = distinct_quotes(quotes).filter(F.col("id").isNotNull())
+    return keyed.withColumns({"_chunk": day_chunk("snapshot_ts"), "_price": nan_to_null("current_price")})
 
 
 def trend_streaks(quotes: DataFrame) -> DataFrame:
