@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteledger.functions.enrich import enrich
+from quoteledger.operators.quotes import daily_ohlc
 from quoteledger.plans.store import run_dir
 from quoteledger.sources import landing as L
-from quoteledger.sources.tables import read_feed_bodies
+from quoteledger.sources.tables import read_feed_bodies, read_quotes
 
 
 def snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +78,17 @@ def feed_records_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich(rows, F.col("fetched_at"), keep=(*L.PAGE_KEY, "position"))
 
 
+def feed_quotes_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily closes of the landed pages beside those of the quotes table, with what either side lacks."""
+    feed = L.feed_closes(read_feed_bodies(spark, data_dir))
+    quotes = daily_ohlc(read_quotes(spark, data_dir)).select("id", "day", F.col("close").alias("quotes_close"))
+    status = F.when(F.col("quotes_close").isNull(), "feed_only").when(F.col("feed_close").isNull(), "quotes_only").otherwise("both")
+    gap = (F.col("feed_close") - F.col("quotes_close")) / F.nullif("quotes_close", F.lit(0.0)) * 100
+    return feed.join(quotes, ["id", "day"], "full").select(
+        "id", "day", status.alias("status"), "feed_close", "quotes_close", gap.alias("difference_pct")
+    )
+
+
 # Expected-result SQL (DuckDB) for the jobs whose result SQL states exactly; the tests compare them.
 FEED_PAGE_DEDUPE_SQL = """
 SELECT snapshot_id, snapshot_ts, page, per_page, fetched_at, http_status, source_file, body FROM (

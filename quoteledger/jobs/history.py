@@ -11,10 +11,11 @@ from quoteledger.functions.conform import conform
 from quoteledger.operators import history as H
 from quoteledger.operators import scd2
 from quoteledger.plans import backfill as B
+from quoteledger.plans.backlog import merge_backlog
 from quoteledger.plans.merge_run import merge_staged
 from quoteledger.plans.store import HistoryStore, run_dir
 from quoteledger.schemas import HISTORY_COLUMNS, STAGED_COLUMNS
-from quoteledger.sources.tables import read_history, read_quotes, read_staged
+from quoteledger.sources.tables import read_history, read_quotes, read_staged, read_table
 
 # Merge time of the staged batch.
 STAGED_MERGE_TIME = _dt.datetime(2025, 4, 1, 0, 5, 0)
@@ -56,6 +57,14 @@ def merge_staged_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_staged(spark, store, read_staged(spark, data_dir), STAGED_MERGE_TIME, "merge_staged_batch")
 
 
+def history_version_at_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored history after a backlog of staged batches, merged one after another."""
+    root = run_dir(spark, "history_version_at_scale")
+    store = HistoryStore(spark, f"{root}/history")
+    store.publish(read_history(spark, data_dir))
+    return merge_backlog(spark, store, read_table(spark, data_dir, "stg_backlog"), f"{root}/rejected")
+
+
 def change_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staged row against each open version of its asset, with the three-valued change flag."""
     return scd2.change_detect(read_history(spark, data_dir), read_staged(spark, data_dir))
@@ -162,6 +171,15 @@ def stale_open_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.stale_open_versions(read_history(spark, data_dir), read_quotes(spark, data_dir))
 
 
+def history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history with one open version per asset and no gaps or overlaps; rows left out go to a quarantine table."""
+    root = run_dir(spark, "history_repair")
+    ranked = H.rank_versions(read_history(spark, data_dir)).checkpoint(eager=True)
+    H.left_out_versions(ranked).write.parquet(f"{root}/quarantine")
+    store = HistoryStore(spark, f"{root}/history")
+    return store.read(store.publish(H.repaired_versions(ranked)))
+
+
 # Expected-result SQL (DuckDB) for the jobs whose result SQL states exactly; the tests compare them.
 CURRENT_VIEW_SQL = "SELECT * FROM price_history WHERE is_current"
 
@@ -377,3 +395,17 @@ o AS (SELECT h.id, h.eff_start_date, h.current_price, h.trend, s.last_quoted,
       WHERE h.is_current AND h.id IS NOT NULL)
 SELECT * FROM o WHERE last_quoted IS NULL OR hours_since_quoted > 24
 """
+
+HISTORY_REPAIR_SQL = """
+WITH kept AS (
+  SELECT *, row_number() OVER (PARTITION BY id, eff_start_date ORDER BY load_timestamp DESC NULLS LAST,
+    symbol DESC NULLS LAST, name DESC NULLS LAST, current_price DESC NULLS LAST, market_cap DESC NULLS LAST,
+    last_updated DESC NULLS LAST, price_change_percentage_24h DESC NULLS LAST, is_high_value DESC NULLS LAST,
+    trend DESC NULLS LAST, eff_end_date DESC NULLS LAST, is_current DESC NULLS LAST) AS place
+  FROM price_history WHERE id IS NOT NULL),
+chained AS (
+  SELECT *, lead(eff_start_date) OVER (PARTITION BY id ORDER BY eff_start_date) AS next_start FROM kept WHERE place = 1)
+SELECT * EXCLUDE (place, next_start)
+  REPLACE (coalesce(next_start, TIMESTAMP '9999-12-31 23:59:59') AS eff_end_date, next_start IS NULL AS is_current)
+FROM chained
+"""

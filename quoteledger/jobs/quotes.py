@@ -49,6 +49,11 @@ def trend_signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.trend_signal_backtest(read_quotes(spark, data_dir))
 
 
+def reported_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each asset's reported 24 h change lies from the change its own quotes show."""
+    return S.reported_change_audit(read_quotes(spark, data_dir))
+
+
 def top10_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids entering and leaving the top ten from one snapshot to the next."""
     return S.top10_turnover(read_quotes(spark, data_dir))
@@ -152,10 +157,16 @@ SELECT CAST(snapshot_ts AS DATE) AS day,
 FROM (SELECT DISTINCT * FROM quotes) WHERE id IS NOT NULL GROUP BY ALL
 """
 
-LATEST_QUOTE_PER_ASSET_SQL = """
+# What decides between quotes of an asset that share poll, position and price.
+OTHER_COLUMNS_DESC = ", ".join(
+    f"{c} DESC NULLS LAST"
+    for c in ("landed_at", "symbol", "name", "market_cap", "market_cap_rank", "total_volume", "circulating_supply", "last_updated", "price_change_percentage_24h")
+)
+
+LATEST_QUOTE_PER_ASSET_SQL = f"""
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY snapshot_ts DESC, snapshot_id DESC, position ASC,
-                                current_price DESC NULLS LAST) AS rn
+                                current_price DESC NULLS LAST, {OTHER_COLUMNS_DESC}) AS rn
   FROM quotes WHERE id IS NOT NULL) WHERE rn = 1
 """
 
@@ -220,7 +231,7 @@ SELECT day, snapshot_id, snapshot_ts, {ENRICHED_QUOTE_COLUMNS}, CAST(day + INTER
 FROM (SELECT *, CAST(snapshot_ts AS DATE) AS day,
              row_number() OVER (PARTITION BY id, CAST(snapshot_ts AS DATE)
                                 ORDER BY snapshot_ts DESC, snapshot_id DESC, position ASC,
-                                         current_price DESC NULLS LAST) AS rn
+                                         current_price DESC NULLS LAST, {OTHER_COLUMNS_DESC}) AS rn
       FROM (SELECT DISTINCT * FROM quotes) WHERE id IS NOT NULL)
 WHERE rn = 1
 """
@@ -314,3 +325,18 @@ SELECT snapshot_id, position, id, snapshot_ts, landed_at,
 FROM (SELECT DISTINCT * FROM quotes)
 WHERE date_diff('microsecond', snapshot_ts, landed_at) > CAST(3600000000 AS BIGINT)
 """
+
+REPORTED_CHANGE_AUDIT_SQL = """
+WITH q AS (
+  SELECT DISTINCT * FROM quotes WHERE id IS NOT NULL AND isfinite(current_price) AND current_price > 0),
+checked AS (
+  SELECT q.id, q.price_change_percentage_24h AS reported, (q.current_price - b.current_price) / b.current_price * 100 AS shown
+  FROM q, LATERAL (
+    SELECT p.current_price FROM q p
+    WHERE p.id = q.id AND p.snapshot_ts <= q.snapshot_ts - INTERVAL 24 HOUR AND p.snapshot_ts > q.snapshot_ts - INTERVAL 48 HOUR
+    ORDER BY p.snapshot_ts DESC, p.snapshot_id DESC, p.position, p.current_price DESC LIMIT 1) b
+  WHERE isfinite(q.price_change_percentage_24h))
+SELECT id, count(*) AS checked, count(*) FILTER (WHERE sign(reported) * sign(shown) < 0) AS wrong_direction,
+       avg(abs(reported - shown)) AS mean_gap
+FROM checked GROUP BY id
+"""

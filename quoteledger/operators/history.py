@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteledger.functions.enrich import clock_literal
@@ -439,3 +439,28 @@ def stale_open_versions(history: DataFrame, quotes: DataFrame, max_silence_hours
     return h.filter(F.col("last_quoted").isNull() | (silence > max_silence_hours)).select(
         "id", "eff_start_date", "current_price", "trend", "last_quoted", silence.alias("hours_since_quoted")
     )
+
+
+def rank_versions(history: DataFrame) -> DataFrame:
+    """Distinct versions with ``copies`` and, among those of one asset and start, their ``_rank``.
+
+    The version loaded last ranks first, then the one with the greatest other columns (NULL last).
+    """
+    counted = history.groupBy(*HISTORY_COLUMNS).agg(F.count("*").alias("copies"))
+    order = ["load_timestamp", *[c for c in HISTORY_COLUMNS if c not in ("id", "eff_start_date", "load_timestamp")]]
+    same_start = Window.partitionBy("id", "eff_start_date").orderBy(*[F.col(c).desc_nulls_last() for c in order])
+    return counted.withColumn("_rank", F.when(F.col("id").isNotNull(), F.row_number().over(same_start)))
+
+
+def repaired_versions(ranked: DataFrame) -> DataFrame:
+    """One version per asset and start, each ending where the next begins and the last one open."""
+    kept = ranked.filter(F.col("_rank") == 1).withColumn("_chunk", day_chunk("eff_start_date"))
+    chained = scan(kept, "id", ["eff_start_date"], first_after={"_next": F.col("eff_start_date")}, chunk="_chunk")
+    ends = {"eff_end_date": F.coalesce("_next", F.lit(OPEN_END_TEXT).cast("timestamp_ntz")), "is_current": F.col("_next").isNull()}
+    return chained.withColumns(ends).select(*HISTORY_COLUMNS)
+
+
+def left_out_versions(ranked: DataFrame) -> DataFrame:
+    """What a repair leaves out, with the number of copies: rows without an id and all but one row per start."""
+    left = F.col("copies") - F.when(F.col("_rank") == 1, 1).otherwise(0)
+    return ranked.withColumn("copies", left).filter(F.col("copies") > 0).select(*HISTORY_COLUMNS, "copies")

@@ -82,6 +82,32 @@ def stale_record_report(quotes: DataFrame) -> DataFrame:
     )
 
 
+def reported_change_audit(quotes: DataFrame) -> DataFrame:
+    """How far each asset's reported 24 h change lies from the change its own quotes show.
+
+    A quote is compared with the asset's last quote polled 24 to 48 hours before it.  Each quote enters an
+    asset's sequence twice, at its poll time as a base and a day earlier as a question, so one scan answers all.
+    """
+    price = F.col("current_price")
+    usable = distinct_quotes(quotes).filter(F.col("id").isNotNull() & (price > 0) & (price < float("inf")))
+    columns = ["id", "snapshot_ts", "snapshot_id", (-F.col("position")).alias("_place"), "current_price", F.col("price_change_percentage_24h").alias("reported")]
+    bases = usable.select(*columns, F.lit(False).alias("_asks"), F.col("snapshot_ts").alias("_at"))
+    asks = usable.filter(F.abs("price_change_percentage_24h") < float("inf")).select(
+        *columns, F.lit(True).alias("_asks"), (F.col("snapshot_ts") + F.expr("INTERVAL '-24' HOUR")).alias("_at")
+    )
+    events = bases.unionByName(asks).withColumn("_chunk", day_chunk("_at"))
+    base = F.when(~F.col("_asks"), F.struct(F.col("snapshot_ts").alias("at"), price.alias("price")))
+    order = ["_at", "_asks", "snapshot_id", "_place", "current_price"]
+    found = scan(events, "id", order, last_before={"_base": base}, chunk="_chunk")
+    checked = found.filter(F.col("_asks") & (F.col("_base.at") > F.col("snapshot_ts") + F.expr("INTERVAL '-48' HOUR")))
+    shown = (price - F.col("_base.price")) / F.col("_base.price") * 100
+    return checked.withColumn("_shown", shown).groupBy("id").agg(
+        F.count("*").alias("checked"),
+        F.count_if(F.signum("reported") * F.signum("_shown") < 0).alias("wrong_direction"),
+        F.avg(F.abs(F.col("reported") - F.col("_shown"))).alias("mean_gap"),
+    )
+
+
 def top10_turnover(quotes: DataFrame, n: int = 10) -> DataFrame:
     """Ids entering and leaving each snapshot's top ``n`` relative to the previous snapshot.
 
@@ -90,11 +116,9 @@ def top10_turnover(quotes: DataFrame, n: int = 10) -> DataFrame:
     step puts every snapshot in one task.
     """
     top = top_by_market_cap(quotes, n, keep_rows=True)
-    sets = top.groupBy("snapshot_id").agg(
-        F.min("snapshot_ts").alias("snapshot_ts"),
-        F.array_sort(F.collect_set("id")).alias("ids"),
-    ).withColumn("_day", F.to_date("snapshot_ts"))
-    snaps = sets
+    polls = quotes.groupBy("snapshot_id").agg(F.min("snapshot_ts").alias("snapshot_ts"))
+    sets = top.groupBy("snapshot_id").agg(F.array_sort(F.collect_set("id")).alias("ids"))
+    snaps = sets.join(polls, "snapshot_id").withColumn("_day", F.to_date("snapshot_ts"))
     wd = Window.partitionBy("_day").orderBy("snapshot_ts", "snapshot_id")
     snaps = snaps.withColumns({"_prev_ids": F.lag("ids").over(wd), "_n": F.row_number().over(wd)})
     day_last = snaps.groupBy("_day").agg(F.max_by("ids", F.struct("snapshot_ts", "snapshot_id")).alias("_last"))

@@ -114,9 +114,14 @@ STAGED = T.StructType(
     ]
 )
 
+# Staged batches that wait for their merges, one per merge time.
+BACKLOG = T.StructType([T.StructField("merge_ts", T.TimestampNTZType()), *STAGED.fields])
+
 SCHEMAS = {
     "quotes": QUOTES,
     "feed_bodies": FEED_BODIES,
+    "feed_failures": FEED_BODIES,
+    "stg_backlog": BACKLOG,
     "price_history": HISTORY,
     "stg_prices": STAGED,
 }

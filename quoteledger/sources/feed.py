@@ -1,110 +1,105 @@
-"""A Spark data source that fetches pages of the markets endpoint in parallel.
-
-Each page request is one input partition, so pages are fetched by executors
-side by side and land as rows shaped like the landing table: the poll, the
-page, the fetch time, the HTTP status and the body as received.  Failures
-become rows (status and error text), never a failed task, so one bad page
-cannot drop the others.
-
-``url`` is the endpoint as a template with ``{page}`` and ``{per_page}``
-(markets ordered by cap, descending).  The fetch function is pluggable:
-``fetcher`` names an importable callable
-``module:function`` taking ``(url, timeout_seconds)`` and returning
-``(status, body)``; the default uses the standard library's HTTP client.
+"""Fetching pages of the markets endpoint, side by side on the executors.
+
+Requests are rows, so Spark spreads them over tasks, and every answer becomes a
+row of the landing table, failed ones included: one bad page neither fails a
+task nor keeps another page from landing.
+
+An endpoint is a function ``(request, attempt) -> answer``.  The answer holds the
+landing table's columns ``snapshot_ts``, ``per_page``, ``fetched_at``, ``http_status``,
+``source_file`` and ``body``; None means that the endpoint has nothing more to say.
+:func:`http_endpoint` asks a web server.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import importlib
+import http.client
+import itertools
 import time
 import urllib.error
 import urllib.request
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-SCHEMA = (
-    "snapshot_id bigint, snapshot_ts timestamp_ntz, page int, per_page int, fetched_at timestamp_ntz, "
-    "http_status int, source_file string, body string"
-)
+from quoteledger.schemas import FEED_BODIES
 
+#: The landing table: what was asked, for which time, and the answer.
+LANDED = StructType(
+    [FEED_BODIES["snapshot_id"], FEED_BODIES["page"], StructField("attempt", IntegerType())]
+    + [f for f in FEED_BODIES.fields if f.name not in ("snapshot_id", "page")]
+)
+LONGEST_WAIT = 30.0
 
-def http_fetch(url: str, timeout: float) -> tuple[int, str]:
-    """GET ``url``; an HTTP error is returned as its status and body."""
-    try:
-        with urllib.request.urlopen(url, timeout=timeout) as resp:
-            return resp.status, resp.read().decode("utf-8", errors="replace")
-    except urllib.error.HTTPError as e:
-        return e.code, e.read().decode("utf-8", errors="replace")
-
-
-def _load(spec: str):
-    module, _, name = spec.partition(":")
-    return getattr(importlib.import_module(module), name)
-
-
-class PageRequest(InputPartition):
-    def __init__(self, page: int):
-        super().__init__(page)
-        self.page = page
-
-
-class MarketsReader(DataSourceReader):
-    def __init__(self, options: dict):
-        self.options = options
-        self.pages = int(options.get("pages", "1"))
-        self.per_page = int(options.get("per_page", "10"))
-        self.snapshot_id = int(options.get("snapshot_id", "0"))
-        self.snapshot_ts = _dt.datetime.fromisoformat(options["snapshot_ts"]) if "snapshot_ts" in options else None
-        if "url" not in options:
-            raise ValueError("option 'url' is required: a template with {page} and {per_page}")
-        self.url = options["url"]
-        self.timeout = float(options.get("timeout", "30"))
-        self.retries = int(options.get("retries", "2"))
-        self.fetcher = options.get("fetcher", f"{__name__}:http_fetch")
-        self.landing = options.get("landing_prefix", "landing/markets")
-
-    def partitions(self):
-        return [PageRequest(p) for p in range(1, self.pages + 1)]
-
-    def read(self, partition: PageRequest):
-        fetch = _load(self.fetcher)
-        url = self.url.format(page=partition.page, per_page=self.per_page)
-        status, body = 0, ""
-        for attempt in range(self.retries + 1):
-            try:
-                status, body = fetch(url, self.timeout)
-            except OSError as e:
-                status, body = 0, f"{type(e).__name__}: {e}"
-            if status not in (0, 429) and status < 500:
-                break
-            time.sleep(min(2**attempt, 30))
-        fetched_at = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        snap_ts = self.snapshot_ts or fetched_at
-        stamp = snap_ts.strftime("%Y%m%dT%H%M%SZ")
-        source = f"{self.landing}/{stamp}/page-{partition.page:03d}.json"
-        yield (self.snapshot_id, snap_ts, partition.page, self.per_page, fetched_at, status, source, body)
-
-
-class MarketsFeed(DataSource):
-    """``spark.read.format("markets_feed").option("pages", n)...load()``."""
-
-    @classmethod
-    def name(cls) -> str:
-        return "markets_feed"
 
-    def schema(self) -> str:
-        return SCHEMA
+class PageRequest(NamedTuple):
+    snapshot_id: int
+    snapshot_ts: _dt.datetime
+    page: int
+    per_page: int
 
-    def reader(self, schema):
-        return MarketsReader(self.options)
 
+Endpoint = Callable[[PageRequest, int], dict | None]
 
-def register(spark) -> None:
-    """Make ``format("markets_feed")`` available in this session."""
-    spark.dataSource.register(MarketsFeed)
 
+def http_endpoint(url: str, timeout: float = 30.0, landing: str = "landing/markets") -> Endpoint:
+    """GET ``url``, a template with ``{page}`` and ``{per_page}``; a broken connection is an answer with status 0."""
 
-def land_pages(pages, folder: str) -> None:
-    """Append fetched pages to the landing table."""
-    pages.write.mode("append").parquet(folder)
+    def ask(request: PageRequest, attempt: int) -> dict:
+        try:
+            try:
+                response = urllib.request.urlopen(url.format(page=request.page, per_page=request.per_page), timeout=timeout)
+            except urllib.error.HTTPError as refusal:
+                response = refusal
+            with response:
+                status, body = response.status, response.read().decode("utf-8", errors="replace")
+        except (OSError, http.client.HTTPException) as error:
+            status, body = 0, f"{type(error).__name__}: {error}"
+        return {
+            "snapshot_ts": request.snapshot_ts,
+            "per_page": request.per_page,
+            "fetched_at": _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None),
+            "http_status": status,
+            "source_file": f"{landing}/{request.snapshot_ts:%Y%m%dT%H%M%SZ}/page-{request.page:03d}-{attempt}.json",
+            "body": body,
+        }
+
+    return ask
+
+
+def fetch_pages(requests: DataFrame, endpoint: Endpoint, attempts: int | None = 3, wait: float = 1.0, tasks: int | None = None) -> DataFrame:
+    """Every answer to ``requests`` (the columns of :class:`PageRequest`), numbered by ``attempt`` from 1.
+
+    A page is asked for until it answers with status 200, ``attempts`` are used up (None: no limit) or the
+    endpoint has no more answers.  ``wait`` seconds, doubled each time, lie between attempts.  Write the result
+    before using it: a second evaluation asks the endpoint again.
+    """
+    schema = to_arrow_schema(LANDED)
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in itertools.chain.from_iterable(b.to_pylist() for b in batches):
+            request = PageRequest(**row)
+            for attempt in itertools.count(1) if attempts is None else range(1, attempts + 1):
+                if attempt > 1:
+                    time.sleep(min(wait * 2 ** min(attempt - 2, 10), LONGEST_WAIT))
+                answer = endpoint(request, attempt)
+                if answer is None:
+                    break
+                asked = {"snapshot_id": request.snapshot_id, "page": request.page, "attempt": attempt}
+                yield pa.RecordBatch.from_pylist([asked | answer], schema=schema)
+                if answer["http_status"] == 200:
+                    break
+
+    tasks = tasks or requests.sparkSession.sparkContext.defaultParallelism
+    asked = requests.select(*PageRequest._fields).repartition(tasks, "snapshot_id", "page")
+    return asked.mapInArrow(fetch, LANDED)
+
+
+def land_pages(answers: DataFrame, folder: str) -> DataFrame:
+    """Write fetched answers to the landing table's new ``folder`` and read them back."""
+    answers.write.parquet(folder)
+    return answers.sparkSession.read.schema(LANDED).parquet(folder)

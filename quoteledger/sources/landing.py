@@ -148,7 +148,12 @@ def rejection_reason(status: Column, objects: Column) -> Column:
 
 def validate_pages(pages: DataFrame) -> DataFrame:
     """Decoded distinct pages with ``reason``, ``accepted`` and ``records`` (element count)."""
-    d = decode(distinct_pages(pages))
+    return check_pages(distinct_pages(pages))
+
+
+def check_pages(pages: DataFrame) -> DataFrame:
+    """As :func:`validate_pages` for pages that hold no copies: no shuffle."""
+    d = decode(pages)
     reason = rejection_reason(F.col("http_status"), F.col("objects"))
     return d.withColumns(
         {"reason": reason, "records": F.size("elements")}
@@ -330,3 +335,11 @@ def page_records(decoded: DataFrame, keep=(), only: Column | None = None) -> Dat
     """Elements of decoded pages (where ``only`` holds) as rows of the seven typed feed fields."""
     e = explode_elements(decoded, keep, only)
     return e.select(*PAGE_KEY, *keep, "position", *typed_fields(F.col("m")))
+
+
+def feed_closes(pages: DataFrame) -> DataFrame:
+    """Each asset's last price per day in the accepted pages: latest poll, then fetch, page and position."""
+    rows = page_records(validate_pages(pages), keep=("snapshot_ts",), only=F.col("accepted"))
+    priced = rows.filter(F.col("id").isNotNull() & F.col("current_price").isNotNull() & ~F.isnan("current_price"))
+    last = F.struct("snapshot_ts", "fetched_at", "snapshot_id", "page", "position")
+    return priced.groupBy("id", F.to_date("snapshot_ts").alias("day")).agg(F.max_by("current_price", last).alias("feed_close"))

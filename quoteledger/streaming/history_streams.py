@@ -105,12 +105,10 @@ def merge_pages_micro_batch(
     order = ["fetched_at", "snapshot_id", "page"]
     store.ensure()
     history, too_long = apply_rejecting(store.read_open(), staged, "fetched_at", order)
-    if too_long:
-        keys = spark.createDataFrame([(k["snapshot_id"], k["page"], k["fetched_at"]) for k in too_long], "snapshot_id long, page int, fetched_at timestamp_ntz")
-        extra = accepted.join(keys, list(L.PAGE_KEY), "left_semi").select(
-            *L.PAGE_KEY, "http_status", F.lit("length_limit").alias("reason"), "body"
-        )
-        rejected = rejected.unionByName(extra)
+    extra = accepted.join(too_long, list(L.PAGE_KEY), "left_semi").select(
+        *L.PAGE_KEY, "http_status", F.lit("length_limit").alias("reason"), "body"
+    )
+    rejected = rejected.unionByName(extra)
     rejected.write.mode("overwrite").parquet(f"{quarantine_dir}/epoch={epoch}")
     publish_history(
         spark, history.withColumn("length_ok", F.lit(True)), "feed_stream", store=store, note=f"epoch={epoch}"

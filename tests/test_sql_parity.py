@@ -22,6 +22,7 @@ CASES = {
     "enrich_quotes": (QJ.enrich_quotes, QJ.ENRICH_QUOTES_SQL),
     "daily_close_quotes": (QJ.daily_close_quotes, QJ.DAILY_CLOSE_QUOTES_SQL),
     "top10_turnover": (QJ.top10_turnover, QJ.TOP10_TURNOVER_SQL),
+    "reported_change_audit": (QJ.reported_change_audit, QJ.REPORTED_CHANGE_AUDIT_SQL),
     "trend_streaks": (QJ.trend_streaks, QJ.TREND_STREAKS_SQL),
     "high_value_crossings": (QJ.high_value_crossings, QJ.HIGH_VALUE_CROSSINGS_SQL),
     "stale_record_report": (QJ.stale_record_report, QJ.STALE_RECORD_REPORT_SQL),
@@ -48,6 +49,7 @@ CASES = {
     "quotes_as_of_history": (HJ.quotes_as_of_history, HJ.QUOTES_AS_OF_HISTORY_SQL),
     "history_integrity_check": (HJ.history_integrity_check, HJ.HISTORY_INTEGRITY_CHECK_SQL),
     "history_changes_between": (HJ.history_changes_between, HJ.HISTORY_CHANGES_BETWEEN_SQL),
+    "history_repair": (HJ.history_repair, HJ.HISTORY_REPAIR_SQL),
     "stale_open_versions": (HJ.stale_open_versions, HJ.STALE_OPEN_VERSIONS_SQL),
     "feed_page_dedupe": (FJ.feed_page_dedupe, FJ.FEED_PAGE_DEDUPE_SQL),
     "stream_current_view": (SJ.stream_current_view, QJ.STREAM_CURRENT_VIEW_SQL),
@@ -71,13 +73,6 @@ def test_job_matches_expected_sql(spark, tiny, duck, name):
     assert not only_spark and not only_sql, (list(only_spark)[:3], list(only_sql)[:3])
 
 
-# On the tables with nulls, repeated rows and repeated keys, every query whose
-# result is fully determined there (no ties left open by its definition).
-TIE_FREE = sorted(
-    set(CASES) - {"latest_quote_per_asset", "daily_close_quotes", "trend_streaks", "high_value_crossings"}
-)
-
-
 @pytest.fixture(scope="module")
 def odd_dir(data_root):
     return f"{data_root}/odd"
@@ -88,7 +83,7 @@ def duck_odd(odd_dir):
     return compare.duckdb_with_tables(odd_dir)
 
 
-@pytest.mark.parametrize("name", TIE_FREE)
+@pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_expected_sql_on_odd_rows(spark, odd_dir, duck_odd, name):
     job, sql = CASES[name]
     df = job(spark, odd_dir)
