@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quoteledger.llm.common import stored
+
 BAD = "!bad"  # the label as an item; no URL token holds an exclamation mark
-MINED_TOKENS = 12  # of a labelled URL, its first tokens take part in mining; all tokens take part in matching
 
 
 def url_host(url: Column) -> Column:
@@ -43,35 +45,53 @@ def fixed_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return chosen
 
 
+def _frequent_items(pages: DataFrame, least: int) -> DataFrame:
+    """Tokens that stand on ``least`` bad pages or more, wherever in the URL: ``item`` and ``any``, its tokens.
+
+    A rarer token is part of no rule.  Tokens that stand on exactly the same pages are one item: each says as
+    much as the others, and their combinations say nothing further.
+    """
+    each = pages.select("row", "bad", F.explode("held").alias("token"))
+    same = [F.bit_xor(F.xxhash64("row")).alias("a"), F.bit_xor(F.xxhash64("row", F.lit(1))).alias("b")]  # tells sets of pages apart
+    often = each.groupBy("token").agg(F.count("*").alias("n"), F.count_if("bad").alias("n_bad"), *same).where(F.col("n_bad") >= least)
+    return often.groupBy("n", "a", "b").agg(F.min("token").alias("item"), F.array_sort(F.collect_list("token")).alias("any")).select("item", "any")
+
+
 def mine_rules(labelled: DataFrame, min_support: float, min_confidence: float, min_lift: float) -> DataFrame:
-    """Token combinations that mark bad pages: ``tokens``, the ``probe`` to look them up by, and ``confidence``.
+    """Token combinations that mark bad pages: ``tokens``, a ``probe`` to look them up by, and ``confidence``.
 
     ``labelled`` has ``host``, ``path`` and boolean ``bad``.  FP-growth finds the frequent combinations with
     the label as one more item; a rule stays if it reaches the confidence and lift and no part of it alone
-    is as sure.  The number of rules depends on ``min_support``, not on the number of pages.
+    is as sure.  Each element of ``tokens`` lists tokens of which a page must hold one, and a rule has a row for
+    each token of its rarest element.  The number of rules depends on ``min_support``, not on the number of pages.
     """
-    tokens = F.slice(url_tokens(F.col("host"), F.col("path")), 1, MINED_TOKENS)
-    baskets = labelled.where("bad is not null").select(F.when(F.col("bad"), F.concat(tokens, F.array(F.lit(BAD)))).otherwise(tokens).alias("items"))
+    pages = labelled.where("bad is not null").select(F.monotonically_increasing_id().alias("row"), "bad", url_tokens(F.col("host"), F.col("path")).alias("held"))
+    pages = stored(pages, "labelled-pages")
+    items = stored(_frequent_items(pages, max(1, math.ceil(min_support * pages.count()))), "url-items")
+    item_of = F.broadcast(items.select(F.explode("any").alias("token"), "item"))
+    held = pages.select("row", "bad", F.explode_outer("held").alias("token")).join(item_of, "token", "left").groupBy("row", "bad").agg(F.collect_set("item").alias("items"))
+    baskets = held.select(F.when(F.col("bad"), F.concat("items", F.array(F.lit(BAD)))).otherwise(F.col("items")).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
     found = model.associationRules.where((F.col("consequent") == F.array(F.lit(BAD))) & (F.col("lift") >= min_lift))
-    found = found.select(F.array_sort("antecedent").alias("tokens"), "confidence")
-    parts = found.select(F.col("tokens").alias("part"), F.col("confidence").alias("part_confidence"), F.col("tokens")[0].alias("of"))
-    wider = found.select("tokens", "confidence", F.explode("tokens").alias("of")).join(parts, "of")
-    wider = wider.where((F.size("part") < F.size("tokens")) & (F.size(F.array_except("part", "tokens")) == 0) & (F.col("part_confidence") >= F.col("confidence")))
-    kept = found.join(wider.select("tokens").distinct(), "tokens", "left_anti")
-    single = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("probe"), "freq")
-    each = kept.select("tokens", "confidence", F.explode("tokens").alias("probe")).join(single, "probe")
-    return each.groupBy("tokens", "confidence").agg(F.min_by("probe", F.struct("freq", "probe")).alias("probe"))
+    found = found.select(F.array_sort("antecedent").alias("rule"), "confidence")
+    parts = found.select(F.col("rule").alias("part"), F.col("confidence").alias("part_confidence"), F.col("rule")[0].alias("of"))
+    wider = found.select("rule", "confidence", F.explode("rule").alias("of")).join(parts, "of")
+    wider = wider.where((F.size("part") < F.size("rule")) & (F.size(F.array_except("part", "rule")) == 0) & (F.col("part_confidence") >= F.col("confidence")))
+    kept = found.join(wider.select("rule").distinct(), "rule", "left_anti")
+    single = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("item"), "freq")
+    each = kept.select("rule", "confidence", F.explode("rule").alias("item")).join(single, "item").join(items, "item")
+    whole = each.groupBy("rule", "confidence").agg(F.collect_list("any").alias("tokens"), F.min_by("any", F.struct("freq", "item")).alias("rarest"))
+    return whole.select("tokens", F.explode("rarest").alias("probe"), "confidence")
 
 
 def match_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
-    """``page_id`` of pages that hold all tokens of a mined rule, with the surest rule's confidence.
+    """``page_id`` of pages that a mined rule covers, with the surest rule's confidence.
 
-    Inverted index: a page meets only rules whose rarest token it holds.
+    Inverted index: a page meets only rules of whose rarest element it holds a token.
     """
     tokens = pages.select("page_id", url_tokens(F.col("host"), F.col("path")).alias("held"))
     met = tokens.select("page_id", "held", F.explode("held").alias("probe")).join(rules, "probe")
-    return met.where(F.size(F.array_except("tokens", "held")) == 0).groupBy("page_id").agg(F.max("confidence").alias("confidence"))
+    return met.where(F.forall("tokens", lambda t: F.arrays_overlap(t, F.col("held")))).groupBy("page_id").agg(F.max("confidence").alias("confidence"))
 
 
 def filter_urls(

@@ -34,5 +34,19 @@ def test_mined_combinations_block_other_pages(spark):
     assert [r["verdict"] for r in rows] == ["block" if i % 4 == 1 else "allow" for i in range(200)]
 
 
+def test_late_words_of_long_urls_are_mined(spark):
+    slug = "-".join(f"word{chr(97 + i)}" for i in range(25))  # the same on every page
+    urls = [f"http://x.net/{slug}/{'cheap' if i % 2 else 'fine'}/{'pills' if i % 4 < 2 else 'books'}" for i in range(200)]
+    labels = [(i, i % 4 == 1) for i in range(120)]
+    rows = judged(spark, [*urls, "http://y.net/cheap-pills"], labels, min_support=0.02, min_confidence=0.9)
+    assert [r["verdict"] for r in rows] == ["block" if i % 4 == 1 else "allow" for i in range(200)] + ["block"]
+
+
+def test_words_always_met_together_each_count(spark):
+    urls = [f"http://x.net/{'casino-royal-bonus' if i % 4 == 1 else 'news'}/{i}" for i in range(100)]
+    rows = judged(spark, [*urls, "http://y.net/bonus", "http://y.net/royal/a", "http://y.net/a"], [(i, i % 4 == 1) for i in range(100)], min_support=0.02)
+    assert [r["verdict"] for r in rows[100:]] == ["block", "block", "allow"]
+
+
 def test_no_pages(spark):
     assert judged(spark, []) == []
