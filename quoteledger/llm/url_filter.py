@@ -57,22 +57,35 @@ def _frequent_items(pages: DataFrame, least: int) -> DataFrame:
     return often.groupBy("n", "a", "b").agg(F.min("token").alias("item"), F.array_sort(F.collect_list("token")).alias("any")).select("item", "any")
 
 
-def mine_rules(labelled: DataFrame, min_support: float, min_confidence: float, min_lift: float) -> DataFrame:
+def _above_chance(n: int, n_bad: int, min_deviation: float) -> Column:
+    """Whether a rule's pages are bad more often than pages drawn at random, by ``min_deviation`` standard deviations.
+
+    Any share of bad pages below 1 leaves room for such rules, which a fixed lift above 1 does not.
+    """
+    bad = F.round(F.col("support") * n)
+    own = F.round(bad / F.col("confidence"))
+    surplus = bad * n - own * n_bad
+    variance = own * (n - own) * (float(n_bad) * (n - n_bad) / max(1, n - 1))
+    return (surplus > 0) & (surplus * surplus >= min_deviation**2 * variance)
+
+
+def mine_rules(labelled: DataFrame, min_support: float, min_confidence: float, min_deviation: float) -> DataFrame:
     """Token combinations that mark bad pages: ``tokens``, a ``probe`` to look them up by, and ``confidence``.
 
     ``labelled`` has ``host``, ``path`` and boolean ``bad``.  FP-growth finds the frequent combinations with
-    the label as one more item; a rule stays if it reaches the confidence and lift and no part of it alone
-    is as sure.  Each element of ``tokens`` lists tokens of which a page must hold one, and a rule has a row for
+    the label as one more item; a rule stays if it reaches the confidence, is no chance find and no part
+    of it alone is as sure.  Each element of ``tokens`` lists tokens of which a page must hold one, and a rule has a row for
     each token of its rarest element.  The number of rules depends on ``min_support``, not on the number of pages.
     """
     pages = labelled.where("bad is not null").select(F.monotonically_increasing_id().alias("row"), "bad", url_tokens(F.col("host"), F.col("path")).alias("held"))
     pages = stored(pages, "labelled-pages")
-    items = stored(_frequent_items(pages, max(1, math.ceil(min_support * pages.count()))), "url-items")
+    n, n_bad = pages.agg(F.count("*"), F.count_if("bad")).first()
+    items = stored(_frequent_items(pages, max(1, math.ceil(min_support * n))), "url-items")
     item_of = F.broadcast(items.select(F.explode("any").alias("token"), "item"))
     held = pages.select("row", "bad", F.explode_outer("held").alias("token")).join(item_of, "token", "left").groupBy("row", "bad").agg(F.collect_set("item").alias("items"))
     baskets = held.select(F.when(F.col("bad"), F.concat("items", F.array(F.lit(BAD)))).otherwise(F.col("items")).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
-    found = model.associationRules.where((F.col("consequent") == F.array(F.lit(BAD))) & (F.col("lift") >= min_lift))
+    found = model.associationRules.where((F.col("consequent") == F.array(F.lit(BAD))) & _above_chance(n, n_bad, min_deviation))
     found = found.select(F.array_sort("antecedent").alias("rule"), "confidence")
     parts = found.select(F.col("rule").alias("part"), F.col("confidence").alias("part_confidence"), F.col("rule")[0].alias("of"))
     wider = found.select("rule", "confidence", F.explode("rule").alias("of")).join(parts, "of")
@@ -95,7 +108,7 @@ def match_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def filter_urls(
-    pages: DataFrame, labels: DataFrame, rules: dict[str, str], min_support: float = 0.002, min_confidence: float = 0.5, min_lift: float = 2.0
+    pages: DataFrame, labels: DataFrame, rules: dict[str, str], min_support: float = 0.002, min_confidence: float = 0.5, min_deviation: float = 3.0
 ) -> DataFrame:
     """Judge every page by URL: ``page_id``, ``host``, ``path``, ``rule`` and ``verdict`` (``allow`` or ``block``).
 
@@ -106,7 +119,7 @@ def filter_urls(
     """
     parts = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     marks = labels.groupBy("page_id").agg(F.bool_or("bad").alias("bad"))
-    mined = mine_rules(parts.join(marks, "page_id"), min_support, min_confidence, min_lift)
+    mined = mine_rules(parts.join(marks, "page_id"), min_support, min_confidence, min_deviation)
     judged = parts.join(match_rules(parts, mined), "page_id", "left").withColumn("rule", fixed_rule(F.col("host"), F.col("path"), rules))
     of_rule = reduce(lambda e, r: e.when(F.col("rule") == r, F.lit(rules[r])), rules, F.when(F.lit(False), F.lit("")))
     verdict = F.coalesce(of_rule, F.when(F.col("confidence").isNotNull(), F.lit("block")).otherwise(F.lit("allow")))

@@ -48,5 +48,13 @@ def test_words_always_met_together_each_count(spark):
     assert [r["verdict"] for r in rows[100:]] == ["block", "block", "allow"]
 
 
+def test_rules_are_found_whatever_the_share_of_bad_pages(spark):
+    urls = [f"http://x.net/{'books' if i % 10 < 3 else 'pills'}/{i}" for i in range(200)]
+    rows = judged(spark, urls, [(i, i % 10 >= 3) for i in range(150)], min_support=0.02)
+    assert [r["verdict"] for r in rows] == ["allow" if i % 10 < 3 else "block" for i in range(200)]
+    labels = [(i, i % 10 in (3, 4, 5, 6, 7)) for i in range(150)]  # half of all pages, five in seven with "pills"
+    assert [r["verdict"] for r in judged(spark, urls, labels, min_support=0.02)] == [r["verdict"] for r in rows]
+
+
 def test_no_pages(spark):
     assert judged(spark, []) == []
