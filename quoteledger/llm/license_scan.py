@@ -7,6 +7,7 @@ that ends there and stands in some notice.  Long matches of one notice, in its o
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quoteledger.llm.common import slices
-from quoteledger.llm.license_texts import NOTICES, PHRASES
+from quoteledger.llm.license_texts import NOTICES, PHRASES, license_label
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
@@ -121,17 +122,22 @@ class Scanner:
             if before and (before[0] + 1 != i or length <= before[1]):
                 runs.append(before)
             before = (i, length, state)
-        return mentions, self._chains([*runs, *([before] if before else [])])
+        return mentions, best_spans(self._chains([*runs, *([before] if before else [])], words))
 
-    def _chains(self, runs: list[tuple[int, int, int]]) -> list[dict]:
-        """Chains of long matches per notice, each in the notice's order, that cover enough of it."""
+    def _chains(self, runs: list[tuple[int, int, int]], words: list[str]) -> list[tuple[float, dict]]:
+        """Chains of long matches per notice, each in the notice's order, that cover enough of it and name the licence.
+
+        Each comes with a rank: the words covered less those in its gaps.
+        """
         open_: dict[int, list[int]] = {}  # notice: first word, last word, place in the notice, words covered
         found = []
 
         def close(notice: int) -> None:
             first, last, _, covered = open_.pop(notice)
             if (share := covered / len(self.automaton.texts[notice])) >= MIN_COVERED:
-                found.append({"label": self.labels[notice], "first": first, "last": last, "covered": min(1.0, share)})
+                label, end = license_label(self.labels[notice], words, first, last)
+                if label:
+                    found.append((2 * covered - (last + 1 - first), {"label": label, "first": first, "last": end, "covered": min(1.0, share)}))
 
         for i, length, state in runs:
             if length < MIN_MATCH:
@@ -151,14 +157,25 @@ class Scanner:
                     open_[notice] = [i + 1 - length, i, min(places), length]
         for notice in list(open_):
             close(notice)
-        return sorted(found, key=lambda x: (x["first"], x["last"], x["label"]))
+        return found
+
+
+def best_spans(ranked: list[tuple[float, dict]]) -> list[dict]:
+    """Of spans that overlap, the one with the highest rank; in the order of the text."""
+    kept: list[dict] = []
+    for _, span in sorted(ranked, key=lambda x: (-x[0], x[1]["first"], x[1]["label"])):
+        i = bisect_left(kept, span["first"], key=lambda x: x["last"])
+        if i == len(kept) or kept[i]["first"] > span["last"]:
+            kept.insert(i, span)
+    return kept
 
 
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES) -> DataFrame:
     """For every document: ``doc_id``, ``n_words``, ``mentions`` and ``notices``.
 
     A mention is a place (``first`` word, from 0) where all words of a phrase stand side by side.  A notice is a
-    span of words that covers at least 60 % of a known notice, with the share in ``covered``.  A null or empty
+    span of words that covers at least 60 % of a known notice, with the share in ``covered``; its label has the kind and
+    version that the document states.  A null or empty
     text has neither.  The whole text is read, in one pass and in memory proportional to its words.
     """
     scanner = Scanner(phrases, notices)

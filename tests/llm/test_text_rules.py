@@ -57,6 +57,29 @@ def test_license_mentions_and_notices(spark):
     assert scan_licenses(documents(spark, [])).count() == 0
 
 
+def test_notices_are_told_apart_by_kind_and_version(spark):
+    header = "{} is free software; you can redistribute it and/or modify it under the terms of the GNU {} License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    cases = {
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License": "cc-by-nc-sa-4.0",
+        "This work is licensed under a Creative Commons Attribution-NoDerivs 3.0 Unported License.": "cc-by-nd-3.0",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "cc-by-4.0",
+        "Licensed under CC BY-SA 3.0": "cc-by-sa-3.0",
+        header.format("This program", "General Public", 2): "gpl-2.0",
+        header.format("This library", "Lesser General Public", 2.1): "lgpl-2.1",
+        header.format("This library", "Library General Public", 2): "lgpl-2.0",
+        header.format("This program", "Affero General Public", 3): "agpl-3.0",
+        header.format("This program", "General Public", 3).partition("; either")[0]: "gpl",
+        "This work is licensed under the GNU General Public License, version 2": "gpl-2.0",
+        "Licensed under the Apache Software License, Version 1.1": "apache-1.1",
+        "Licensed under the Apache License, Version 2.0 (the License)": "apache-2.0",
+        "Licensed under the Apache License": "apache",
+        "Licensed under the terms below": None,
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl-2.0",
+    }
+    rows = sorted(scan_licenses(documents(spark, [*cases])).collect())
+    assert [[n["label"] for n in r["notices"]] for r in rows] == [[label] if label else [] for label in cases.values()]
+
+
 def base_spans(text):
     """Each kind's pattern over the whole text, without shortcuts."""
     found = []
