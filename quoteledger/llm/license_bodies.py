@@ -1,0 +1,78 @@
+"""Whole licence texts in documents, found by the runs of words that they share with known texts."""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+import numpy as np
+import pyarrow as pa
+
+from quoteledger.llm.common import Words, words_of
+from quoteledger.llm.decontaminate import shingle_hashes
+
+RUN = 5  # words of a run
+MAX_BREAK = 100  # words between two shared runs of one copy
+MIN_COVERED = 0.6  # share of a licence's runs that a copy must hold
+
+
+def license_bodies() -> dict[str, str]:
+    """The licence texts that come with the library, by label."""
+    return {p.name.removesuffix(".txt"): p.read_text(encoding="utf-8") for p in sorted((Path(__file__).parent / "licenses").glob("*.txt"))}
+
+
+class BodyFinder:
+    """Knows where every run of words stands in each licence."""
+
+    def __init__(self, texts: dict[str, str]):
+        self.labels = [*texts]
+        words = words_of(pa.array([*texts.values()], pa.string()))
+        text, at, h = _runs(words)
+        self.keys, key = np.unique(h, return_inverse=True)
+        shape = len(texts), len(self.keys)
+        self.times, self.place = np.zeros(shape, np.int32), np.zeros(shape, np.int32)
+        np.add.at(self.times, (text, key), 1)
+        self.place[text, key] = at - words.first[text]
+        self.n_runs = (self.times > 0).sum(1)
+
+    def find(self, words: Words) -> dict[int, list[tuple[float, dict]]]:
+        """For each text with licence texts in it: their spans, ranked by how much of span and licence agree."""
+        found: dict[int, list[tuple[float, dict]]] = {}
+        if not len(self.keys):
+            return found
+        text, at, h = _runs(words)
+        key = np.minimum(np.searchsorted(self.keys, h), len(self.keys) - 1)
+        same = self.keys[key] == h
+        text, at, key = text[same], at[same], key[same]
+        cuts = np.searchsorted(text, np.arange(len(words.first)))
+        for t in np.flatnonzero(np.diff(cuts) >= MIN_COVERED * self.n_runs.min()).tolist():
+            own = slice(cuts[t], cuts[t + 1])
+            spans = [s for number in range(len(self.labels)) for s in self._copies(number, at[own] - words.first[t], key[own])]
+            if spans:
+                found[t] = spans
+        return found
+
+    def _copies(self, number: int, at: np.ndarray, key: np.ndarray) -> list[tuple[float, dict]]:
+        """Copies of one licence; a new one starts after a long break or where the licence's words start over."""
+        shared = self.times[number, key] > 0
+        at, key = at[shared], key[shared]
+        if len(at) < MIN_COVERED * self.n_runs[number]:
+            return []
+        once = np.flatnonzero(self.times[number, key] == 1)
+        back = np.diff(self.place[number, key[once]]) < -self.n_runs[number] / 2
+        starts = np.union1d(np.flatnonzero(np.diff(at) > MAX_BREAK) + 1, once[1:][back]).astype(int).tolist()
+        copies = []
+        for a, b in zip([0, *starts], [*starts, len(at)], strict=True):
+            held = len(np.unique(key[a:b]))
+            if (share := held / self.n_runs[number]) >= MIN_COVERED:
+                first, last = int(at[a]), int(at[b - 1]) + RUN - 1
+                agree = held / (self.n_runs[number] + last - first + 2 - RUN - held)
+                copies.append((float(agree), {"label": self.labels[number], "first": first, "last": last, "covered": float(share)}))
+        return copies
+
+
+def _runs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, first word and hash of every run that lies in one text."""
+    h = shingle_hashes(words.hashes(), RUN)
+    text = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))[: len(h)]
+    at = np.flatnonzero(np.arange(len(h)) + RUN <= words.first[text + 1])
+    return text[at], at, h[at]

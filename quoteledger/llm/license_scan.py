@@ -1,4 +1,4 @@
-"""Licence notices in documents, found with a generalised suffix automaton over the words of known notices.
+"""Licences in documents: whole texts, and notices found with a generalised suffix automaton over their words.
 
 Streaming a document's words through the automaton gives matching statistics: at every word, the longest run
 that ends there and stands in some notice.  Long matches of one notice, in its order, are chained into spans.
@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quoteledger.llm.common import slices
+from quoteledger.llm.common import slices, words_of
+from quoteledger.llm.license_bodies import BodyFinder, license_bodies
 from quoteledger.llm.license_texts import NOTICES, PHRASES, license_label
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -115,14 +116,15 @@ class Scanner:
             own = [(whole[e], e[0]) for e in states[s].ends if e in whole and states[states[s].link].length < whole[e] <= states[s].length]
             self.whole[s] = own + self.whole[states[s].link]
 
-    def scan(self, words: list[str]) -> tuple[list[dict], list[dict]]:
+    def scan(self, words: list[str]) -> tuple[list[dict], list[tuple[float, dict]]]:
+        """Mentions, and spans of notices with their ranks."""
         mentions, runs, before = [], [], None
         for i, length, state in self.automaton.matches(words):
             mentions += [{"label": self.labels[phrase], "first": i + 1 - n} for n, phrase in self.whole[state] if n <= length]
             if before and (before[0] + 1 != i or length <= before[1]):
                 runs.append(before)
             before = (i, length, state)
-        return mentions, best_spans(self._chains([*runs, *([before] if before else [])], words))
+        return mentions, self._chains([*runs, *([before] if before else [])], words)
 
     def _chains(self, runs: list[tuple[int, int, int]], words: list[str]) -> list[tuple[float, dict]]:
         """Chains of long matches per notice, each in the notice's order, that cover enough of it and name the licence.
@@ -160,10 +162,11 @@ class Scanner:
         return found
 
 
-def best_spans(ranked: list[tuple[float, dict]]) -> list[dict]:
-    """Of spans that overlap, the one with the highest rank; in the order of the text."""
+def best_spans(bodies: list[tuple[float, dict]], notices: list[tuple[float, dict]]) -> list[dict]:
+    """Of spans that overlap, the one with the highest rank, whole texts first; in the order of the text."""
     kept: list[dict] = []
-    for _, span in sorted(ranked, key=lambda x: (-x[0], x[1]["first"], x[1]["label"])):
+    order = lambda x: (-x[0], x[1]["first"], x[1]["label"])
+    for _, span in [*sorted(bodies, key=order), *sorted(notices, key=order)]:
         i = bisect_left(kept, span["first"], key=lambda x: x["last"])
         if i == len(kept) or kept[i]["first"] > span["last"]:
             kept.insert(i, span)
@@ -174,19 +177,19 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
     """For every document: ``doc_id``, ``n_words``, ``mentions`` and ``notices``.
 
     A mention is a place (``first`` word, from 0) where all words of a phrase stand side by side.  A notice is a
-    span of words that covers at least 60 % of a known notice, with the share in ``covered``; its label has the kind and
+    span of words that covers at least 60 % of a known notice or whole licence text, with the share in ``covered``; its label has the kind and
     version that the document states.  A null or empty
     text has neither.  The whole text is read, in one pass and in memory proportional to its words.
     """
-    scanner = Scanner(phrases, notices)
+    scanner, finder = Scanner(phrases, notices), BodyFinder(license_bodies())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for batch in batches for p in slices(batch, 4 << 20)):
-            found = []
-            for text in part.column("text").to_pylist():
+            found, bodies = [], finder.find(words_of(part.column("text")))
+            for i, text in enumerate(part.column("text").to_pylist()):
                 words = WORD.findall((text or "").translate(LOWER))
                 mentions, spans = scanner.scan(words)
-                found.append({"n_words": len(words), "mentions": mentions, "notices": spans})
+                found.append({"n_words": len(words), "mentions": mentions, "notices": best_spans(bodies.get(i, []), spans)})
             columns = pa.array(found, ARROW).flatten()
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], ["doc_id", *FOUND.names])
 

@@ -8,6 +8,7 @@ import numpy as np
 from corpus_rows import documents, odd_texts, prose
 from pyspark.sql import functions as F
 
+from quoteledger.llm.license_bodies import license_bodies
 from quoteledger.llm.license_scan import license_summary, scan_licenses
 from quoteledger.llm.license_texts import NOTICES, PHRASES
 from quoteledger.llm.line_cleaning import line_quality
@@ -80,6 +81,18 @@ def test_notices_are_told_apart_by_kind_and_version(spark):
     assert [[n["label"] for n in r["notices"]] for r in rows] == [[label] if label else [] for label in cases.values()]
 
 
+def test_whole_licence_texts_are_found(spark):
+    bodies = license_bodies()
+    rng = random.Random(4)
+    spans = lambda texts: [[(n["label"], n["first"], n["last"]) for n in r["notices"]] for r in sorted(scan_licenses(documents(spark, texts)).collect())]
+    found = spans([f"{prose(rng, 30)} {t} {prose(rng, 30)}" for t in bodies.values()])
+    assert [[label for label, _, _ in f] for f in found] == [[label] for label in bodies]
+    isc = bodies["isc"].partition("\n\n")[2]  # without its title
+    n = len(re.findall(r"[A-Za-z0-9]+", isc))
+    own = bodies["bsd-3-clause"].replace("REGENTS", "COPYRIGHT HOLDERS").replace("University", "copyright holder")
+    assert spans([isc + isc, own, " ".join(bodies["gpl-3.0"].split()[:1500])]) == [[("isc", 0, n - 1), ("isc", n, 2 * n - 1)], [("bsd-3-clause", 0, len(re.findall(r"[A-Za-z0-9]+", own)) - 1)], []]
+
+
 def base_spans(text):
     """Each kind's pattern over the whole text, without shortcuts."""
     found = []
