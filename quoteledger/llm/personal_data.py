@@ -2,15 +2,16 @@
 
 The field scores whole candidate spans, up to ``MAX_WORDS`` words that hold digits or ``@``, and dynamic
 programming picks the best division of each run of such words into entities and other words.  It is trained on
-what the patterns find in a bounded sample of the corpus.
+what the patterns find in a bounded number of runs of each kind, drawn from the whole corpus.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from functools import reduce
 from itertools import accumulate, groupby
 
 import numpy as np
@@ -18,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from xxhash import xxh64_intdigest
 
-from quoteledger.llm.common import sampled_keys, slices
+from quoteledger.llm.common import slices, stored
 
 KINDS = ["email", "ip", "card", "phone"]
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -31,8 +33,8 @@ MARKED = re.compile(r"[0-9@]\S*")
 
 MAX_WORDS = 5  # of an entity
 MAX_RUN = 12  # words of a run that takes part in training
-TRAINING_DOCS = 4_000  # documents that training looks at, at most
-TRAINING_RUNS = 1_500
+RUNS_EACH = 300  # runs with each kind of personal data that take part in training, at most
+RUNS_PLAIN = 900  # runs without any
 EDGES = " \t\n.,;:!?\"'<>[]{}#$*&%|="
 
 Span = tuple[int, int, str]
@@ -207,20 +209,49 @@ def _chances(spans: list[tuple[int, int]], scores: np.ndarray) -> np.ndarray:
     return weight * around[:, None]
 
 
-def fit_spans(docs: DataFrame, max_docs: int = TRAINING_DOCS, max_runs: int = TRAINING_RUNS) -> np.ndarray:
-    """Train on what the patterns find around digits and ``@`` in at most ``max_docs`` documents, chosen by hash.
-
-    Phone numbers are shown once more without their country code, which the patterns cannot find.
+def training_pieces(text: str) -> Iterator[str]:
+    """Runs of words with digits or ``@``, longer ones in overlapping pieces of ``MAX_RUN`` words that cut no pattern span."""
+    for run in marked_runs(text):
+        inside = set()  # words that a span begun earlier runs into
+        if len(run) > MAX_RUN:
+            starts, base = [a for a, _ in run], run[0][0]
+            for a, b, _ in pattern_spans(text[base : run[-1][1]]):
+                inside.update(range(bisect_right(starts, base + a), bisect_left(starts, base + b)))
+        for i in range(0, max(1, len(run) - MAX_WORDS + 1), MAX_RUN - MAX_WORDS + 1):
+            first, end = i, min(i + MAX_RUN, len(run))
+            while first < end and first in inside:
+                first += 1
+            while first < end and end in inside:
+                end -= 1
+            if first < end and run[end - 1][1] - run[first][0] < 500:
+                yield text[run[first][0] : run[end - 1][1]]
+
+
+def fit_spans(docs: DataFrame, runs_each: int = RUNS_EACH, runs_plain: int = RUNS_PLAIN) -> np.ndarray:
+    """Train on what the patterns find around digits and ``@`` in all documents.
+
+    Each kind gives up to ``runs_each`` runs and up to ``runs_plain`` hold none, chosen by hash, so a kind is
+    learnt however rare it is.  Phone numbers are shown once more without their country code, which the patterns
+    cannot find.
     """
+    wanted = {**dict.fromkeys(KINDS, runs_each), "": runs_plain}
 
-    def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def lowest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The runs of each kind with the lowest hashes in one partition."""
+        held: dict[str, dict[str, int]] = {kind: {} for kind in wanted}
         for text in (t for batch in batches for t in batch.column("text").to_pylist()):
-            runs = [text[r[0][0] : r[-1][1]] for r in marked_runs(text or "") if len(r) <= MAX_RUN and r[-1][1] - r[0][0] < 500]
-            yield pa.RecordBatch.from_pydict({"run": pa.array(runs, pa.string())})
-
-    chosen = F.broadcast(sampled_keys(docs, "doc_id", max_docs))
-    found = docs.select("doc_id", "text").join(chosen, "doc_id", "left_semi").select("text").mapInArrow(lines, "run string")
-    runs = [r["run"] for r in found.distinct().orderBy(F.xxhash64("run"), "run").limit(max_runs).collect()]
+            for run in training_pieces(text or ""):
+                for kind in {k for _, _, k in pattern_spans(run)} or {""}:
+                    own = held[kind]
+                    own[run] = xxh64_intdigest(run) >> 1
+                    if len(own) > 2 * wanted[kind]:
+                        held[kind] = dict(sorted(own.items(), key=lambda x: (x[1], x[0]))[: wanted[kind]])
+        rows = [(kind, run, h) for kind, own in held.items() for run, h in sorted(own.items(), key=lambda x: (x[1], x[0]))[: wanted[kind]]]
+        yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in rows], pa.string()), pa.array([x[1] for x in rows], pa.string()), pa.array([x[2] for x in rows], pa.int64())], ["kind", "run", "hash"])
+
+    found = stored(docs.select("text").mapInArrow(lowest, "kind string, run string, hash long"), "number-runs")
+    drawn = [found.where(F.col("kind") == kind).select("hash", "run").distinct().orderBy("hash", "run").limit(n).select("run") for kind, n in wanted.items()]
+    runs = sorted({r["run"] for r in reduce(DataFrame.unionByName, drawn).collect()})
     examples = [(r, pattern_spans(r)) for r in runs]
     for run, spans in list(examples):
         for a, b, kind in spans:

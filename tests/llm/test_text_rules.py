@@ -12,7 +12,7 @@ from quoteledger.llm.license_bodies import license_bodies
 from quoteledger.llm.license_scan import license_summary, scan_licenses
 from quoteledger.llm.license_texts import NOTICES, PHRASES
 from quoteledger.llm.line_cleaning import line_quality
-from quoteledger.llm.personal_data import find_personal_data, fit_spans
+from quoteledger.llm.personal_data import find_personal_data, fit_spans, training_pieces
 from quoteledger.llm.quality_model import FactorisationMachine, features, good_documents, score_quality, train_quality
 
 
@@ -137,6 +137,22 @@ def test_field_finds_what_patterns_miss_and_leaves_plain_numbers(spark):
     assert len(find_personal_data(documents(spark, []), fit_spans(documents(spark, []))).collect()) == 0
 
 
+def test_rare_kinds_are_learnt_among_many_plain_numbers(spark):
+    rng = random.Random(13)
+    texts = [" and ".join(str(rng.randint(1, 10**8)) for _ in range(10)) for _ in range(5000)]
+    for i in range(0, 5000, 500):
+        texts[i] = f"call +1 ({rng.randint(200, 999)}) 555-{rng.randint(0, 9999):04d} now"  # made-up numbers
+    new = documents(spark, ["ring (415) 555-0133 today", "in 1984 some 63815530 people"])
+    rows = sorted(find_personal_data(new, fit_spans(documents(spark, texts))).collect())
+    assert [[(s["kind"], s["start"], s["end"]) for s in r["spans"]] for r in rows] == [[("phone", 5, 19)], []]
+
+
+def test_long_runs_are_cut_between_entities():
+    number = "+1 (377) 555-0271"  # made up
+    pieces = [*training_pieces("see " + " ".join([number] * 9))]
+    assert len(pieces) > 1 and all(p.startswith("+1") and p.endswith("0271") and len(p.split()) <= 12 for p in pieces)
+
+
 def test_quality_model_on_held_out_documents(spark):
     rng = random.Random(12)
     texts = [prose(rng, 80) if i % 3 else " | ".join(prose(rng, 1) for _ in range(40)) for i in range(400)] + [None, "", "x" * 100_000]
