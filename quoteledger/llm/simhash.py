@@ -205,6 +205,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` without documents that have a near duplicate with a smaller id; a null id stays."""
-    surplus = near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(surplus, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """``docs`` without documents that have a near duplicate with a smaller id; a null id stays.
+
+    Where ids repeat, each row is judged by its own text, and of near duplicates with one id a single row stays.
+    """
+    if docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
+        surplus = near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct()
+        return docs.join(surplus, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    ordered = docs.where("doc_id is not null").orderBy("doc_id", "text").select(F.monotonically_increasing_id().alias("place"), F.struct("*").alias("doc"))
+    ordered = stored(ordered, "ordered-documents")
+    near = near_duplicates(ordered.select(F.col("place").alias("doc_id"), F.col("doc.text").alias("text")))
+    surplus = near.where("doc_id != component_id").select(F.col("doc_id").alias("place"))
+    return ordered.join(surplus, "place", "left_anti").select("doc.*").unionByName(docs.where("doc_id is null"))

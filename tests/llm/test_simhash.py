@@ -65,3 +65,11 @@ def test_one_document_of_each_group_stays_with_its_columns(spark):
     assert kept.schema == docs.schema
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 2, 3]
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_rows_that_share_an_id_are_judged_by_their_texts(spark):
+    rng = random.Random(21)
+    a, b, c = (prose(rng, 80) for _ in range(3))
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, c), (4, b), (None, a), (None, a)]
+    kept = one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, a), (2, b), (3, c), (None, a), (None, a)], key=str)
