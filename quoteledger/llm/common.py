@@ -26,6 +26,13 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so that it has an inverse modulo 2
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 
 
+def byte_letters() -> dict[int, str]:
+    """The character that stands for each byte in the entries of a byte-level vocabulary."""
+    spare = iter(range(256, 512))
+    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    return {b: chr(b if b in plain else next(spare)) for b in range(256)}
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """``df`` written once to the shared folder and read back, so lost executors cost no recomputation."""
     path = run_dir(df.sparkSession, job)

@@ -7,26 +7,31 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteledger.llm.common import space_words
+from quoteledger.llm.common import space_words, stored
 from quoteledger.llm.decontaminate import benchmark_overlap
 from quoteledger.llm.license_scan import license_summary, scan_licenses
 from quoteledger.llm.line_cleaning import line_quality
 from quoteledger.llm.mixing import cyclic_weights, mix_plan, source_key, times_taken
+from quoteledger.llm.paragraph_hash import edited_fingerprints
 from quoteledger.llm.personal_data import KINDS, find_personal_data, fit_spans
 from quoteledger.llm.quality_model import score_quality, train_quality
 from quoteledger.llm.shards import balanced_shards, text_crc32, text_size
 from quoteledger.llm.simhash import near_duplicates
+from quoteledger.llm.spelling import count_words, drop_some_letters, spelling_groups
+from quoteledger.llm.token_alignment import aligned_tokens, with_support
 from quoteledger.llm.token_files import ids_crc32, token_documents, write_token_files
 from quoteledger.llm.url_filter import filter_urls
 from quoteledger.plans.store import run_dir
 
 TOKENIZER = "byte_bpe_50k.json"
+PIECES = "piece_bpe_32k.model"
 END_ID = 2
 SHARDS = 24
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
 MIX_SHARE = 1.5  # words in the mix, as a share of all words
 MIX_REPEATS = 2  # times that a document may be taken
+MISSPELT = 31  # one in so many words of a document loses a letter
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -104,3 +109,21 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fingerprint of every document and the group of near duplicates that it belongs to."""
     return near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def word_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of all documents with the form each is a variant of; a set share of words is misspelt on purpose."""
+    return spelling_groups(count_words(_table(spark, data_dir, "documents"), drop_some_letters(MISSPELT)))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited form that ends like the next one, and how alike they are."""
+    return edited_fingerprints(_table(spark, data_dir, "documents")).withColumnRenamed("edited", "edited_sha256")
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (TOKENIZER, PIECES)]
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
+    found = aligned_tokens(_table(spark, data_dir, "documents"), *files).withColumn("groups_sha256", digest).drop("groups")
+    return with_support(stored(found, "aligned-tokens")).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

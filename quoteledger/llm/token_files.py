@@ -1,8 +1,8 @@
 """Token files: flat unsigned integers with 64-bit document offsets, written by range of document id.
 
 A folder holds, for each range of ids in ascending order, ``<name>.ids`` (all token ids of its documents,
-two bytes each where the vocabulary allows, else four, little-endian) and ``<name>.offsets`` (64-bit
-positions of the documents' first tokens, and the end), and one ``manifest`` table with a row per range:
+two bytes each where the vocabulary allows, else four, little-endian), ``<name>.offsets`` (64-bit positions
+of the documents' first tokens, and the end) and ``<name>.docs`` (their 64-bit ids), and one ``manifest`` table with a row per range:
 its place, name, documents, tokens and ``start``, the number of tokens in all ranges before it.
 """
 
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from quoteledger.llm.common import stored
+from quoteledger.llm.common import byte_letters, stored
 
 MANIFEST = "place int, name string, n_docs long, n_tokens long, width int"
 #: Latin letters; a run of them, with a space before it or not, is one unit of a byte-level vocabulary.
@@ -44,24 +44,23 @@ class Encoder:
     def __init__(self, tokenizer_file: str, end_id: int, remembered: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks are the parallelism
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.type = np.dtype("<u2" if max(self.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
         self.end = np.array([end_id], self.type).tobytes()
         self.remembered, self.known = remembered, {}
         before = self.tokenizer.pre_tokenizer
         self.by_unit = isinstance(before, pre_tokenizers.ByteLevel) and before.use_regex and not before.add_prefix_space and self.tokenizer.normalizer is None
         self.letters: dict[int, str] = {}
-        if self.by_unit:  # the character that stands for each byte in the vocabulary
-            spare = iter(range(256, 512))
-            shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
-            self.letters = {b: chr(b if b in shown else next(spare)) for b in range(256)}
+        if self.by_unit:
+            self.letters = byte_letters()
+        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(added)) if added else None
 
     def packed(self, ids: list[int]) -> bytes:
         return np.array(ids, self.type).tobytes()
 
     def encode(self, text: str) -> bytes:
         """The text's ids and the end id, as bytes of the file's integer type."""
-        if not self.by_unit or _OTHER.search(text):
+        if not self.by_unit or _OTHER.search(text) or (self.added and self.added.search(text)):
             return self.packed(self.tokenizer.encode(text, add_special_tokens=False).ids) + self.end
         known, units = self.known, _UNIT.findall(text)
         try:

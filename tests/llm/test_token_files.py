@@ -12,7 +12,6 @@ FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 def encoded(texts):
     tokenizer = Tokenizer.from_file(FILE)
-    tokenizer.encode_special_tokens = True
     return [[*tokenizer.encode(t or "", add_special_tokens=False).ids, 2] for t in texts]
 
 
