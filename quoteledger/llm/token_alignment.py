@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,34 +23,26 @@ _BETWEEN_WORDS = re.compile(r" (?=\S)(?<=\S )")
 _BYTE = re.compile(r"<0x([0-9A-F]{2})>")
 
 
-class Aligned(NamedTuple):
-    """The tokens of a piece of text: groups ``a1,a2|b1;a3|b2,b3``, linked pairs of ids, and numbers of tokens and groups."""
+#: A word's groups ``a1,a2|b1;a3|b2,b3``, linked pairs of ids, and numbers of tokens of either kind and of groups.
+Aligned = tuple[str, bytes, int, int, int]
+JOINT_WORDS = 2_000  # words encoded together
 
-    groups: str
-    links: bytes
-    n_a: int
-    n_b: int
-    n_groups: int
 
+def token_ends(spans: np.ndarray, cut: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Where each token's bytes end: at the end of its span if that is a ``cut``.
 
-def token_ends(spans: list[tuple[int, int]], sizes: list[int]) -> list[int]:
-    """Where each token's bytes end.
-
-    A span's end counts where it is a cut.  Tokens that share a character with the next one, or whose span is
-    empty, are placed inside it by the ``sizes`` of their decoded bytes.
+    Other tokens share a character with their neighbours, or have no span, and are placed behind the last cut
+    by the ``sizes`` of their decoded bytes.
     """
-    ends, last = [], 0
-    for i, ((_, end), size) in enumerate(zip(spans, sizes, strict=True)):
-        shared = end <= last or (i + 1 < len(spans) and spans[i + 1][0] < end)
-        last = last + size if shared else end
-        ends.append(last)
-    return ends
+    total = np.cumsum(sizes)
+    last = np.maximum.accumulate(np.where(cut, np.arange(len(cut)), -1))
+    return total + np.where(last < 0, 0, (spans - total)[last])
 
 
 class Aligner:
     """Aligns texts, remembering the pieces between spaces that it has met; ``remembered`` bounds these."""
 
-    def __init__(self, byte_file: str, piece_file: str, remembered: int = 500_000):
+    def __init__(self, byte_file: str, piece_file: str, remembered: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks are the parallelism
         self.a = Tokenizer.from_file(byte_file)
         self.a.encode_special_tokens = True  # their names in a text are ordinary text
@@ -62,56 +53,74 @@ class Aligner:
         self.a_bytes = [bytes(letters[c] for c in entry) if all(c in letters for c in entry) else entry.encode() for entry in entries]
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(m[1], 16)]) if (m := _BYTE.fullmatch(p)) else p.replace("▁", " ").encode() for p in pieces]
+        self.a_sizes, self.b_sizes = (np.array([len(x) for x in own]) for own in (self.a_bytes, self.b_bytes))
         before = self.a.pre_tokenizer
         parted = isinstance(before, pre_tokenizers.ByteLevel) and before.use_regex and self.a.normalizer is None
         self.by_word = parted and not any("▁" in p.lstrip("▁") for p in pieces)
         self.remembered, self.known = remembered, {}
 
-    def align(self, text: str) -> Aligned | None:
-        """The tokens of a space and ``text``; None where either tokenizer's bytes differ from these."""
+    def align(self, words: list[str]) -> list[Aligned | None]:
+        """The tokens of each word and the space before it; None where either tokenizer's bytes differ from these.
+
+        Words are encoded together, as one text; if its bytes are not kept, each half is tried again.
+        """
+        text = " ".join(words)
         whole = f" {text}".encode()
-        encoded = self.a.encode(f" {text}", add_special_tokens=False)
-        a, b = encoded.ids, list(self.b.encode(text, return_type="proto").pieces)
-        a_bytes, b_bytes = [self.a_bytes[i] for i in a], [self.b_bytes[p.id] for p in b]
-        if b"".join(a_bytes) != whole or b"".join(b_bytes) != whole:
-            return None
-        at = range(len(whole) + 1)  # the byte at which each character begins
-        if len(whole) > len(text) + 1:
-            at = [0, *np.cumsum([len(c.encode()) for c in f" {text}"]).tolist()]
-        a_ends = token_ends([(at[start], at[end]) for start, end in encoded.offsets], [len(x) for x in a_bytes])
-        b_ends = token_ends([(p.begin + 1 if i else 0, p.end + 1) for i, p in enumerate(b)], [len(x) for x in b_bytes])
-        return _linked(a, a_ends, [p.id for p in b], b_ends)
-
-    def words(self, text: str) -> list[Aligned] | None:
-        """Aligned pieces that make up ``text``; None where its bytes are not kept."""
-        if not text:
-            return None
-        known, found = self.known, []
-        for word in _BETWEEN_WORDS.split(text) if self.by_word else [text]:
-            own = known.get(word, self)
-            if own is self:
-                own = self.align(word)
-                if len(word) <= 64:
-                    if len(known) >= self.remembered:
-                        known.clear()
-                    known[word] = own
-            if own is None:
-                return None
-            found.append(own)
-        return found
-
-
-def _linked(a: list[int], a_ends: list[int], b: list[int], b_ends: list[int]) -> Aligned:
-    i = j = first_a = first_b = 0
-    groups, links = [], []
-    while i < len(a):
-        links.append(a[i] << 32 | b[j])
-        a_end, b_end = a_ends[i], b_ends[j]
-        i, j = i + (a_end <= b_end), j + (b_end <= a_end)
-        if a_end == b_end:
-            groups.append(f"{','.join(map(str, a[first_a:i]))}|{','.join(map(str, b[first_b:j]))}")
-            first_a, first_b = i, j
-    return Aligned(";".join(groups), np.array(links, np.int64).tobytes(), len(a), len(b), len(groups))
+        encoded, pieces = self.a.encode(f" {text}", add_special_tokens=False), self.b.encode(text, return_type="proto").pieces
+        a_ids, b_ids = encoded.ids, [p.id for p in pieces]
+        if any(b"".join(map(table.__getitem__, ids)) != whole for table, ids in ((self.a_bytes, a_ids), (self.b_bytes, b_ids))):
+            half = len(words) // 2
+            return [*self.align(words[:half]), *self.align(words[half:])] if half else [None]
+        a_ids, b_ids = np.array(a_ids), np.array(b_ids)
+        a_spans, b_spans = np.array([end for _, end in encoded.offsets]), np.array([p.end + 1 for p in pieces])
+        if len(whole) > len(text) + 1:  # from characters to bytes
+            codes = np.frombuffer(whole, np.uint8)
+            a_spans = np.append(np.flatnonzero(codes & 0xC0 != 0x80), len(whole))[a_spans]
+        # Tokens of one character end alike: the last of the first tokenizer's, the first of the second's stand at a cut.
+        a_ends = token_ends(a_spans, np.append(a_spans[1:] != a_spans[:-1], True), self.a_sizes[a_ids])
+        b_ends = token_ends(b_spans, np.append(False, b_spans[1:] != b_spans[:-1]), self.b_sizes[b_ids])
+        return _linked(a_ids, a_ends, b_ids, b_ends, np.cumsum([len(w.encode()) + 1 for w in words]))
+
+    def words(self, texts: list[str]) -> list[list[Aligned | None]]:
+        """For each text, the aligned words that make it up; one is None where bytes are not kept."""
+        parts = [(_BETWEEN_WORDS.split(t) if self.by_word else [t]) if t else [] for t in texts]
+        used = {w for own in parts for w in own}
+        if len(self.known) > self.remembered:
+            self.known = {w: self.known[w] for w in used if w in self.known}
+        new = [w for w in used if w not in self.known]
+        alone = [w for w in new if not self.by_word or w[0].isspace() or w[-1].isspace()]
+        joint = [*{*new}.difference(alone)]
+        for some in [*(joint[a : a + JOINT_WORDS] for a in range(0, len(joint), JOINT_WORDS)), *([w] for w in alone)]:
+            self.known.update(zip(some, self.align(some), strict=True))
+        rows = [[self.known[w] for w in own] for own in parts]
+        for word in new:
+            if len(word) > 64:
+                del self.known[word]
+        return rows
+
+
+def _linked(a: np.ndarray, a_ends: np.ndarray, b: np.ndarray, b_ends: np.ndarray, word_ends: np.ndarray) -> list[Aligned]:
+    """Groups and links of tokens that end at the given bytes, for each word."""
+    cuts = np.intersect1d(a_ends, b_ends, assume_unique=True)
+    # The ids of each group in a row, the first tokenizer's before the second's, with what follows each.
+    group = np.concatenate([np.searchsorted(cuts, a_ends), np.searchsorted(cuts, b_ends)])
+    last = cuts[group] == np.concatenate([a_ends, b_ends])
+    order = np.argsort(group * 2 + (np.arange(len(group)) >= len(a)), kind="stable")
+    after = np.where(last, np.where(np.arange(len(group)) < len(a), "|", ";"), ",")
+    shown = [f"{i}{c}" for i, c in zip(np.concatenate([a, b])[order].tolist(), after[order].tolist(), strict=True)]
+    # Each token of the first is linked to those of the second between its first and last byte.
+    low = np.searchsorted(b_ends, np.append(0, a_ends[:-1]), "right")
+    count = np.searchsorted(b_ends, a_ends) - low + 1
+    upto = np.cumsum(count)
+    other = np.arange(upto[-1]) - np.repeat(upto - count - low, count)
+    links = np.repeat(a << 32, count) | b[other]
+    ends = zip(*(np.searchsorted(x, word_ends, "right").tolist() for x in (a_ends, b_ends, cuts)), strict=True)
+    found, i, j, k, at = [], 0, 0, 0, 0
+    for i_end, j_end, k_end in ends:
+        to = int(upto[i_end - 1])
+        found.append(("".join(shown[i + j : i_end + j_end])[:-1], links[at:to].tobytes(), i_end - i, j_end - j, k_end - k))
+        i, j, k, at = i_end, j_end, k_end, to
+    return found
 
 
 _aligners: dict[tuple, Aligner] = {}  # one for each Python worker, which serves many tasks
@@ -131,8 +140,8 @@ def aligned_tokens(docs: DataFrame, byte_file: str, piece_file: str) -> DataFram
         place = TaskContext.get().partitionId() << 40
         for batch in (part for batch in batches for part in slices(batch, 4 << 20)):
             rows, pairs, times = [], [], []
-            for text in batch.column("text"):
-                words = aligner.words(text.as_py() or "") or []
+            for words in aligner.words([t or "" for t in batch.column("text").to_pylist()]):
+                words = [] if None in words else words
                 groups, links, n_a, n_b, n_groups = zip(*words, strict=True) if words else ((), (), (), (), ())
                 own, count = np.unique(np.frombuffer(b"".join(links), np.int64), return_counts=True)
                 pairs.append(own)

@@ -1,6 +1,7 @@
 import os
 from collections import Counter, defaultdict
 
+import numpy as np
 from corpus_rows import documents, odd_texts
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -75,11 +76,12 @@ def test_rare_pairs_are_joined(spark, monkeypatch):
 
 
 def test_spans_place_tokens_and_bytes_part_characters():
-    assert token_ends([(0, 1), (1, 4), (1, 4), (1, 4), (4, 5)], [1, 1, 1, 1, 1]) == [1, 2, 3, 4, 5]
-    assert token_ends([(0, 1), (1, 1), (1, 1), (1, 4)], [1, 1, 1, 1]) == [1, 2, 3, 4]
+    spans, cut = np.array([2, 4, 4, 4, 5]), np.array([True, False, False, True, True])
+    assert token_ends(np.array([2, 5, 5, 5, 6]), cut, np.array([2, 1, 1, 1, 1])).tolist() == [2, 3, 4, 5, 6]
+    assert token_ends(spans, cut, np.array([2, 1, 0, 1, 1])).tolist() == [2, 3, 3, 4, 5]
 
 
-def test_small_memory_gives_the_same(spark):
-    small = Aligner(*FILES, remembered=2)
-    text = "one two three one two 漢字 three"
-    assert [w.groups for w in small.words(text)] == [w.groups for w in Aligner(*FILES).words(text)]
+def test_small_memory_gives_the_same():
+    small, large = Aligner(*FILES, remembered=2), Aligner(*FILES)
+    for text in ["one two three one two 漢字 three", "two a▁b " + "x" * 100, "one two"]:
+        assert small.words([text, "one"]) == large.words([text, "one"])
