@@ -21,8 +21,6 @@ from quoteledger.schemas import (
     STRONG_MOVE_PCT,
 )
 
-ISO_SECONDS_Z = "yyyy-MM-dd'T'HH:mm:ss'Z'"
-
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -55,14 +53,22 @@ def try_parse_feed_time(c) -> Column:
     return _extended(_col(c)).try_cast("timestamp_ntz")
 
 
+def iso_text(ts: Column) -> Column:
+    """A timestamp as ISO-8601 text, with its fraction if there is one.
+
+    The cast to text reads the wall clock as it is; ``date_format`` would move times that the session's zone skips.
+    """
+    return F.replace(ts.cast("string"), F.lit(" "), F.lit("T"))
+
+
 def normalize_timestamp(c) -> Column:
     """Feed time printed to whole seconds with a literal ``Z``; NULL stays NULL."""
-    return F.date_format(parse_feed_time(c), ISO_SECONDS_Z)
+    return F.concat(F.substring(iso_text(parse_feed_time(c)), 1, 19), F.lit("Z"))
 
 
 def whole_seconds(c) -> Column:
     """Feed time as a timestamp cut to whole seconds, offset dropped unconverted."""
-    return F.to_timestamp_ntz(normalize_timestamp(c), F.lit(ISO_SECONDS_Z))
+    return normalize_timestamp(c).cast("timestamp_ntz")
 
 
 def high_value_flag(cap) -> Column:

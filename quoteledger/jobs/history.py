@@ -24,6 +24,8 @@ AS_OF_TIME = _dt.datetime(2025, 2, 15, 12, 0, 0)
 # The change-feed week.
 CHANGES_FROM = _dt.datetime(2025, 3, 1)
 CHANGES_TO = _dt.datetime(2025, 3, 8)
+# Merges since then are undone and replaced.
+REWIND_TO = _dt.datetime(2025, 3, 1)
 # The calendar span of the daily panel.
 PANEL_FIRST_DAY = _dt.date(2025, 1, 1)
 PANEL_LAST_DAY = _dt.date(2025, 3, 31)
@@ -50,6 +52,13 @@ def history_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.publish(spark, B.catch_up(history, read_quotes(spark, data_dir)), "history_catch_up")
 
 
+def history_rewind(spark: SparkSession, data_dir: str, since: _dt.datetime = REWIND_TO) -> DataFrame:
+    """The stored history without its merges since a date, rebuilt from the quotes since then."""
+    store = HistoryStore(spark, f"{run_dir(spark, 'history_rewind')}/history")
+    store.publish(read_history(spark, data_dir))
+    return B.publish_rebuilt(store, read_quotes(spark, data_dir), since)
+
+
 def merge_staged_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged batch merged into the stored history, published as a new version."""
     store = HistoryStore(spark, f"{run_dir(spark, 'merge_staged_batch')}/history")

@@ -128,6 +128,21 @@ def merge(history: DataFrame, batch: DataFrame, merge_time) -> tuple[DataFrame,
     return new_history, inserted
 
 
+def rewind(history: DataFrame, since) -> DataFrame:
+    """The history as it was before the first merge at ``since`` or later.
+
+    Versions that such merges opened are dropped and those that they closed are open again; versions closed
+    earlier stay as they are.
+    """
+    since = clock_literal(since)
+    reopened = ~F.col("is_current") & (F.col("eff_end_date") >= since)
+    return history.filter(F.col("eff_start_date") < since).select(
+        *HISTORY_COLUMNS[:11],
+        F.when(reopened, F.lit(OPEN_END_TEXT).cast("timestamp_ntz")).otherwise(F.col("eff_end_date")).alias("eff_end_date"),
+        (F.col("is_current") | reopened).alias("is_current"),
+    )
+
+
 def check_lengths(inserted: DataFrame) -> None:
     """Raise :class:`LengthLimitError` if any row to be inserted breaks a length limit."""
     bad = inserted.filter(~F.col("length_ok")).select("id", "symbol", "name", "trend").limit(5).collect()

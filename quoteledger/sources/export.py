@@ -2,17 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-
-def iso_timestamp(c: Column) -> Column:
-    """ISO-8601 text to the second, plus the fraction when it is not zero."""
-    micros = F.pmod(F.unix_micros(c.cast("timestamp")), F.lit(1_000_000))
-    frac = F.regexp_replace(F.lpad(micros.cast("string"), 6, "0"), "0+$", "")
-    base = F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss")
-    return F.when(micros == 0, base).otherwise(F.concat(base, F.lit("."), frac))
+from quoteledger.functions.enrich import iso_text
 
 
 def to_json_lines(df: DataFrame) -> DataFrame:
@@ -21,7 +15,7 @@ def to_json_lines(df: DataFrame) -> DataFrame:
     for f in df.schema.fields:
         c = F.col(f.name)
         if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
-            c = iso_timestamp(c)
+            c = iso_text(c)
         cols.append(c.alias(f.name))
     return df.select(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).alias("json"))
 

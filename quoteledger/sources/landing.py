@@ -51,10 +51,12 @@ def decode(pages: DataFrame) -> DataFrame:
     """
     # A key that is repeated in a record keeps its last value instead of failing the page.
     pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # The body must be one whole value: with text after the array the wrapper's own last key is not reached.
-    wrapped = F.concat(F.lit('{"page":'), F.col("body"), F.lit(f',"{_END}":1}}'))
+    # The body must be one whole value: any text after it adds to the inner array or keeps the last key from being reached.
+    wrapped = F.concat(F.lit('{"page":['), F.col("body"), F.lit(f',"{_END}"],"{_END}":1}}'))
     whole = F.from_json(wrapped, f"page array<variant>, `{_END}` int", {"allowSingleQuotes": "false"})
-    d = pages.withColumn("_whole", whole).withColumn("elements", F.when(F.col(f"_whole.{_END}") == 1, F.col("_whole.page"))).drop("_whole")
+    alone = (F.col(f"_whole.{_END}") == 1) & (F.size("_whole.page") == 2)
+    value = F.try_variant_get(F.get("_whole.page", F.lit(0)), "$", "array<variant>")
+    d = pages.withColumn("_whole", whole).withColumn("elements", F.when(alone, value)).drop("_whole")
     return d.withColumn("objects", F.transform("elements", as_object))
 
 

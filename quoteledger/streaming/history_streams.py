@@ -14,6 +14,9 @@ greatest ``landed_at``).  Nothing tells when a snapshot is complete, so all rows
 are kept: when more rows of a merged snapshot land, or a snapshot that arrived
 before one already merged, the versions of the assets concerned are worked out
 anew and the history is restated.
+
+A page is one batch, merged at its fetch.  Pages are kept too; one that comes late takes the history back
+to its fetch, from where all pages are merged again.
 """
 
 from __future__ import annotations
@@ -24,10 +27,11 @@ from pyspark.sql import functions as F
 from quoteledger.functions.enrich import enrich
 from quoteledger.operators.quotes import distinct_quotes
 from quoteledger.operators.replay import replay
+from quoteledger.operators.scd2 import rewind
 from quoteledger.plans.ordered_apply import apply_rejecting
 from quoteledger.plans.publish import publish_history, require_lengths
 from quoteledger.plans.store import HistoryStore
-from quoteledger.schemas import HISTORY_COLUMNS
+from quoteledger.schemas import FEED_BODIES, HISTORY_COLUMNS
 from quoteledger.sources import landing as L
 from quoteledger.streaming.quote_streams import seen_by_poll, whole_snapshots
 from quoteledger.streaming.seen import SeenRows
@@ -91,28 +95,63 @@ def start_quotes_history(
     return writer.start()
 
 
+def seen_pages(spark: SparkSession, root: str) -> SeenRows:
+    """Landed pages that a stream has delivered, by the day of their fetch."""
+    return SeenRows(spark, root, FEED_BODIES, F.datediff(F.to_date("fetched_at"), F.lit("1970-01-01").cast("date")))
+
+
+def quarantined_pages(spark: SparkSession, quarantine_dir: str, until: int | None = None) -> DataFrame:
+    """Rejected pages with their reason, as last decided.
+
+    Each micro-batch adds its decisions; one without a reason takes back an earlier rejection.  ``until`` names
+    the last micro-batch to regard.
+    """
+    last = F.max(F.struct("epoch", "http_status", "reason", "body")).alias("last")
+    decisions = spark.read.parquet(quarantine_dir)
+    if until is not None:
+        decisions = decisions.filter(F.col("epoch") <= until)
+    decided = decisions.groupBy(*L.PAGE_KEY).agg(last)
+    return decided.filter(F.col("last.reason").isNotNull()).select(*L.PAGE_KEY, "last.http_status", "last.reason", "last.body")
+
+
 def merge_pages_micro_batch(
-    spark: SparkSession, store: HistoryStore, batch: DataFrame, epoch: int, quarantine_dir: str
+    spark: SparkSession, store: HistoryStore, seen: SeenRows, batch: DataFrame, epoch: int, quarantine_dir: str
 ) -> None:
-    """Validate, quarantine and merge the pages of one micro-batch, in landing order."""
+    """Validate, quarantine and merge the pages of one micro-batch, in landing order.
+
+    Pages seen before are left out.  When a page comes after later ones were merged, the history goes back to
+    the time before its fetch and all pages since then are merged again, which may also change which of them
+    break a length limit.
+    """
     if _already_applied(store, epoch):
         return
-    checked = L.validate_pages(batch).checkpoint(eager=True)
-    rejected = checked.filter(~F.col("accepted")).select(*L.PAGE_KEY, "http_status", "reason", "body")
-    accepted = checked.filter(F.col("accepted"))
-    rows = L.page_records(checked, only=F.col("accepted"))
-    staged = enrich(rows, F.col("fetched_at"), keep=L.PAGE_KEY)
     order = ["fetched_at", "snapshot_id", "page"]
+    fresh, _ = seen.add(batch, epoch)
+    checked = L.validate_pages(fresh).checkpoint(eager=True)
+    decided = checked.filter(~F.col("accepted")).select(*L.PAGE_KEY, "http_status", "reason", "body")
+    first = checked.filter("accepted").agg(F.min(F.struct(*order)).alias("page")).first()["page"]
+    merged = seen.rows(epoch - 1).agg(F.max(F.struct(*order)).alias("page")).first()["page"]
     store.ensure()
-    history, too_long = apply_rejecting(store.read_open(), staged, "fetched_at", order)
-    extra = accepted.join(too_long, list(L.PAGE_KEY), "left_semi").select(
-        *L.PAGE_KEY, "http_status", F.lit("length_limit").alias("reason"), "body"
-    )
-    rejected = rejected.unionByName(extra)
-    rejected.write.mode("overwrite").parquet(f"{quarantine_dir}/epoch={epoch}")
-    publish_history(
-        spark, history.withColumn("length_ok", F.lit(True)), "feed_stream", store=store, note=f"epoch={epoch}"
-    )
+    late = first is not None and merged is not None and tuple(first) < tuple(merged)
+    start = store.read_open()
+    if late:
+        start = rewind(store.read(), first["fetched_at"])
+        checked = L.validate_pages(seen.rows(epoch).filter(F.col("fetched_at") >= F.lit(first["fetched_at"]).cast("timestamp_ntz"))).checkpoint(eager=True)
+    staged = enrich(L.page_records(checked, only=F.col("accepted")), F.col("fetched_at"), keep=L.PAGE_KEY)
+    history, too_long = apply_rejecting(start, staged, "fetched_at", order)
+    accepted = checked.filter("accepted").select(*L.PAGE_KEY, "http_status", "body")
+    limited = accepted.join(too_long, list(L.PAGE_KEY), "left_semi")
+    decided = decided.unionByName(limited.withColumn("reason", F.lit("length_limit")))
+    if late:
+        before = quarantined_pages(spark, quarantine_dir, until=epoch - 1)
+        freed = accepted.join(before.filter("reason = 'length_limit'"), list(L.PAGE_KEY), "left_semi").join(too_long, list(L.PAGE_KEY), "left_anti")
+        decided = decided.unionByName(freed.withColumn("reason", F.lit(None).cast("string")))
+    decided.write.mode("overwrite").parquet(f"{quarantine_dir}/epoch={epoch}")
+    note = f"epoch={epoch}"
+    if late:
+        store.restate(history.checkpoint(eager=True), note)
+    else:
+        publish_history(spark, history.withColumn("length_ok", F.lit(True)), "feed_stream", store=store, note=note)
     store.compact_every()
 
 
@@ -123,10 +162,16 @@ def start_feed_history(
     checkpoint: str,
     quarantine_dir: str,
     available_now: bool = True,
+    pages_dir: str | None = None,
 ):
-    """Start the stream that merges every landed page into ``store``, quarantining rejects."""
+    """Start the stream that merges every landed page into ``store``, quarantining rejects.
+
+    The pages are kept in ``pages_dir`` (by default beside the checkpoint), so that repeats count once and late
+    pages find their place.  :func:`quarantined_pages` reads the rejects.
+    """
+    seen = seen_pages(spark, pages_dir or f"{checkpoint.rstrip('/')}-pages")
     writer = pages_stream.writeStream.foreachBatch(
-        lambda df, epoch: merge_pages_micro_batch(spark, store, df, epoch, quarantine_dir)
+        lambda df, epoch: merge_pages_micro_batch(spark, store, seen, df, epoch, quarantine_dir)
     ).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)

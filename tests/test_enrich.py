@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quoteledger.functions.conform import conform
 from quoteledger.functions.enrich import enrich, high_value_flag, normalize_timestamp, trend_label
 from quoteledger.schemas import STAGED_COLUMNS
+from quoteledger.sources.export import to_json_lines
 
 NAN = float("nan")
 
@@ -41,6 +42,18 @@ def test_feed_times_lose_fraction_and_offset(spark):
     assert column_of(spark, "string", normalize_timestamp, *times) == ["2031-12-31T23:59:59Z", "2031-02-03T04:05:06Z", "2031-02-03T04:05:06Z", None]
 
 
+def test_times_that_the_session_zone_skips_or_repeats_stay(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        times = ["2025-03-09T02:30:00.25Z", "2025-11-02T01:30:00-05:00"]
+        assert column_of(spark, "string", normalize_timestamp, *times) == ["2025-03-09T02:30:00Z", "2025-11-02T01:30:00Z"]
+        row = spark.sql("select timestamp_ntz'2025-03-09 02:30:00.25' a, timestamp_ntz'2025-03-09 02:30:00' b, cast(null as timestamp_ntz) c")
+        assert to_json_lines(row).first()["json"] == '{"a":"2025-03-09T02:30:00.25","b":"2025-03-09T02:30:00","c":null}'
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_a_record_keeps_its_identity_and_gains_the_clock(spark):
     quotes = spark.createDataFrame(
         [("tin-coin", "tiñ", " Tin ", NAN, 7.0, None, NAN, 12), (None, None, None, None, None, None, None, 13)],

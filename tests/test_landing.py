@@ -42,6 +42,8 @@ def test_reasons_in_order(spark):
         (200, json.dumps([{**GOOD, "current_price": None}])),
         (200, json.dumps([GOOD]).replace("1.5", "NaN")),
         (200, json.dumps({"error": "x"})),
+        (200, json.dumps([GOOD]) + ',"total":1'),
+        (200, json.dumps([GOOD]) + "," + json.dumps([GOOD])),
     ]
     assert _reasons(spark, bodies) == [
         ("http_status", 1),
@@ -57,6 +59,8 @@ def test_reasons_in_order(spark):
         (None, 1),
         (None, 1),
         ("not_array", None),
+        ("not_array", None),
+        ("not_array", None),
     ]
 
 
