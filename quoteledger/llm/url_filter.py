@@ -98,13 +98,13 @@ def mine_rules(labelled: DataFrame, min_support: float, min_confidence: float, m
 
 
 def match_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
-    """``page_id`` of pages that a mined rule covers, with the surest rule's confidence.
+    """``host`` and ``path`` of pages that a mined rule covers, once each, with the surest rule's confidence.
 
     Inverted index: a page meets only rules of whose rarest element it holds a token.
     """
-    tokens = pages.select("page_id", url_tokens(F.col("host"), F.col("path")).alias("held"))
-    met = tokens.select("page_id", "held", F.explode("held").alias("probe")).join(rules, "probe")
-    return met.where(F.forall("tokens", lambda t: F.arrays_overlap(t, F.col("held")))).groupBy("page_id").agg(F.max("confidence").alias("confidence"))
+    tokens = pages.select("host", "path").distinct().withColumn("held", url_tokens(F.col("host"), F.col("path")))
+    met = tokens.select("host", "path", "held", F.explode("held").alias("probe")).join(rules, "probe")
+    return met.where(F.forall("tokens", lambda t: F.arrays_overlap(t, F.col("held")))).groupBy("host", "path").agg(F.max("confidence").alias("confidence"))
 
 
 def filter_urls(
@@ -114,13 +114,13 @@ def filter_urls(
 
     ``labels`` has ``page_id`` and boolean ``bad`` for some pages.  A fixed rule decides where one covers the
     URL; elsewhere a mined rule that matches blocks the page, and all others are allowed.  A null URL or one
-    without ``://`` has an empty host and path and is allowed; rows that share a ``page_id`` share what is
-    mined for any of them, and with a null id no mined rule applies.  Without labels nothing is mined.
+    without ``://`` has an empty host and path and is allowed; every row is judged by its own URL, whatever its
+    ``page_id``.  Without labels nothing is mined.
     """
     parts = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     marks = labels.groupBy("page_id").agg(F.bool_or("bad").alias("bad"))
     mined = mine_rules(parts.join(marks, "page_id"), min_support, min_confidence, min_deviation)
-    judged = parts.join(match_rules(parts, mined), "page_id", "left").withColumn("rule", fixed_rule(F.col("host"), F.col("path"), rules))
+    judged = parts.join(match_rules(parts, mined), ["host", "path"], "left").withColumn("rule", fixed_rule(F.col("host"), F.col("path"), rules))
     of_rule = reduce(lambda e, r: e.when(F.col("rule") == r, F.lit(rules[r])), rules, F.when(F.lit(False), F.lit("")))
     verdict = F.coalesce(of_rule, F.when(F.col("confidence").isNotNull(), F.lit("block")).otherwise(F.lit("allow")))
     return judged.select("page_id", "host", "path", "rule", verdict.alias("verdict"))

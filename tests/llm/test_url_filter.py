@@ -34,6 +34,14 @@ def test_mined_combinations_block_other_pages(spark):
     assert [r["verdict"] for r in rows] == ["block" if i % 4 == 1 else "allow" for i in range(200)]
 
 
+def test_pages_that_share_an_id_are_judged_by_their_own_urls(spark):
+    urls = [(i, f"http://x.net/{'pills' if i % 4 == 1 else 'books'}/{i}") for i in range(100)]
+    pages = spark.createDataFrame([*urls, (500, "http://y.net/pills"), (500, "http://y.net/tea"), (None, "http://y.net/pills")], "page_id long, url string")
+    labels = spark.createDataFrame([(i, i % 4 == 1) for i in range(100)], "page_id long, bad boolean")
+    rows = filter_urls(pages, labels, RULES, min_support=0.02).where("host = 'y.net'").collect()
+    assert sorted((r["path"], r["verdict"]) for r in rows) == [("/pills", "block"), ("/pills", "block"), ("/tea", "allow")]
+
+
 def test_late_words_of_long_urls_are_mined(spark):
     slug = "-".join(f"word{chr(97 + i)}" for i in range(25))  # the same on every page
     urls = [f"http://x.net/{slug}/{'cheap' if i % 2 else 'fine'}/{'pills' if i % 4 < 2 else 'books'}" for i in range(200)]
