@@ -34,10 +34,10 @@ def item_words(text: Column) -> Column:
 
 
 def item_windows(benchmark: DataFrame) -> DataFrame:
-    """Distinct windows of all items: their ``words`` and the sorted ``items`` that hold them."""
+    """Distinct windows of all items: their ``words`` and the sorted ``items`` that hold them, without null ids."""
     cut = lambda w: F.when(F.size(w) > 0, F.transform(F.sequence(F.lit(1), F.greatest(F.size(w) - WINDOW + 1, F.lit(1))), lambda i: F.slice(w, i, WINDOW)))
     each = benchmark.select(F.col("item_id").cast("string").alias("item"), F.explode(let(item_words(F.col("text")), cut)).alias("words"))
-    return each.where("item is not null").groupBy("words").agg(F.array_sort(F.collect_set("item")).alias("items"))
+    return each.groupBy("words").agg(F.array_sort(F.collect_set("item")).alias("items"))
 
 
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
@@ -182,8 +182,9 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, block_windows: int
     """For every document: ``doc_id``, ``n_words``, ``n_hit`` (words inside a benchmark window) and ``items``.
 
     ``items`` are the ids, as strings in order, of items with a window in the document.  Documents and items
-    without words (null, empty) match nothing; items without an id are left out; items that share an id count
-    as one.  A benchmark of any size is held block by block, and all blocks are searched in one pass.
+    without words (null, empty) match nothing; items without an id count for ``n_hit`` but are not listed; items
+    that share an id count as one.  Every task holds all windows of the benchmark, in blocks, so a benchmark
+    must fit a task's memory; all blocks are searched in one pass.
     """
     blocks = _blocks(docs, benchmark, block_windows)
 

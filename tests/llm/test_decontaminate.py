@@ -19,7 +19,7 @@ def brute(text, items):
             for i in range(len(doc) - len(w) + 1):
                 if doc[i : i + len(w)] == w:
                     hit |= {*range(i, i + len(w))}
-                    found.add(str(item))
+                    found |= {str(item)} if item is not None else set()
     return len(doc), len(hit), sorted(found)
 
 
@@ -27,11 +27,11 @@ def brute(text, items):
 def case():
     rng = random.Random(5)
     passages = [prose(rng, n) for n in (40, 30, 10, 11, 6, 2, 1)]
-    items = [*enumerate(passages), (7, None), (8, ""), (9, "..."), (10, passages[0]), (3, passages[1]), (None, passages[2]), (12, "the the the the the the the the the the the the")]
+    items = [*enumerate(passages), (7, None), (8, ""), (9, "..."), (10, passages[0]), (3, passages[1]), (None, passages[2]), (None, "a window of an item that has no id and stands elsewhere too"), (12, "the the the the the the the the the the the the")]
     cut = passages[0].split()
     texts = odd_texts(7) + [
         passages[0], f"before {passages[0]} after {passages[0]}", " ".join(cut[3:12]), " ".join(cut[3:13]), "-".join(cut[5:30]).upper(), f"{passages[4]} {passages[5]}{passages[6]}",
-        " ".join(cut[25:]) + " " + " ".join(passages[1].split()[:15]), "the " * 25, "the " * 9, " ".join([*cut[:9], "x", *cut[9:]]),
+        " ".join(cut[25:]) + " " + " ".join(passages[1].split()[:15]), "a window of an item that has no id and stands", "the " * 25, "the " * 9, " ".join([*cut[:9], "x", *cut[9:]]),
     ]
     return texts, items
 
@@ -41,7 +41,7 @@ def test_overlap_equals_a_search_for_every_window(spark, case, block):
     texts, items = case
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     rows = sorted(benchmark_overlap(documents(spark, texts), benchmark, block).collect())
-    expected = [brute(t, [i for i in items if i[0] is not None]) for t in texts]
+    expected = [brute(t, items) for t in texts]
     assert [(r["n_words"], r["n_hit"], r["items"]) for r in rows] == expected
     assert sum(e[1] > 0 for e in expected) >= 8
 
@@ -50,7 +50,7 @@ def test_clean_documents_stay_as_they_are(spark, case):
     texts, items = case
     docs, benchmark = documents(spark, texts), spark.createDataFrame(items, "item_id long, text string")
     kept = without_benchmark(docs, benchmark)
-    clean = [i for i, t in enumerate(texts) if not brute(t, [i for i in items if i[0] is not None])[1]]
+    clean = [i for i, t in enumerate(texts) if not brute(t, items)[1]]
     assert kept.schema == docs.schema
     assert sorted(r["doc_id"] for r in kept.collect()) == clean
     assert without_benchmark(docs, benchmark.limit(0)).count() == len(texts)
