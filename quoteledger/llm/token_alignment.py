@@ -62,18 +62,22 @@ class Aligner:
     def align(self, words: list[str]) -> list[Aligned | None]:
         """The tokens of each word and the space before it; None where either tokenizer's bytes differ from these.
 
-        Words are encoded together, as one text; if its bytes are not kept, each half is tried again.
+        Words are encoded together, as one text; if its bytes are not kept, each half is tried again.  In plain
+        ASCII every piece covers its own bytes; elsewhere the pieces' spans are asked for.
         """
         text = " ".join(words)
         whole = f" {text}".encode()
-        encoded, pieces = self.a.encode(f" {text}", add_special_tokens=False), self.b.encode(text, return_type="proto").pieces
-        a_ids, b_ids = encoded.ids, [p.id for p in pieces]
+        plain = len(whole) == len(text) + 1
+        encoded = self.a.encode(f" {text}", add_special_tokens=False)
+        pieces = [] if plain else self.b.encode(text, return_type="proto").pieces
+        a_ids, b_ids = encoded.ids, self.b.encode(text) if plain else [p.id for p in pieces]
         if any(b"".join(map(table.__getitem__, ids)) != whole for table, ids in ((self.a_bytes, a_ids), (self.b_bytes, b_ids))):
             half = len(words) // 2
             return [*self.align(words[:half]), *self.align(words[half:])] if half else [None]
         a_ids, b_ids = np.array(a_ids), np.array(b_ids)
-        a_spans, b_spans = np.array([end for _, end in encoded.offsets]), np.array([p.end + 1 for p in pieces])
-        if len(whole) > len(text) + 1:  # from characters to bytes
+        a_spans = np.array([end for _, end in encoded.offsets])
+        b_spans = np.cumsum(self.b_sizes[b_ids]) if plain else np.array([p.end + 1 for p in pieces])
+        if not plain:  # from characters to bytes
             codes = np.frombuffer(whole, np.uint8)
             a_spans = np.append(np.flatnonzero(codes & 0xC0 != 0x80), len(whole))[a_spans]
         # Tokens of one character end alike: the last of the first tokenizer's, the first of the second's stand at a cut.
@@ -89,8 +93,10 @@ class Aligner:
             self.known = {w: self.known[w] for w in used if w in self.known}
         new = [w for w in used if w not in self.known]
         alone = [w for w in new if not self.by_word or w[0].isspace() or w[-1].isspace()]
-        joint = [*{*new}.difference(alone)]
-        for some in [*(joint[a : a + JOINT_WORDS] for a in range(0, len(joint), JOINT_WORDS)), *([w] for w in alone)]:
+        joint = {*new}.difference(alone)
+        plain = {w for w in joint if w.isascii()}
+        parts_of = lambda words: [words[a : a + JOINT_WORDS] for a in range(0, len(words), JOINT_WORDS)]
+        for some in [*parts_of([*plain]), *parts_of([*joint - plain]), *([w] for w in alone)]:
             self.known.update(zip(some, self.align(some), strict=True))
         rows = [[self.known[w] for w in own] for own in parts]
         for word in new:
