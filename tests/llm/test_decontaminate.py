@@ -4,6 +4,7 @@ import re
 import pytest
 from corpus_rows import documents, odd_texts, prose
 
+from quoteledger.llm import decontaminate
 from quoteledger.llm.decontaminate import benchmark_overlap, without_benchmark
 
 
@@ -36,16 +37,37 @@ def case():
     return texts, items
 
 
-@pytest.mark.parametrize("block", [1_000_000, 7])
-def test_overlap_equals_a_search_for_every_window(spark, case, block):
+@pytest.fixture(params=["10MB", "-1"], ids=["small tables broadcast", "all joins shuffled"])
+def joins(spark, request):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", request.param)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_overlap_equals_a_search_for_every_window(spark, case, joins):
     texts, items = case
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    rows = sorted(benchmark_overlap(documents(spark, texts), benchmark, block).collect())
+    rows = sorted(benchmark_overlap(documents(spark, texts), benchmark).collect())
     expected = [brute(t, items) for t in texts]
     assert [(r["n_words"], r["n_hit"], r["items"]) for r in rows] == expected
     assert sum(e[1] > 0 for e in expected) >= 8
 
 
+def test_more_shingles_than_bits_change_nothing(spark, case, monkeypatch):
+    texts, items = case
+    monkeypatch.setattr(decontaminate, "MAX_BITS", 64)
+    rows = sorted(benchmark_overlap(documents(spark, texts), spark.createDataFrame(items, "item_id long, text string")).collect())
+    assert [(r["n_words"], r["n_hit"], r["items"]) for r in rows] == [brute(t, items) for t in texts]
+
+
+def test_repeated_and_missing_ids_are_judged_by_their_texts(spark, case):
+    texts, items = case
+    rows = [(i, t) for i in (1, None) for t in (texts[8], texts[8], items[0][1], items[0][1], None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = benchmark_overlap(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, *r[1:]) for r in found) == sorted((i or 0, *brute(t, items)) for i, t in rows)
+
+
 def test_clean_documents_stay_as_they_are(spark, case):
     texts, items = case
     docs, benchmark = documents(spark, texts), spark.createDataFrame(items, "item_id long, text string")
