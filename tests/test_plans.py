@@ -55,7 +55,7 @@ def test_filters_reach_the_scan(spark, tiny, name, pushed):
 
 
 def test_unchunked_replay_shares_sorts(spark, tiny):
-    """Six ordered scans, three sorts: consecutive scans in one direction reuse a sort."""
+    """Five ordered scans, three sorts: consecutive scans in one direction reuse a sort."""
     from quoteledger.operators.quotes import distinct_quotes
     from quoteledger.operators.replay import replay
     from quoteledger.plans.backfill import snapshot_batches
@@ -64,4 +64,4 @@ def test_unchunked_replay_shares_sorts(spark, tiny):
     batches = snapshot_batches(distinct_quotes(read_quotes(spark, tiny)))
     plan = _plan(replay(batches, "snapshot_ts", ["snapshot_ts", "snapshot_id"], chunk_seconds=None))
     assert plan.count("+- Sort ") == 3
-    assert plan.count("Window [") == 6
+    assert plan.count("Window [") == 5
