@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import re
+from array import array
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import reduce
@@ -32,6 +33,7 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 MARKED = re.compile(r"[0-9@]\S*")
 
 MAX_WORDS = 5  # of an entity
+BLOCK = 1000  # words of a run whose spans are held at once
 MAX_RUN = 12  # words of a run that takes part in training
 RUNS_EACH = 300  # runs with each kind of personal data that take part in training, at most
 RUNS_PLAIN = 900  # runs without any
@@ -122,9 +124,9 @@ def _trim(text: str, start: int, end: int) -> tuple[int, int]:
     return start, end
 
 
-def _candidates(text: str, run: list[tuple[int, int]]) -> tuple[list[tuple[int, int]], np.ndarray]:
-    """All spans ``(first word, words)`` of a run, and their features."""
-    spans = [(i, n) for i in range(len(run)) for n in range(1, min(MAX_WORDS, len(run) - i) + 1)]
+def _candidates(text: str, run: list[tuple[int, int]], starts: range) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """The spans ``(first word, words)`` of a run that begin at ``starts``, and their features."""
+    spans = [(i, n) for i in starts for n in range(1, min(MAX_WORDS, len(run) - i) + 1)]
     cut = [_trim(text, run[i][0], run[i + n - 1][1]) for i, n in spans]
     return spans, np.array([features(text[a:b]) for a, b in cut], float)
 
@@ -137,20 +139,20 @@ def _scores(spans: list[tuple[int, int]], x: np.ndarray, weights: np.ndarray) ->
 
 
 def best_division(text: str, run: list[tuple[int, int]], weights: np.ndarray) -> list[Span]:
-    """The entities in the highest-scoring division of ``run``."""
-    spans, x = _candidates(text, run)
-    scores = _scores(spans, x, weights)
-    best = [0.0] + [-math.inf] * len(run)
-    came: list[tuple[int, int]] = [(0, 0)] * (len(run) + 1)
-    for (i, n), row in zip(spans, scores, strict=True):
-        label = int(row.argmax())
-        if best[i] + row[label] > best[i + n]:
-            best[i + n], came[i + n] = best[i] + row[label], (i, label)
+    """The entities in the highest-scoring division of ``run``; spans are scored ``BLOCK`` first words at a time."""
+    best = array("d", [0.0] + [-math.inf] * len(run))
+    words, labels = bytearray(len(run) + 1), bytearray(len(run) + 1)  # of the last span in the best division up to a word
+    for first in range(0, len(run), BLOCK):
+        spans, x = _candidates(text, run, range(first, min(first + BLOCK, len(run))))
+        for (i, n), row in zip(spans, _scores(spans, x, weights), strict=True):
+            label = int(row.argmax())
+            if best[i] + row[label] > best[i + n]:
+                best[i + n], words[i + n], labels[i + n] = best[i] + row[label], n, label
     found, end = [], len(run)
     while end:
-        start, label = came[end]
-        if label:
-            found.append((*_trim(text, run[start][0], run[end - 1][1]), KINDS[label - 1]))
+        start = end - words[end]
+        if labels[end]:
+            found.append((*_trim(text, run[start][0], run[end - 1][1]), KINDS[labels[end] - 1]))
         end = start
     return found[::-1]
 
@@ -162,7 +164,7 @@ def train(examples: list[tuple[str, list[Span]]], rounds: int = 150, step: float
         for run in marked_runs(text):
             if len(run) > MAX_RUN:
                 continue
-            spans, x = _candidates(text, run)
+            spans, x = _candidates(text, run, range(len(run)))
             truth = np.zeros((len(spans), 1 + len(KINDS)))
             covered = [False] * len(run)
             for a, b, kind in entities:

@@ -2,12 +2,14 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 from corpus_rows import documents, odd_texts, prose
 from pyspark.sql import functions as F
 
+from quoteledger.llm import personal_data
 from quoteledger.llm.license_bodies import license_bodies
 from quoteledger.llm.license_scan import license_summary, scan_licenses
 from quoteledger.llm.license_texts import NOTICES, PHRASES
@@ -147,6 +149,45 @@ def test_rare_kinds_are_learnt_among_many_plain_numbers(spark):
     assert [[(s["kind"], s["start"], s["end"]) for s in r["spans"]] for r in rows] == [[("phone", 5, 19)], []]
 
 
+def test_best_division_equals_trying_all(monkeypatch):
+    rng = random.Random(3)
+    monkeypatch.setattr(personal_data, "BLOCK", 3)
+
+    def divisions(words):
+        if not words:
+            yield []
+        for n in range(1, min(5, words) + 1):
+            for rest in divisions(words - n):
+                yield [n, *rest]
+
+    for _ in range(40):
+        text = " ".join(rng.choice(["12", "+44", "(020)", "7946", "0958", "a@b.example", "10.0.0.1", "4111", "1111"]) for _ in range(rng.randint(1, 8)))
+        (run,), weights = personal_data.marked_runs(text), np.random.default_rng(rng.randrange(1000)).normal(size=(16, 5))
+        scored = []
+        for lengths in divisions(len(run)):
+            total, spans, at = 0.0, [], 0
+            for n in lengths:
+                a, b = run[at][0], run[at + n - 1][1]
+                scores = np.array(personal_data.features(text[a:b]), float) @ weights
+                label = int(scores.argmax()) if n == 1 else 1 + int(scores[1:].argmax())
+                total, at = total + scores[label], at + n
+                spans += [(a, b, personal_data.KINDS[label - 1])] if label else []
+            scored.append((total, spans))
+        assert personal_data.best_division(text, run, weights) == max(scored, key=lambda s: s[0])[1]
+
+
+def test_memory_hardly_grows_with_a_run_of_numbers():
+    text = "12 " * 100_000
+    (run,) = personal_data.marked_runs(text)
+    weights = np.zeros((16, 5))
+    weights[0, 0] = 1.0
+    tracemalloc.start()
+    assert personal_data.best_division(text, run, weights) == []
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 10 << 20
+
+
 def test_long_runs_are_cut_between_entities():
     number = "+1 (377) 555-0271"  # made up
     pieces = [*training_pieces("see " + " ".join([number] * 9))]
