@@ -1,7 +1,7 @@
-"""Licences in documents: whole texts, and notices found with a generalised suffix automaton over their words.
+"""Licences in documents: notices and whole texts, found with generalised suffix automata over their words.
 
-Streaming a document's words through the automaton gives matching statistics: at every word, the longest run
-that ends there and stands in some notice.  Long matches of one notice, in its order, are chained into spans.
+Streaming a document's words through an automaton gives matching statistics: at every word, the longest run
+that ends there and stands in some known text.  Long matches of one text, in its order, are chained into spans.
 """
 
 from __future__ import annotations
@@ -9,22 +9,22 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quoteledger.llm.common import slices, words_of
-from quoteledger.llm.license_bodies import BodyFinder, license_bodies
-from quoteledger.llm.license_texts import NOTICES, PHRASES, license_label
+from quoteledger.llm.common import slices
+from quoteledger.llm.license_texts import NOTICES, PHRASES, license_bodies, license_label
+from quoteledger.llm.suffix_automaton import SuffixAutomaton
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
-MIN_MATCH = 3  # words of a match that can be part of a chain
-MAX_GAP = 5  # words between two matches of a chain, in the document and in the notice
-MIN_COVERED = 0.6  # share of a notice's words that a chain must cover
+MIN_MATCH, BODY_MATCH = 3, 5  # words of a match that can be part of a chain, in notices and in whole texts
+MAX_GAP, BODY_GAP = 5, 100  # words between two matches of a chain, in the document and in the known text
+MIN_COVERED = 0.6  # share of a known text's words that a chain must cover
 
 FOUND = T.StructType(
     [
@@ -35,131 +35,46 @@ FOUND = T.StructType(
 )
 
 
-@dataclass
-class State:
-    length: int
-    link: int = -1
-    next: dict[str, int] = field(default_factory=dict)
-    ends: set[tuple[int, int]] = field(default_factory=set)  # (text, words of it up to an end of this run)
-
-
-class SuffixAutomaton:
-    """All runs of words of several texts; each state knows where its runs end."""
-
-    def __init__(self, texts: list[list[str]]):
-        self.texts = texts
-        self.states = [State(0)]
-        for number, words in enumerate(texts):
-            last = 0
-            for i, word in enumerate(words):
-                last = self._extend(last, word)
-                self.states[last].ends.add((number, i + 1))
-        for s in sorted(range(1, len(self.states)), key=lambda s: -self.states[s].length):
-            self.states[self.states[s].link].ends |= self.states[s].ends
-        self.states[0].ends = set()
-
-    def _extend(self, last: int, word: str) -> int:
-        states = self.states
-        if word in states[last].next:
-            known = states[last].next[word]
-            return known if states[known].length == states[last].length + 1 else self._split(last, word, known)
-        states.append(State(states[last].length + 1))
-        new, p = len(states) - 1, last
-        while p != -1 and word not in states[p].next:
-            states[p].next[word] = new
-            p = states[p].link
-        if p == -1:
-            states[new].link = 0
-        else:
-            q = states[p].next[word]
-            states[new].link = q if states[q].length == states[p].length + 1 else self._split(p, word, q)
-        return new
-
-    def _split(self, p: int, word: str, q: int) -> int:
-        """A state for the runs of ``q`` no longer than those of ``p`` and ``word``."""
-        states = self.states
-        states.append(State(states[p].length + 1, states[q].link, dict(states[q].next)))
-        copy = states[q].link = len(states) - 1
-        while p != -1 and states[p].next.get(word) == q:
-            states[p].next[word] = copy
-            p = states[p].link
-        return copy
-
-    def matches(self, words: list[str]) -> Iterator[tuple[int, int, int]]:
-        """``(i, length, state)`` where the longest run ending with word ``i`` has a word at least."""
-        states, root = self.states, self.states[0].next
-        state = length = 0
-        for i, word in enumerate(words):
-            if state or word in root:
-                while state and word not in states[state].next:
-                    state = states[state].link
-                    length = states[state].length
-                state = states[state].next.get(word, 0)
-                if state:
-                    length += 1
-                    yield i, length, state
-
-
 class Scanner:
-    """Finds mentions of phrases and spans of notices."""
+    """Finds mentions of phrases, and spans of notices and of whole licence texts."""
 
-    def __init__(self, phrases: dict[str, str], notices: dict[str, str]):
-        self.labels = [*phrases, *notices]
+    def __init__(self, phrases: dict[str, str], notices: dict[str, str], bodies: dict[str, str]):
+        self.labels, self.titles = [*phrases, *notices], [*bodies]
         self.n_phrases = len(phrases)
-        cut = [WORD.findall(t.translate(LOWER)) for t in (*phrases.values(), *notices.values())]
-        self.automaton = SuffixAutomaton(cut)
-        whole = {(i, len(words)): len(words) for i, words in enumerate(cut[: self.n_phrases])}
-        states = self.automaton.states
-        #: Phrases that end every run of a state, those of shorter runs included.
-        self.whole = [[] for _ in states]
-        for s in sorted(range(1, len(states)), key=lambda s: states[s].length):
-            own = [(whole[e], e[0]) for e in states[s].ends if e in whole and states[states[s].link].length < whole[e] <= states[s].length]
-            self.whole[s] = own + self.whole[states[s].link]
-
-    def scan(self, words: list[str]) -> tuple[list[dict], list[tuple[float, dict]]]:
-        """Mentions, and spans of notices with their ranks."""
-        mentions, runs, before = [], [], None
-        for i, length, state in self.automaton.matches(words):
-            mentions += [{"label": self.labels[phrase], "first": i + 1 - n} for n, phrase in self.whole[state] if n <= length]
-            if before and (before[0] + 1 != i or length <= before[1]):
-                runs.append(before)
-            before = (i, length, state)
-        return mentions, self._chains([*runs, *([before] if before else [])], words)
-
-    def _chains(self, runs: list[tuple[int, int, int]], words: list[str]) -> list[tuple[float, dict]]:
-        """Chains of long matches per notice, each in the notice's order, that cover enough of it and name the licence.
-
-        Each comes with a rank: the words covered less those in its gaps.
-        """
-        open_: dict[int, list[int]] = {}  # notice: first word, last word, place in the notice, words covered
-        found = []
-
-        def close(notice: int) -> None:
-            first, last, _, covered = open_.pop(notice)
-            if (share := covered / len(self.automaton.texts[notice])) >= MIN_COVERED:
-                label, end = license_label(self.labels[notice], words, first, last)
-                if label:
-                    found.append((2 * covered - (last + 1 - first), {"label": label, "first": first, "last": end, "covered": min(1.0, share)}))
-
-        for i, length, state in runs:
-            if length < MIN_MATCH:
-                continue
-            ends: dict[int, list[int]] = {}
-            for notice, end in self.automaton.states[state].ends:
-                if notice >= self.n_phrases:
-                    ends.setdefault(notice, []).append(end)
-            for notice, places in sorted(ends.items()):
-                chain = open_.get(notice)
-                later = [e for e in places if chain and 0 <= e - length - chain[2] <= MAX_GAP and 0 <= i - length - chain[1] <= MAX_GAP]
-                if later:
-                    open_[notice] = [chain[0], i, min(later), chain[3] + length]
-                else:
-                    if chain:
-                        close(notice)
-                    open_[notice] = [i + 1 - length, i, min(places), length]
-        for notice in list(open_):
-            close(notice)
-        return found
+        self.notices = SuffixAutomaton([words_in(t) for t in (*phrases.values(), *notices.values())])
+        self.bodies = SuffixAutomaton([words_in(t) for t in bodies.values()])
+        #: Phrases that end every run of a state, those of shorter runs included, with their numbers of words.
+        self.whole: list[list[tuple[int, int]]] = [[] for _ in self.notices.length]
+        for s in self.notices.by_length:
+            shorter = self.notices.link[s]
+            own = [(n, text) for text, n in self.notices.ends(s) if text < self.n_phrases and n == self.notices.sizes[text] and self.notices.length[shorter] < n <= self.notices.length[s]]
+            self.whole[s] = own + self.whole[shorter]
+
+    def scan(self, words: list[str]) -> tuple[list[dict], list[dict]]:
+        """Mentions, and spans of licences."""
+        matches = [*self.notices.matches(words)]
+        mentions = [{"label": self.labels[phrase], "first": i + 1 - n} for i, length, state in matches for n, phrase in self.whole[state] if n <= length]
+        notices = []
+        for text, c in self.notices.chains(matches, MIN_MATCH, MAX_GAP, MIN_COVERED):
+            label, end = license_label(self.labels[text], words, c.first, c.last) if text >= self.n_phrases else (None, 0)
+            if label:
+                notices.append((2 * c.covered - (c.last + 1 - c.first), {"label": label, "first": c.first, "last": end, "covered": c.covered / self.notices.sizes[text]}))
+        bodies = []
+        for text, c in self.bodies.chains(self.bodies.matches(words, BODY_MATCH), BODY_MATCH, BODY_GAP, MIN_COVERED):
+            size = self.bodies.sizes[text]
+            agreed = c.covered / (size + c.last + 1 - c.first - c.covered)
+            bodies.append((agreed, {"label": self.titles[text], "first": c.first, "last": c.last, "covered": c.covered / size}))
+        return mentions, best_spans(bodies, notices)
+
+
+def words_in(text: str | None) -> list[str]:
+    return WORD.findall((text or "").translate(LOWER))
+
+
+@cache
+def _scanner(*texts: tuple[tuple[str, str], ...]) -> Scanner:
+    """One scanner for all tasks of a Python process."""
+    return Scanner(*map(dict, texts))
 
 
 def best_spans(bodies: list[tuple[float, dict]], notices: list[tuple[float, dict]]) -> list[dict]:
@@ -181,15 +96,15 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
     version that the document states.  A null or empty
     text has neither.  The whole text is read, in one pass and in memory proportional to its words.
     """
-    scanner, finder = Scanner(phrases, notices), BodyFinder(license_bodies())
+    texts = [tuple(t.items()) for t in (phrases, notices, license_bodies())]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scanner = _scanner(*texts)
         for part in (p for batch in batches for p in slices(batch, 4 << 20)):
-            found, bodies = [], finder.find(words_of(part.column("text")))
-            for i, text in enumerate(part.column("text").to_pylist()):
-                words = WORD.findall((text or "").translate(LOWER))
+            found = []
+            for words in map(words_in, part.column("text").to_pylist()):
                 mentions, spans = scanner.scan(words)
-                found.append({"n_words": len(words), "mentions": mentions, "notices": best_spans(bodies.get(i, []), spans)})
+                found.append({"n_words": len(words), "mentions": mentions, "notices": spans})
             columns = pa.array(found, ARROW).flatten()
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], ["doc_id", *FOUND.names])
 

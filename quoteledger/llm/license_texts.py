@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 #: Names whose every mention counts.
 PHRASES = {
@@ -43,6 +44,11 @@ VERSION = re.compile(r"v?[0-9]")
 TELLING = {name.split()[-1] for kinds in VARIANTS.values() for _, names in kinds for name in names}
 
 
+def license_bodies() -> dict[str, str]:
+    """The whole licence texts that come with the library, by label."""
+    return {p.name.removesuffix(".txt"): p.read_text(encoding="utf-8") for p in sorted((Path(__file__).parent / "licenses").glob("*.txt"))}
+
+
 def license_label(notice: str, words: list[str], first: int, last: int) -> tuple[str | None, int]:
     """The licence that a notice in ``words`` names, with kind and version, and the last word that tells it.
 

@@ -10,12 +10,12 @@ from corpus_rows import documents, odd_texts, prose
 from pyspark.sql import functions as F
 
 from quoteledger.llm import personal_data
-from quoteledger.llm.license_bodies import license_bodies
 from quoteledger.llm.license_scan import license_summary, scan_licenses
-from quoteledger.llm.license_texts import NOTICES, PHRASES
+from quoteledger.llm.license_texts import NOTICES, PHRASES, license_bodies
 from quoteledger.llm.line_cleaning import line_quality
 from quoteledger.llm.personal_data import find_personal_data, fit_spans, training_pieces
 from quoteledger.llm.quality_model import FactorisationMachine, features, good_documents, score_quality, train_quality
+from quoteledger.llm.suffix_automaton import SuffixAutomaton
 
 
 def line_counts(text):
@@ -83,6 +83,34 @@ def test_notices_are_told_apart_by_kind_and_version(spark):
     assert [[n["label"] for n in r["notices"]] for r in rows] == [[label] if label else [] for label in cases.values()]
 
 
+def test_matching_statistics_equal_a_naive_search():
+    rng = random.Random(6)
+    for _ in range(150):
+        texts = [rng.choices("abc", k=rng.randint(0, 12)) for _ in range(3)]
+        words = rng.choices("abcd", k=30)
+        automaton = SuffixAutomaton(texts)
+        found = {i: (length, sorted(automaton.ends(state))) for i, length, state in automaton.matches(words)}
+        for i in range(len(words)):
+            places = lambda n, i=i: [(t, e) for t, text in enumerate(texts) for e in range(n, len(text) + 1) if text[e - n : e] == words[i + 1 - n : i + 1]]
+            longest = max((n for n in range(1, i + 2) if places(n)), default=0)
+            assert found.get(i) == ((longest, places(longest)) if longest else None)
+
+
+def test_chains_cover_what_the_best_of_all_chains_covers():
+    rng = random.Random(7)
+    for _ in range(150):
+        text, cut = rng.sample("abcdefghijklmnopqrst", k=20), rng.randint(0, 20)
+        words = [w if rng.random() < 0.85 else "?" for w in text[cut:] + text[:cut] if rng.random() < 0.95]
+        automaton = SuffixAutomaton([text])
+        got = max((c.covered for _, c in automaton.chains(automaton.matches(words), 2, 3, 0.0)), default=0)
+        pairs = [(i, j, n) for n in range(2, 21) for i in range(len(words) - n + 1) for j in range(len(text) - n + 1) if words[i : i + n] == text[j : j + n]]
+        best = {}
+        for i, j, n in sorted(pairs, key=lambda p: (p[0] + p[2], p[2])):
+            before = [c for (a, b, m), c in best.items() if 0 <= i - a - m <= 3 and 0 <= j - b - m <= 3]
+            best[i, j, n] = n + max(before, default=0)
+        assert got == max(best.values(), default=0)
+
+
 def test_whole_licence_texts_are_found(spark):
     bodies = license_bodies()
     rng = random.Random(4)
