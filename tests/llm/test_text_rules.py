@@ -42,6 +42,23 @@ def test_line_counts_and_verdicts(spark):
     assert line_quality(documents(spark, [])).count() == 0
 
 
+def test_prose_of_all_scripts_stays(spark):
+    # Made-up word sequences, long enough to need closing punctuation where the script has it.
+    hindi, arabic, urdu = ("यह एक लंबा वाक्य है " * 1).split(), "هذه جملة طويلة عن الكتب".split(), "یہ ایک لمبا جملہ ہے".split()
+    line = lambda words, mark: " ".join(f"{w}{i}" for i in range(16) for w in words) + mark
+    texts = [line(hindi, "।"), line(arabic, "؟"), line(urdu, "۔"), " ".join(f"{i} ประโยคยาว" for i in range(40)), line(["plain", "words", "only", "here", "now"], ""), line(["a", "sentence", "that", "ends"], ".”")]
+    assert [r["kept"] for r in sorted(line_quality(documents(spark, texts)).collect())] == [True, True, True, True, False, True]
+
+
+def test_lines_that_recur_between_others_are_boilerplate(spark):
+    rng = random.Random(15)
+    pages = [f"{prose(rng, 60)}\nAccept our terms to go on.\n{prose(rng, 5)}" for _ in range(30)]
+    story = [prose(rng, 12) for _ in range(9)]
+    near = ["\n".join([*story[:5], prose(rng, 12), *story[6:]]) for _ in range(60)]  # near copies: one line differs
+    rows = sorted(line_quality(documents(spark, [*pages, *near, *["\n".join(story)] * 60, None])).collect())
+    assert [r["clean_text"] for r in rows] == [p.replace("Accept our terms to go on.\n", "") for p in pages] + near + ["\n".join(story)] * 60 + [""]
+
+
 def test_license_mentions_and_notices(spark):
     mit = NOTICES["mit"]
     texts = odd_texts(9) + [
