@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from quoteledger.jobs.feed import batch_counts
 from quoteledger.schemas import FEED_BODIES
 from quoteledger.sources import landing as L
 from quoteledger.sources.tables import read_feed_bodies
@@ -122,3 +123,20 @@ def test_validation_matches_python_json(spark, data_root, folder):
     assert len(got) == len(rows)
     for r in rows:
         assert got[(r.snapshot_id, r.page, r.fetched_at)] == _python_reason(r.http_status, r.body)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_batch_counts_match_python_json(spark, data_root, folder):
+    pages = read_feed_bodies(spark, f"{data_root}/{folder}")
+    want = {}
+    for r in pages.collect():
+        try:
+            body = json.loads(r.body or "")
+        except ValueError:
+            body = None
+        extracted = len(body) if isinstance(body, list) else 0
+        accepted = _python_reason(r.http_status, r.body or "") is None
+        want[r.snapshot_id, r.page, r.fetched_at] = (extracted, accepted, *[extracted if accepted else 0] * 3)
+    got = batch_counts(spark, f"{data_root}/{folder}").collect()
+    assert {(r.snapshot_id, r.page, r.fetched_at): (r.extracted, r.accepted, r.validated, r.transformed, r.processed) for r in got} == want
+    assert len(got) == len(want)
