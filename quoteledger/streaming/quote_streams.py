@@ -21,7 +21,7 @@ from quoteledger.schemas import FEED_BODIES, QUOTES
 from quoteledger.sources import landing as L
 from quoteledger.streaming.seen import SeenRows
 
-POLLS_PER_PART = 256
+POLLS_PER_PART = 4096  # some ten thousand rows a folder
 HOURLY_COUNTS = (
     T.StructType().add("window_start", T.TimestampNTZType()).add("window_end", T.TimestampNTZType()).add("trend", T.StringType()).add("quotes", T.LongType()).add("assets", T.LongType())
 )

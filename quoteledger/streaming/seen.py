@@ -34,9 +34,11 @@ class SeenRows:
 
     def add(self, batch: DataFrame, epoch: int) -> tuple[DataFrame, list[int]]:
         """Store the rows of ``batch`` not seen in earlier epochs; returns them and the parts they touch."""
-        own = batch.select(*self.schema.names).distinct()
-        parts = [r[0] for r in own.select(self.part.alias("part")).distinct().collect()]
+        parts = [r[0] for r in batch.select(self.part.alias("part")).distinct().collect()]
         folder = f"{self.root}/epoch={epoch}"
-        fresh = own.subtract(self.rows(epoch - 1, parts))
-        fresh.withColumn("part", self.part).write.mode("overwrite").partitionBy("part").parquet(folder)
+        fresh = batch.select(*self.schema.names).distinct()
+        if folder_exists(self.spark, self.root):
+            fresh = fresh.subtract(self.rows(epoch - 1, parts))
+        # A part's rows are brought together first; else every task would write a file of its own into every part.
+        fresh.withColumn("part", self.part).hint("rebalance", "part").write.mode("overwrite").partitionBy("part").parquet(folder)
         return self.spark.read.schema(self.schema).parquet(folder), parts

@@ -16,6 +16,7 @@ from quoteledger.schemas import FEED_BODIES, HISTORY, HISTORY_COLUMNS
 from quoteledger.sources.tables import read_history, read_quotes
 from quoteledger.streaming import history_streams as HS
 from quoteledger.streaming.quote_streams import seen_by_poll
+from quoteledger.streaming.seen import SeenRows
 
 import sequential_model as model
 
@@ -54,6 +55,20 @@ def test_quotes_stream_restart_neither_skips_nor_repeats(spark, tiny):
     assert _bag(store.read()) == first
 
 
+def test_rows_kept_by_a_stream_lie_in_one_file_a_part(spark):
+    """However many tasks hold rows of a part; with a file for each, a long stream would drown in small files."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    rows = spark.range(1000).select("id")
+    seen = SeenRows(spark, f"{run_dir(spark, 'test_seen')}/seen", rows.schema, F.col("id") % 5)
+    spark.conf.set(setting, "false")
+    try:
+        fresh, parts = seen.add(rows, 0)
+    finally:
+        spark.conf.unset(setting)
+    assert fresh.count() == 1000 and sorted(parts) == [0, 1, 2, 3, 4]
+    assert len(seen.rows().inputFiles()) == 5
+
+
 def _page(body, page, minute, status=200):
     at = dt.datetime(2025, 1, 1, 0, minute)
     return (1, at, page, 10, at, status, f"p{page}", body)
