@@ -65,3 +65,7 @@ def test_unchunked_replay_shares_sorts(spark, tiny):
     plan = _plan(replay(batches, "snapshot_ts", ["snapshot_ts", "snapshot_id"], chunk_seconds=None))
     assert plan.count("+- Sort ") == 3
     assert plan.count("Window [") == 5
+
+
+def test_top_by_market_cap_shuffles_quotes_once(spark, tiny):
+    assert _plan(QJ.top_by_market_cap(spark, tiny)).count("Exchange hashpartitioning") == 1
