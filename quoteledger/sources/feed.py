@@ -75,7 +75,7 @@ def fetch_pages(requests: DataFrame, endpoint: Endpoint, attempts: int | None =
     """Every answer to ``requests`` (the columns of :class:`PageRequest`), numbered by ``attempt`` from 1.
 
     A page is asked for until it answers with status 200, ``attempts`` are used up (None: no limit) or the
-    endpoint has no more answers.  ``wait`` seconds, doubled each time, lie between attempts.  Write the result
+    endpoint has no more answers.  Each task asks in order of polls.  ``wait`` seconds, doubled each time, lie between attempts.  Write the result
     before using it: a second evaluation asks the endpoint again.
     """
     schema = to_arrow_schema(LANDED)
@@ -95,7 +95,7 @@ def fetch_pages(requests: DataFrame, endpoint: Endpoint, attempts: int | None =
                     break
 
     tasks = tasks or requests.sparkSession.sparkContext.defaultParallelism
-    asked = requests.select(*PageRequest._fields).repartition(tasks, "snapshot_id", "page")
+    asked = requests.select(*PageRequest._fields).repartition(tasks, "snapshot_id", "page").sortWithinPartitions("snapshot_id", "page")
     return asked.mapInArrow(fetch, LANDED)
 
 
