@@ -33,7 +33,7 @@ from quoteledger.plans.publish import publish_history, require_lengths
 from quoteledger.plans.store import HistoryStore
 from quoteledger.schemas import FEED_BODIES, HISTORY_COLUMNS
 from quoteledger.sources import landing as L
-from quoteledger.streaming.quote_streams import seen_by_poll, whole_snapshots
+from quoteledger.streaming.quote_streams import seen_by_poll, snapshot_arrivals
 from quoteledger.streaming.seen import SeenRows
 
 
@@ -65,11 +65,12 @@ def merge_quotes_micro_batch(spark: SparkSession, store: HistoryStore, seen: See
     if _already_applied(store, epoch):
         return
     fresh, parts = seen.add(batch, epoch)
-    touched = whole_snapshots(seen, fresh, parts, epoch).checkpoint(eager=True)
+    arrivals = snapshot_arrivals(seen, fresh, parts, epoch).checkpoint(eager=True)
+    touched = seen.rows(epoch, parts).join(arrivals, "snapshot_id")
     last = F.max(F.struct("landed_at", "snapshot_id"))
     merged = seen.rows(epoch - 1).agg(last.alias("last")).first()["last"]
-    first = touched.agg(F.min(F.struct("arrival", "snapshot_id")).alias("first")).first()["first"]
-    known = touched.join(seen.rows(epoch - 1, parts).select("snapshot_id").distinct(), "snapshot_id", "left_semi")
+    first = arrivals.agg(F.min(F.struct("arrival", "snapshot_id")).alias("first")).first()["first"]
+    known = arrivals.join(seen.rows(epoch - 1, parts).select("snapshot_id").distinct(), "snapshot_id", "left_semi")
     store.ensure()
     note = f"epoch={epoch}"
     if merged and first and (tuple(first) < tuple(merged) or not known.isEmpty()):

@@ -57,10 +57,15 @@ def seen_by_poll(spark: SparkSession, root: str) -> SeenRows:
     return SeenRows(spark, root, QUOTES, F.floor(F.col("snapshot_id") / POLLS_PER_PART))
 
 
+def snapshot_arrivals(seen: SeenRows, fresh: DataFrame, parts: list[int], epoch: int) -> DataFrame:
+    """``arrival``, the last landing so far, of each snapshot that ``fresh`` belongs to."""
+    arrivals = seen.rows(epoch, parts).groupBy("snapshot_id").agg(F.max("landed_at").alias("arrival"))
+    return arrivals.join(fresh.select("snapshot_id").distinct(), "snapshot_id", "left_semi")
+
+
 def whole_snapshots(seen: SeenRows, fresh: DataFrame, parts: list[int], epoch: int) -> DataFrame:
     """All rows so far of the snapshots that ``fresh`` belongs to, with ``arrival``, the snapshot's last landing."""
-    rows = seen.rows(epoch, parts).join(fresh.select("snapshot_id").distinct(), "snapshot_id", "left_semi")
-    return rows.join(rows.groupBy("snapshot_id").agg(F.max("landed_at").alias("arrival")), "snapshot_id")
+    return seen.rows(epoch, parts).join(snapshot_arrivals(seen, fresh, parts, epoch), "snapshot_id")
 
 
 def _applied(store: HistoryStore, epoch: int) -> bool:
