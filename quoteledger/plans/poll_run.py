@@ -28,7 +28,7 @@ def load_polls(
     """
     landed = land_pages(fetch_pages(requests, endpoint, attempts, wait), f"{folder}/landing")
     # Status 200 ends a page's requests, so these are last answers, one a page.
-    checked = L.check_pages(landed.filter("http_status = 200")).checkpoint(eager=True)
+    checked = L.with_typed_records(L.check_pages(landed.filter("http_status = 200"))).drop("body").checkpoint(eager=True)
     unanswered = requests.join(checked.select("snapshot_id", "page"), ["snapshot_id", "page"], "left_anti")
     faults = checked.filter(~F.col("accepted")).select("snapshot_id", "page", "reason").unionByName(
         unanswered.select("snapshot_id", "page", F.lit("http_status").alias("reason"))
@@ -36,7 +36,7 @@ def load_polls(
     runs = requests.groupBy("snapshot_id").agg(F.min("snapshot_ts").alias("run_ts"))
     runs = runs.join(faults.groupBy("snapshot_id").agg(F.min_by("reason", "page").alias("reason")), "snapshot_id", "left")
 
-    records = L.page_records(checked, only=F.col("accepted")).join(runs.filter("reason IS NULL"), "snapshot_id")
+    records = L.accepted_records(checked).join(runs.filter("reason IS NULL"), "snapshot_id")
     batches = stage(spark, enrich(records, F.col("run_ts"), keep=("run_ts", "snapshot_id")), f"{folder}/stage")
     store.ensure()
     history, too_long = apply_rejecting(store.read_open(), batches, "run_ts", ["run_ts", "snapshot_id"])

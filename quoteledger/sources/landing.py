@@ -339,6 +339,21 @@ def page_records(decoded: DataFrame, keep=(), only: Column | None = None) -> Dat
     return e.select(*PAGE_KEY, *keep, "position", *typed_fields(F.col("m")))
 
 
+def with_typed_records(checked: DataFrame) -> DataFrame:
+    """Checked pages with ``rows``, the typed records of accepted ones, in place of the decoded JSON.
+
+    Stored, decoded JSON takes many times the space of the page: every value carries the names of all keys.
+    """
+    rows = F.transform("objects", lambda m: F.struct(*typed_fields(m)))
+    return checked.withColumn("rows", F.when(F.col("accepted"), rows)).drop("elements", "objects")
+
+
+def accepted_records(pages: DataFrame) -> DataFrame:
+    """The records that :func:`with_typed_records` kept, as rows like those of :func:`page_records`."""
+    e = pages.select(*PAGE_KEY, F.posexplode("rows").alias("_pos", "_r"))
+    return e.select(*PAGE_KEY, (F.col("_pos") + 1).cast("int").alias("position"), "_r.*")
+
+
 def feed_closes(pages: DataFrame) -> DataFrame:
     """Each asset's last price per day in the accepted pages: latest poll, then fetch, page and position."""
     rows = page_records(validate_pages(pages), keep=("snapshot_ts",), only=F.col("accepted"))

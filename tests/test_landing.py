@@ -140,3 +140,14 @@ def test_batch_counts_match_python_json(spark, data_root, folder):
     got = batch_counts(spark, f"{data_root}/{folder}").collect()
     assert {(r.snapshot_id, r.page, r.fetched_at): (r.extracted, r.accepted, r.validated, r.transformed, r.processed) for r in got} == want
     assert len(got) == len(want)
+
+
+def test_typed_records_of_accepted_pages_stand_in_for_decoded_json(spark):
+    """Stored JSON values carry the names of all keys, many times the page's own size."""
+    bodies = [(200, json.dumps([GOOD, GOOD | {"id": None, "current_price": None}])), (200, "[]"), (500, json.dumps([GOOD]))]
+    checked = L.validate_pages(_pages(spark, bodies))
+    kept = L.with_typed_records(checked)
+    assert "variant" not in kept.schema.simpleString()
+    rows = lambda df: sorted(map(tuple, df.collect()), key=str)
+    want = L.page_records(checked, only=checked.accepted)
+    assert L.accepted_records(kept).columns == want.columns and rows(L.accepted_records(kept)) == rows(want) and want.count() == 2
