@@ -128,7 +128,7 @@ def merge_pages_micro_batch(
         return
     order = ["fetched_at", "snapshot_id", "page"]
     fresh, _ = seen.add(batch, epoch)
-    checked = L.validate_pages(fresh).checkpoint(eager=True)
+    checked = L.with_typed_records(L.validate_pages(fresh)).checkpoint(eager=True)
     decided = checked.filter(~F.col("accepted")).select(*L.PAGE_KEY, "http_status", "reason", "body")
     first = checked.filter("accepted").agg(F.min(F.struct(*order)).alias("page")).first()["page"]
     merged = seen.rows(epoch - 1).agg(F.max(F.struct(*order)).alias("page")).first()["page"]
@@ -137,8 +137,9 @@ def merge_pages_micro_batch(
     start = store.read_open()
     if late:
         start = rewind(store.read(), first["fetched_at"])
-        checked = L.validate_pages(seen.rows(epoch).filter(F.col("fetched_at") >= F.lit(first["fetched_at"]).cast("timestamp_ntz"))).checkpoint(eager=True)
-    staged = enrich(L.page_records(checked, only=F.col("accepted")), F.col("fetched_at"), keep=L.PAGE_KEY)
+        since = seen.rows(epoch).filter(F.col("fetched_at") >= F.lit(first["fetched_at"]).cast("timestamp_ntz"))
+        checked = L.with_typed_records(L.validate_pages(since)).checkpoint(eager=True)
+    staged = enrich(L.accepted_records(checked), F.col("fetched_at"), keep=L.PAGE_KEY)
     history, too_long = apply_rejecting(start, staged, "fetched_at", order)
     accepted = checked.filter("accepted").select(*L.PAGE_KEY, "http_status", "body")
     limited = accepted.join(too_long, list(L.PAGE_KEY), "left_semi")

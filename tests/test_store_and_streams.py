@@ -197,3 +197,16 @@ def test_compact_every_folds_after_enough_versions(spark, tiny):
     assert store.compact_every(every=4) == 4
     assert store.bases() == [4]
     assert _bag(store.read()) == _bag(base.filter(F.col("is_current")).unionByName(base.filter(~F.col("is_current"))))
+
+
+def test_pages_of_a_stream_are_decoded_once(spark, small, monkeypatch):
+    """The merge reads typed rows; decoding the JSON again in each of its steps took most of the time."""
+    plans, apply = [], HS.apply_rejecting
+
+    def watched(history, batches, *args):
+        plans.append(batches._jdf.queryExecution().executedPlan().toString())
+        return apply(history, batches, *args)
+
+    monkeypatch.setattr(HS, "apply_rejecting", watched)
+    assert SJ.feed_stream_history(spark, small).count() > 0
+    assert plans and not any("variant" in plan or "FileScan" in plan for plan in plans)
