@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,17 +17,23 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, pre_tokenizers
 
 from quoteledger.llm.common import byte_letters, slices, stored
+from quoteledger.llm.token_files import OTHER, UNIT
 
 ALIGNED = "place long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, times array<int>"
+COLUMNS = [c.split()[0] for c in ALIGNED.split(", ")]
 FREQUENT_PAIRS = 500_000  # pairs of ids that are looked up in memory
 #: Single spaces between other characters, where both vocabularies always part tokens.
 _BETWEEN_WORDS = re.compile(r" (?=\S)(?<=\S )")
 _BYTE = re.compile(r"<0x([0-9A-F]{2})>")
 
+#: A unit's numbers of tokens of either kind and of groups, its groups ``a1,a2|b1;a3|b2,b3;`` and linked pairs of ids.
+UNITS = pa.schema({"n_a": pa.int64(), "n_b": pa.int64(), "n_groups": pa.int64(), "groups": pa.large_binary(), "links": pa.large_binary()})
+JOINT_UNITS = 500  # units encoded together
 
-#: A word's groups ``a1,a2|b1;a3|b2,b3``, linked pairs of ids, and numbers of tokens of either kind and of groups.
-Aligned = tuple[str, bytes, int, int, int]
-JOINT_WORDS = 2_000  # words encoded together
+
+def in_units(text: str) -> bool:
+    """Whether ``text`` holds only characters whose units are known; a carriage return may join what stands before it."""
+    return "\r" not in text and not OTHER.search(text)
 
 
 def token_ends(spans: np.ndarray, cut: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -39,10 +47,22 @@ def token_ends(spans: np.ndarray, cut: np.ndarray, sizes: np.ndarray) -> np.ndar
     return total + np.where(last < 0, 0, (spans - total)[last])
 
 
+class Numbered(dict):
+    """Numbers its keys from 0 as they are first asked for."""
+
+    def __missing__(self, key: str) -> int:
+        number = self[key] = len(self)
+        return number
+
+
 class Aligner:
-    """Aligns texts, remembering the pieces between spaces that it has met; ``remembered`` bounds these."""
+    """Aligns texts, remembering the units that it has met; ``remembered`` bounds these and, for long ones, their size.
 
-    def __init__(self, byte_file: str, piece_file: str, remembered: int = 400_000):
+    Units are pieces of a text that no token of either vocabulary joins: runs of Latin letters and what stands
+    between them, or in texts with other characters, what stands between single spaces.
+    """
+
+    def __init__(self, byte_file: str, piece_file: str, remembered: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks are the parallelism
         self.a = Tokenizer.from_file(byte_file)
         self.a.encode_special_tokens = True  # their names in a text are ordinary text
@@ -54,59 +74,113 @@ class Aligner:
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(m[1], 16)]) if (m := _BYTE.fullmatch(p)) else p.replace("▁", " ").encode() for p in pieces]
         self.a_sizes, self.b_sizes = (np.array([len(x) for x in own]) for own in (self.a_bytes, self.b_bytes))
+        self.a_whole, self.b_whole = (np.array([_whole(x) for x in own]) for own in (self.a_bytes, self.b_bytes))
         before = self.a.pre_tokenizer
         parted = isinstance(before, pre_tokenizers.ByteLevel) and before.use_regex and self.a.normalizer is None
         self.by_word = parted and not any("▁" in p.lstrip("▁") for p in pieces)
-        self.remembered, self.known = remembered, {}
-
-    def align(self, words: list[str]) -> list[Aligned | None]:
-        """The tokens of each word and the space before it; None where either tokenizer's bytes differ from these.
-
-        Words are encoded together, as one text; if its bytes are not kept, each half is tried again.  In plain
-        ASCII every piece covers its own bytes; elsewhere the pieces' spans are asked for.
+        self.by_unit = self.by_word and not any(in_units(p) and len(UNIT.findall(p)) > 1 for p in (p.replace("▁", " ") for p in pieces))
+        self.remembered = remembered
+        self.forget()
+
+    def forget(self) -> None:
+        self.known, self.aligned = Numbered(), UNITS.empty_table()  # units, and a row for each in their order
+        self.characters = 0  # of all known units
+
+    def units(self, text: str) -> list[str]:
+        """``text`` and the space that both tokenizers see before it, cut into units."""
+        if not text:
+            return []
+        if self.by_unit and in_units(text):
+            return UNIT.findall(f" {text}")
+        return [f" {word}" for word in (_BETWEEN_WORDS.split(text) if self.by_word else [text])]
+
+    def align(self, units: list[str]) -> pa.Table:
+        """The tokens of each unit; none where either tokenizer's bytes differ from the unit's.
+
+        Units are encoded together, as one text, in which a word goes before those that only follow one; if its
+        bytes are not kept, each half is tried again.  Tokens of whole characters cover just their own bytes; a
+        tokenizer that gives others is asked for its tokens' spans.
         """
-        text = " ".join(words)
-        whole = f" {text}".encode()
-        plain = len(whole) == len(text) + 1
-        encoded = self.a.encode(f" {text}", add_special_tokens=False)
-        pieces = [] if plain else self.b.encode(text, return_type="proto").pieces
-        a_ids, b_ids = encoded.ids, self.b.encode(text) if plain else [p.id for p in pieces]
-        if any(b"".join(map(table.__getitem__, ids)) != whole for table, ids in ((self.a_bytes, a_ids), (self.b_bytes, b_ids))):
-            half = len(words) // 2
-            return [*self.align(words[:half]), *self.align(words[half:])] if half else [None]
-        a_ids, b_ids = np.array(a_ids), np.array(b_ids)
-        a_spans = np.array([end for _, end in encoded.offsets])
-        b_spans = np.cumsum(self.b_sizes[b_ids]) if plain else np.array([p.end + 1 for p in pieces])
-        if not plain:  # from characters to bytes
-            codes = np.frombuffer(whole, np.uint8)
-            a_spans = np.append(np.flatnonzero(codes & 0xC0 != 0x80), len(whole))[a_spans]
+        placed, own = [], []
+        for unit in units:
+            if unit[0] != " " or unit == " ":
+                placed.append(" a")
+            own.append(len(placed))
+            placed.append(unit)
+        text = "".join(placed)
+        whole = text.encode()
+        encoded = self.a.encode(text, add_special_tokens=False)
+        sides = (self.a_bytes, encoded.ids), (self.b_bytes, self.b.encode(text[1:]))
+        if any(b"".join(map(table.__getitem__, ids)) != whole for table, ids in sides):
+            half = len(units) // 2
+            if not half:
+                return pa.Table.from_pylist([{"n_a": 0, "n_b": 0, "n_groups": 0, "groups": b"", "links": b""}], UNITS)
+            return pa.concat_tables([self.align(units[:half]), self.align(units[half:])])
+        a_ids, b_ids = (np.array(ids) for _, ids in sides)
+        a_ends, b_ends = np.cumsum(self.a_sizes[a_ids]), np.cumsum(self.b_sizes[b_ids])
         # Tokens of one character end alike: the last of the first tokenizer's, the first of the second's stand at a cut.
-        a_ends = token_ends(a_spans, np.append(a_spans[1:] != a_spans[:-1], True), self.a_sizes[a_ids])
-        b_ends = token_ends(b_spans, np.append(False, b_spans[1:] != b_spans[:-1]), self.b_sizes[b_ids])
-        return _linked(a_ids, a_ends, b_ids, b_ends, np.cumsum([len(w.encode()) + 1 for w in words]))
-
-    def words(self, texts: list[str]) -> list[list[Aligned | None]]:
-        """For each text, the aligned words that make it up; one is None where bytes are not kept."""
-        parts = [(_BETWEEN_WORDS.split(t) if self.by_word else [t]) if t else [] for t in texts]
-        used = {w for own in parts for w in own}
-        if len(self.known) > self.remembered:
-            self.known = {w: self.known[w] for w in used if w in self.known}
-        new = [w for w in used if w not in self.known]
-        alone = [w for w in new if not self.by_word or w[0].isspace() or w[-1].isspace()]
-        joint = {*new}.difference(alone)
-        plain = {w for w in joint if w.isascii()}
-        parts_of = lambda words: [words[a : a + JOINT_WORDS] for a in range(0, len(words), JOINT_WORDS)]
-        for some in [*parts_of([*plain]), *parts_of([*joint - plain]), *([w] for w in alone)]:
-            self.known.update(zip(some, self.align(some), strict=True))
-        rows = [[self.known[w] for w in own] for own in parts]
-        for word in new:
-            if len(word) > 64:
-                del self.known[word]
-        return rows
-
-
-def _linked(a: np.ndarray, a_ends: np.ndarray, b: np.ndarray, b_ends: np.ndarray, word_ends: np.ndarray) -> list[Aligned]:
-    """Groups and links of tokens that end at the given bytes, for each word."""
+        if not self.a_whole[a_ids].all():
+            starts = np.flatnonzero(np.frombuffer(whole, np.uint8) & 0xC0 != 0x80)
+            spans = np.append(starts, len(whole))[[end for _, end in encoded.offsets]]
+            a_ends = token_ends(spans, np.append(spans[1:] != spans[:-1], True), self.a_sizes[a_ids])
+        if not self.b_whole[b_ids].all():
+            spans = np.array([p.end + 1 for p in self.b.encode(text[1:], return_type="proto").pieces])
+            b_ends = token_ends(spans, np.append(False, spans[1:] != spans[:-1]), self.b_sizes[b_ids])
+        found = _linked(a_ids, a_ends, b_ids, b_ends, np.cumsum([len(p) if p.isascii() else len(p.encode()) for p in placed]))
+        return found if len(own) == len(placed) else found.take(own)
+
+    def words(self, texts: list[str]) -> pa.RecordBatch:
+        """For each text, the tokens of the units that make it up: the columns of ``ALIGNED`` from ``n_a`` on."""
+        if max(len(self.known), self.characters / 20, self.aligned.nbytes / 200) > self.remembered:
+            self.forget()
+        parts = [np.fromiter(map(self.known.__getitem__, self.units(t)), np.int64) for t in texts]
+        self.learn([*islice(self.known, len(self.aligned), None)])
+        lost = self.aligned["n_a"].to_numpy() == 0
+        if lost.any():
+            parts = [own[:0] if lost[own].any() else own for own in parts]
+        ends = np.cumsum([0, *map(len, parts)])
+        found = self.aligned.take(np.concatenate([*parts, np.empty(0, np.int64)])).combine_chunks()
+        numbers = [np.diff(np.append(0, np.cumsum(found[c].to_numpy()))[ends]) for c in ("n_a", "n_b", "n_groups")]
+        group_ends, groups = _laid_out(found["groups"])
+        groups = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(group_ends[ends]), groups)
+        link_ends, links = _laid_out(found["links"])
+        link_ends = link_ends[ends] // 8
+        links = np.frombuffer(links, np.int64, link_ends[-1])
+        pairs, times = zip(*(np.unique(links[a:b], return_counts=True) for a, b in zip(link_ends, link_ends[1:], strict=False)), strict=True)
+        pair_ends = pa.array(np.cumsum([0, *map(len, pairs)]), pa.int32())
+        lists = [pa.ListArray.from_arrays(pair_ends, pa.array(np.concatenate(x), kind)) for x, kind in ((pairs, pa.int64()), (times, pa.int32()))]
+        columns = [*map(pa.array, [*numbers, np.diff(link_ends)]), pc.ascii_rtrim(groups, ";").cast(pa.string()), *lists]
+        return pa.RecordBatch.from_arrays(columns, COLUMNS[2:])
+
+    def learn(self, new: list[str]) -> None:
+        """Add the tokens of units that were numbered last; plain ASCII and others are encoded apart."""
+        self.characters += sum(map(len, new))
+        kinds: tuple[list[int], ...] = [], [], []
+        for i, unit in enumerate(new):
+            kinds[2 if not self.by_word or unit[-1].isspace() else not unit.isascii()].append(i)
+        together = [own[a : a + size] for own, size in zip(kinds, (JOINT_UNITS, JOINT_UNITS, 1), strict=True) for a in range(0, len(own), size)]
+        if together:
+            found = pa.concat_tables([self.align([new[i] for i in some]) for some in together])
+            self.aligned = pa.concat_tables([self.aligned, found.take(np.argsort(np.concatenate(together)))]).combine_chunks()
+
+
+def _laid_out(column: pa.ChunkedArray) -> tuple[np.ndarray, pa.Buffer]:
+    """Where the values of a binary column begin and end, and their bytes in a row."""
+    values = column.chunk(0) if column.num_chunks else pa.array([], column.type)
+    _, ends, data = values.buffers()
+    return np.frombuffer(ends, np.int64, len(values) + 1) if len(values) else np.zeros(1, np.int64), data or pa.py_buffer(b"")
+
+
+def _whole(token: bytes) -> bool:
+    """Whether a token's bytes are whole characters."""
+    try:
+        return bool(token.decode())
+    except UnicodeDecodeError:
+        return False
+
+
+def _linked(a: np.ndarray, a_ends: np.ndarray, b: np.ndarray, b_ends: np.ndarray, unit_ends: np.ndarray) -> pa.Table:
+    """Groups and links of tokens that end at the given bytes, for each unit."""
     cuts = np.intersect1d(a_ends, b_ends, assume_unique=True)
     # The ids of each group in a row, the first tokenizer's before the second's, with what follows each.
     group = np.concatenate([np.searchsorted(cuts, a_ends), np.searchsorted(cuts, b_ends)])
@@ -120,13 +194,10 @@ def _linked(a: np.ndarray, a_ends: np.ndarray, b: np.ndarray, b_ends: np.ndarray
     upto = np.cumsum(count)
     other = np.arange(upto[-1]) - np.repeat(upto - count - low, count)
     links = np.repeat(a << 32, count) | b[other]
-    ends = zip(*(np.searchsorted(x, word_ends, "right").tolist() for x in (a_ends, b_ends, cuts)), strict=True)
-    found, i, j, k, at = [], 0, 0, 0, 0
-    for i_end, j_end, k_end in ends:
-        to = int(upto[i_end - 1])
-        found.append(("".join(shown[i + j : i_end + j_end])[:-1], links[at:to].tobytes(), i_end - i, j_end - j, k_end - k))
-        i, j, k, at = i_end, j_end, k_end, to
-    return found
+    i, j, k = (np.append(0, np.searchsorted(x, unit_ends, "right")) for x in (a_ends, b_ends, cuts))
+    parts = (np.cumsum([0, *map(len, shown)])[i + j], "".join(shown).encode()), (np.append(0, upto)[i] * 8, links)
+    binary = [pa.Array.from_buffers(pa.large_binary(), len(unit_ends), [None, pa.py_buffer(ends), pa.py_buffer(data)]) for ends, data in parts]
+    return pa.Table.from_arrays([*(pa.array(np.diff(x)) for x in (i, j, k)), *binary], schema=UNITS)
 
 
 _aligners: dict[tuple, Aligner] = {}  # one for each Python worker, which serves many tasks
@@ -145,20 +216,9 @@ def aligned_tokens(docs: DataFrame, byte_file: str, piece_file: str) -> DataFram
         aligner = _aligners.get(files) or _aligners.setdefault(files, Aligner(*files))
         place = TaskContext.get().partitionId() << 40
         for batch in (part for batch in batches for part in slices(batch, 4 << 20)):
-            rows, pairs, times = [], [], []
-            for words in aligner.words([t or "" for t in batch.column("text").to_pylist()]):
-                words = [] if None in words else words
-                groups, links, n_a, n_b, n_groups = zip(*words, strict=True) if words else ((), (), (), (), ())
-                own, count = np.unique(np.frombuffer(b"".join(links), np.int64), return_counts=True)
-                pairs.append(own)
-                times.append(count)
-                rows.append((sum(n_a), sum(n_b), sum(n_groups), int(count.sum()), ";".join(groups)))
-            ends = pa.array(np.concatenate([[0], np.cumsum([len(p) for p in pairs])]), pa.int32())
-            numbers = list(zip(*rows, strict=True))
-            lists = [pa.ListArray.from_arrays(ends, pa.array(np.concatenate(x), kind)) for x, kind in ((pairs, pa.int64()), (times, pa.int32()))]
-            columns = [pa.array(place + np.arange(len(rows))), batch.column("doc_id"), *(pa.array(c, pa.int64()) for c in numbers[:4]), pa.array(numbers[4], pa.string()), *lists]
-            yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in ALIGNED.split(", ")])
-            place += len(rows)
+            found = aligner.words([t or "" for t in batch.column("text").to_pylist()])
+            yield pa.RecordBatch.from_arrays([pa.array(place + np.arange(len(found))), batch.column("doc_id"), *found.columns], COLUMNS)
+            place += len(found)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, ALIGNED)
 

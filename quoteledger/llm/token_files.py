@@ -28,10 +28,10 @@ MANIFEST = "place int, name string, n_docs long, n_tokens long, width int"
 #: Latin letters; a run of them, with a space before it or not, is one unit of a byte-level vocabulary.
 _LETTER = "A-Za-zÀ-ÖØ-öø-ɏ"
 #: Units that the vocabulary never joins: cuts before white space and after letters.
-_UNIT = re.compile(rf"\s*[{_LETTER}]+|[^\s{_LETTER}]\S*|\s+(?:[^\s{_LETTER}]\S*)?")
+UNIT = re.compile(rf"\s*[{_LETTER}]+|[^\s{_LETTER}]\S*|\s+(?:[^\s{_LETTER}]\S*)?")
 _PLAIN = re.compile(rf" ?[{_LETTER}]+")
 #: Texts with other characters (other scripts, rare white space) are encoded as one piece.
-_OTHER = re.compile(rf"[^\t\n\r -~¡-©«-´¶-¹»-¿×÷{_LETTER}‐-‧‰-⁞€]")
+OTHER = re.compile(rf"[^\t\n\r -~¡-©«-´¶-¹»-¿×÷{_LETTER}‐-‧‰-⁞€]")
 
 
 class Encoder:
@@ -60,9 +60,9 @@ class Encoder:
 
     def encode(self, text: str) -> bytes:
         """The text's ids and the end id, as bytes of the file's integer type."""
-        if not self.by_unit or _OTHER.search(text) or (self.added and self.added.search(text)):
+        if not self.by_unit or OTHER.search(text) or (self.added and self.added.search(text)):
             return self.packed(self.tokenizer.encode(text, add_special_tokens=False).ids) + self.end
-        known, units = self.known, _UNIT.findall(text)
+        known, units = self.known, UNIT.findall(text)
         try:
             return b"".join([known[u] for u in units]) + self.end
         except KeyError:

@@ -85,3 +85,24 @@ def test_small_memory_gives_the_same():
     small, large = Aligner(*FILES, remembered=2), Aligner(*FILES)
     for text in ["one two three one two 漢字 three", "two a▁b " + "x" * 100, "one two"]:
         assert small.words([text, "one"]) == large.words([text, "one"])
+
+
+def test_units_give_the_tokens_of_whole_texts():
+    marks = ["it's 'tis, we'll", "rock 'n' roll (live)", "one\r\ntwo;\r three", "One.\nTwo\n\n\tThree\n", "a_b(c, d)//e.f  g", "x²., É.È, ½ß", "12,5 %a1b2", ".", "\n", " ", "end ", "é! ", "Việt, a.漢b, c\u0301."]
+    aligner = Aligner(*FILES)
+    assert aligner.by_unit
+    for _ in range(2):  # then from memory
+        for text, row in zip(marks, aligner.words(marks).to_pylist(), strict=True):
+            n_a, n_b, groups, links = expected(text) or (0, 0, "", [])
+            assert (row["n_a"], row["n_b"], row["groups"]) == (n_a, n_b, groups), text
+            assert dict(zip(row["pairs"], row["times"], strict=True)) == Counter(a << 32 | b for a, b in links), text
+
+
+def test_known_words_are_not_encoded_again_beside_other_marks(monkeypatch):
+    aligner, encoded = Aligner(*FILES), []
+    align = aligner.align
+    monkeypatch.setattr(aligner, "align", lambda units: encoded.extend(units) or align(units))
+    aligner.words(["one two three"])
+    encoded.clear()
+    aligner.words(["one, two. three! two, one; three"])
+    assert sorted(encoded) == ["!", ",", ".", ";"]
