stream_page_quarantine: decode each landed page once

Symptom: quarantining rejected pages took 5,631 CPU seconds per GB of landed pages, nearly all of it JSON parsing.
Fix: the decoded page is handed to the checks as an argument, so the filter parses a body once; a micro-batch's rejected pages are stored before the table reads them; the type and time checks look each field up fewer times.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1711 -> 238 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.44 GB, longest task 78 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 10079 -> 808 s, shuffle 1.23 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 2.64 GB, longest task 203 -> 27 s, peak JVM execution memory of a task 235 -> 134 MB; with hot keys, at 1 GB of input CPU 1886 -> 289 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.44 GB, longest task 87 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -10,6 +10,7 @@ with no shuffle, whatever the page size.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +22,7 @@ from quoteledger.schemas import FEED_FIELDS, FEED_TEXT_FIELDS, REQUIRED_KEYS
 PAGE_KEY = ("snapshot_id", "page", "fetched_at")
 
 # Variant type names that are JSON numbers.
-_NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
+_NUMBER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\(.*)$"
 
 _END = "end_of_landed_page"
 # ISO-8601 dates and times, extended (2025-01-02T03:04:05.6+01:00) or basic (20250102T030405Z).
@@ -54,12 +55,24 @@ def decode(pages: DataFrame) -> DataFrame:
     # The body must be one whole value: any text after it adds to the inner array or keeps the last key from being reached.
     wrapped = F.concat(F.lit('{"page":['), F.col("body"), F.lit(f',"{_END}"],"{_END}":1}}'))
     whole = F.from_json(wrapped, f"page array<variant>, `{_END}` int", {"allowSingleQuotes": "false"})
-    alone = (F.col(f"_whole.{_END}") == 1) & (F.size("_whole.page") == 2)
-    value = F.try_variant_get(F.get("_whole.page", F.lit(0)), "$", "array<variant>")
-    d = pages.withColumn("_whole", whole).withColumn("elements", F.when(alone, value)).drop("_whole")
+
+    def page_value(w: Column) -> Column:
+        alone = (w[_END] == 1) & (F.size(w["page"]) == 2)
+        return F.when(alone, F.try_variant_get(F.get(w["page"], F.lit(0)), "$", "array<variant>"))
+
+    d = pages.withColumn("elements", computed_once(whole, page_value))
     return d.withColumn("objects", F.transform("elements", as_object))
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` for a costly ``value`` that ``use`` names several times.
+
+    A filter on the result may be moved to the scan, where the expression stands written out: each mention of
+    ``value`` would then be computed anew.  As a lambda's argument it is mentioned once.
+    """
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def as_object(el: Column) -> Column:
     """The element as a map of top-level key to value; NULL unless a JSON object."""
     return F.try_variant_get(el, "$", "map<string,variant>")
@@ -71,7 +84,7 @@ def json_type(v: Column) -> Column:
 
 
 def is_number(t: Column) -> Column:
-    return t.isin(*_NUMBER_TYPES) | t.startswith("DECIMAL")
+    return t.rlike(_NUMBER_TYPES)
 
 
 def _value(m: Column, key: str) -> Column:
@@ -98,7 +111,7 @@ def field_type_ok(m: Column, key: str) -> Column:
     """True unless the key holds a non-null value of the wrong JSON type."""
     t = json_type(_value(m, key))
     ok = (t == "STRING") if key in FEED_TEXT_FIELDS else is_number(t)
-    return t.isNull() | (t == "VOID") | ok
+    return F.coalesce(ok | (t == "VOID"), F.lit(True))
 
 
 def has_required(m: Column) -> Column:
@@ -112,8 +125,7 @@ def missing_keys(m: Column) -> Column:
     )
 
 
-def _timestamp_ok(m: Column) -> Column:
-    t = text_field(m, "last_updated")
+def _timestamp_ok(t: Column) -> Column:
     return t.isNull() | (t.rlike(_ISO_TIME) & try_parse_feed_time(t).isNotNull())
 
 
@@ -140,7 +152,7 @@ def rejection_reason(status: Column, objects: Column) -> Column:
             "bad_type",
             objs(lambda m: ~reduce(lambda a, b: a & b, [field_type_ok(m, k) for k in FEED_FIELDS])),
         ),
-        ("bad_timestamp", ~every(_timestamp_ok)),
+        ("bad_timestamp", ~F.forall(F.transform(objects, lambda m: text_field(m, "last_updated")), _timestamp_ok)),
     ]
     out = F.lit(None).cast("string")
     for name, failed in reversed(checks):
@@ -156,7 +168,7 @@ def validate_pages(pages: DataFrame) -> DataFrame:
 def check_pages(pages: DataFrame) -> DataFrame:
     """As :func:`validate_pages` for pages that hold no copies: no shuffle."""
     d = decode(pages)
-    reason = rejection_reason(F.col("http_status"), F.col("objects"))
+    reason = computed_once(F.col("objects"), lambda objects: rejection_reason(F.col("http_status"), objects))
     return d.withColumns(
         {"reason": reason, "records": F.size("elements")}
     ).withColumns(

@@ -158,7 +158,15 @@ def rejected_pages(pages: DataFrame) -> DataFrame:
     return L.validate_pages(pages).filter(~F.col("accepted")).select(*QUARANTINE.names)
 
 
+def quarantine_micro_batch(quarantine: SeenRows, pages: DataFrame, epoch: int) -> None:
+    """Add the rejected pages of one micro-batch to the quarantine table.
+
+    They are stored first, as the table reads its new rows more than once and the pages are costly to decode.
+    """
+    quarantine.add(rejected_pages(pages).checkpoint(eager=True), epoch)
+
+
 def start_page_quarantine(spark: SparkSession, pages_stream: DataFrame, root: str):
     """Start the stream that quarantines rejected pages; returns it and the quarantine table (``rows()``)."""
     quarantine = SeenRows(spark, f"{root}/quarantine", QUARANTINE, _day_number("fetched_at"))
-    return run_stream(pages_stream, f"{root}/checkpoint", lambda df, epoch: quarantine.add(rejected_pages(df), epoch)), quarantine
+    return run_stream(pages_stream, f"{root}/checkpoint", lambda df, epoch: quarantine_micro_batch(quarantine, df, epoch)), quarantine

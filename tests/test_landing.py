@@ -11,6 +11,7 @@ from quoteledger.jobs.feed import batch_counts
 from quoteledger.schemas import FEED_BODIES
 from quoteledger.sources import landing as L
 from quoteledger.sources.tables import read_feed_bodies
+from quoteledger.streaming.quote_streams import rejected_pages
 
 FETCHED = dt.datetime(2025, 1, 1, 0, 0, 0)
 GOOD = {"id": "a", "symbol": "aa", "name": "A", "current_price": 1.5, "market_cap": 2, "last_updated": "2025-01-01T00:00:00Z", "price_change_percentage_24h": 0.5}
@@ -151,3 +152,21 @@ def test_typed_records_of_accepted_pages_stand_in_for_decoded_json(spark):
     rows = lambda df: sorted(map(tuple, df.collect()), key=str)
     want = L.page_records(checked, only=checked.accepted)
     assert L.accepted_records(kept).columns == want.columns and rows(L.accepted_records(kept)) == rows(want) and want.count() == 2
+
+
+def test_field_types(spark):
+    """Any JSON number counts as one, null and absent values pass, other types do not."""
+    numbers = ["1", "-7.25", "1e300", "12345678901234567890123", "NaN", "null"]
+    others = ["true", '"1"', "[1]", "{}"]
+    body = json.dumps([GOOD])
+    found = _reasons(spark, [(200, body.replace("1.5", v)) for v in numbers + others])
+    assert [reason for reason, _ in found] == [None] * len(numbers) + ["bad_type"] * len(others)
+    no_cap = {k: v for k, v in GOOD.items() if k != "market_cap"}
+    assert _reasons(spark, [(200, json.dumps([GOOD, no_cap, {**GOOD, "last_updated": None}]))]) == [(None, 3)]
+
+
+def test_filter_on_verdict_parses_each_body_once(spark):
+    """The filter is moved to the scan, where it must not hold a parse of the body for every check."""
+    plan = rejected_pages(_pages(spark, [(200, json.dumps([GOOD]))]))._jdf.queryExecution().optimizedPlan()
+    filters = [line for line in plan.toString().splitlines() if line.strip(" +-:").startswith("Filter")]
+    assert filters and all(line.count("from_json(") <= 1 for line in filters)
