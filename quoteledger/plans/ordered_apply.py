@@ -21,7 +21,7 @@ from quoteledger.functions.conform import conform
 from quoteledger.operators.replay import replay
 from quoteledger.operators.scan import day_chunk, scan
 from quoteledger.plans.store import shared_dir
-from quoteledger.schemas import HISTORY_COLUMNS, STAGED_COLUMNS
+from quoteledger.schemas import HISTORY_COLUMNS, LENGTH_LIMITS, STAGED_COLUMNS, TRACKED_COLUMNS
 
 _BEFORE_ALL = "0001-01-01 00:00:00"
 
@@ -60,14 +60,17 @@ def _would_insert(versions: DataFrame, probes: DataFrame) -> DataFrame:
 
 def _rejected(history: DataFrame, batches: DataFrame, order_cols: list[str]) -> DataFrame | None:
     """Keys of the batches that break a limit, or None if no row is too long."""
-    rows = batches.select(*order_cols, *[c for c in STAGED_COLUMNS if c not in order_cols])
+    # What a batch would insert depends on these columns only; the others stay empty.
+    needed = {*LENGTH_LIMITS, *TRACKED_COLUMNS}
+    empty = {c: F.lit(None).cast(batches.schema[c].dataType) for c in STAGED_COLUMNS if c not in needed and c not in order_cols}
+    rows = batches.withColumns(empty).select(*order_cols, *[c for c in STAGED_COLUMNS if c not in order_cols])
     typed = conform(rows.withColumn("_id", F.col("id")))  # ids as staged, which batches match on
     too_long = typed.filter(~F.col("length_ok")).select(*order_cols, F.col("_id").alias("id")).checkpoint(eager=True)
     if too_long.isEmpty():
         return None
     always = too_long.filter(F.col("id").isNull()).select(*order_cols).distinct()
     owners = too_long.filter(F.col("id").isNotNull()).select("id").distinct()
-    owned = rows.join(owners, "id", "left_semi").join(always, order_cols, "left_anti")
+    owned = rows.join(owners, "id", "left_semi").join(always, order_cols, "left_anti").checkpoint(eager=True)
     turns = _turns(owned, order_cols).checkpoint(eager=True)
     pending = owned.join(turns, order_cols).select("_turn", *STAGED_COLUMNS).checkpoint(eager=True)
     current = history.join(owners, "id", "left_semi").select(*HISTORY_COLUMNS).checkpoint(eager=True)
@@ -87,12 +90,21 @@ def _rejected(history: DataFrame, batches: DataFrame, order_cols: list[str]) ->
             return turns.join(rejected, "_turn", "left_semi").select(*order_cols).unionByName(always)
 
 
-def apply_rejecting(history: DataFrame, batches: DataFrame, merge_col: str, order_cols: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Return the new history and the keys (``order_cols``) of the rejected batches; ``history`` is the starting table."""
+def apply_rejecting(
+    history: DataFrame, batches: DataFrame, merge_col: str, order_cols: list[str], suspect: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Return the new history and the keys (``order_cols``) of the rejected batches; ``history`` is the starting table.
+
+    ``suspect`` may name a column of ``batches`` that is true on all rows of a batch if any of them may be too long,
+    and false on all others.  Only suspect batches are then looked up among the rejected ones.
+    """
     shared_dir(batches.sparkSession)
     rejected = _rejected(history, batches, order_cols)
     if rejected is None:
         return replay(batches, merge_col, order_cols, seed=history).select(*HISTORY_COLUMNS), batches.select(*order_cols).limit(0)
     rejected = rejected.checkpoint(eager=True)
-    kept = batches.join(rejected, order_cols, "left_anti")
+    if suspect:
+        kept = batches.filter(suspect).join(rejected, order_cols, "left_anti").unionByName(batches.filter(~F.col(suspect)))
+    else:
+        kept = batches.join(rejected, order_cols, "left_anti")
     return replay(kept, merge_col, order_cols, seed=history).select(*HISTORY_COLUMNS), rejected

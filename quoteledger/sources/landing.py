@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteledger.functions.enrich import try_parse_feed_time
-from quoteledger.schemas import FEED_FIELDS, FEED_TEXT_FIELDS, REQUIRED_KEYS
+from quoteledger.schemas import FEED_FIELDS, FEED_TEXT_FIELDS, LENGTH_LIMITS, REQUIRED_KEYS
 
 PAGE_KEY = ("snapshot_id", "page", "fetched_at")
 
@@ -360,10 +360,20 @@ def with_typed_records(checked: DataFrame) -> DataFrame:
     return checked.withColumn("rows", F.when(F.col("accepted"), rows)).drop("elements", "objects")
 
 
-def accepted_records(pages: DataFrame) -> DataFrame:
+def has_long_text() -> Column:
+    """Whether a kept record of the page has a text that may be too long for the history.
+
+    Only such pages can break a length limit.  Symbols are measured in upper case, as they are stored.
+    """
+    long = lambda c, text: F.length(text) > LENGTH_LIMITS[c]
+    too_long = F.exists("rows", lambda r: long("id", r["id"]) | long("symbol", F.upper(r["symbol"])) | long("name", r["name"]))
+    return F.coalesce(too_long, F.lit(False))
+
+
+def accepted_records(pages: DataFrame, keep=()) -> DataFrame:
     """The records that :func:`with_typed_records` kept, as rows like those of :func:`page_records`."""
-    e = pages.select(*PAGE_KEY, F.posexplode("rows").alias("_pos", "_r"))
-    return e.select(*PAGE_KEY, (F.col("_pos") + 1).cast("int").alias("position"), "_r.*")
+    e = pages.select(*PAGE_KEY, *keep, F.posexplode("rows").alias("_pos", "_r"))
+    return e.select(*PAGE_KEY, *keep, (F.col("_pos") + 1).cast("int").alias("position"), "_r.*")
 
 
 def feed_closes(pages: DataFrame) -> DataFrame:

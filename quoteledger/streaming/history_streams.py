@@ -139,9 +139,11 @@ def merge_pages_micro_batch(
         start = rewind(store.read(), first["fetched_at"])
         since = seen.rows(epoch).filter(F.col("fetched_at") >= F.lit(first["fetched_at"]).cast("timestamp_ntz"))
         checked = L.with_typed_records(L.validate_pages(since)).checkpoint(eager=True)
-    staged = enrich(L.accepted_records(checked), F.col("fetched_at"), keep=L.PAGE_KEY)
-    history, too_long = apply_rejecting(start, staged, "fetched_at", order)
-    accepted = checked.filter("accepted").select(*L.PAGE_KEY, "http_status", "body")
+    checked = checked.withColumn("suspect", L.has_long_text())
+    staged = enrich(L.accepted_records(checked, keep=("suspect",)), F.col("fetched_at"), keep=(*L.PAGE_KEY, "suspect"))
+    history, too_long = apply_rejecting(start, staged, "fetched_at", order, "suspect")
+    # Only suspect pages can be among the rejected ones; the bodies of all others stay where they are.
+    accepted = checked.filter("accepted AND suspect").select(*L.PAGE_KEY, "http_status", "body")
     limited = accepted.join(too_long, list(L.PAGE_KEY), "left_semi")
     decided = decided.unionByName(limited.withColumn("reason", F.lit("length_limit")))
     if late:

@@ -2,17 +2,21 @@
 
 import collections
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
 
+from quoteledger.functions.enrich import enrich
 from quoteledger.jobs import streams as SJ
 from quoteledger.operators.replay import replay
 from quoteledger.operators.scd2 import LengthLimitError
 from quoteledger.plans.daily_run import run_daily
+from quoteledger.plans.ordered_apply import apply_rejecting
 from quoteledger.plans.publish import publish_history
 from quoteledger.plans.store import HistoryStore, run_dir
 from quoteledger.schemas import FEED_BODIES, HISTORY, HISTORY_COLUMNS
+from quoteledger.sources import landing as L
 from quoteledger.sources.tables import read_history, read_quotes
 from quoteledger.streaming import history_streams as HS
 from quoteledger.streaming.quote_streams import seen_by_poll
@@ -210,3 +214,20 @@ def test_pages_of_a_stream_are_decoded_once(spark, small, monkeypatch):
     monkeypatch.setattr(HS, "apply_rejecting", watched)
     assert SJ.feed_stream_history(spark, small).count() > 0
     assert plans and not any("variant" in plan or "FileScan" in plan for plan in plans)
+
+
+def test_length_limits_concern_only_pages_with_long_texts(spark):
+    """Pages invented for the test; a symbol grows when it is written in capitals."""
+    record = {"id": "a", "symbol": "aa", "name": "A", "current_price": 1.0, "market_cap": 1, "last_updated": None, "price_change_percentage_24h": 1.0}
+    changes = [{}, {"id": "i" * 51}, {"symbol": "ß" * 11}, {"name": "n" * 101}, {"symbol": "s" * 20, "name": "n" * 100, "id": None}, {"current_price": "1"}]
+    at = dt.datetime(2025, 1, 1)
+    rows = [(1, at, i, 10, at, 200, "", json.dumps([record | {"current_price": float(i)}, record | {"current_price": float(i)} | change])) for i, change in enumerate(changes)]
+    checked = L.with_typed_records(L.validate_pages(spark.createDataFrame(rows, FEED_BODIES))).withColumn("suspect", L.has_long_text())
+    assert {r.page for r in checked.filter("suspect").collect()} == {1, 2, 3}
+    staged = enrich(L.accepted_records(checked, keep=("suspect",)), checked.fetched_at, keep=(*L.PAGE_KEY, "suspect"))
+    order = ["fetched_at", "snapshot_id", "page"]
+    start = spark.createDataFrame([], HISTORY)
+    bag = lambda df: sorted(map(str, df.collect()))
+    history, rejected = apply_rejecting(start, staged, "fetched_at", order, suspect="suspect")
+    whole, all_rejected = apply_rejecting(start, staged.drop("suspect"), "fetched_at", order)
+    assert bag(history) == bag(whole) and bag(rejected) == bag(all_rejected) and rejected.count() == 3
